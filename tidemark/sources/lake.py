@@ -42,7 +42,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # ----------------------------------------------------------------------- layout
 
-def table_layout() -> DataFrame | list[tuple]:
+def table_layout() -> list[tuple]:
     """Declared columns of both gold tables: (table, column, type, key position, ordinal)."""
     rows = []
     for table, schema, key in (("gold_prices", GOLD_PRICES, GOLD_PRICES_KEY),
@@ -111,7 +111,8 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     Rows with a null ticker or ts are returned as rejects and never stored.
     Among deliveries of a key the latest download wins, then the greatest
     (volume, close, high, low, open); an incoming bar replaces the stored one
-    unless the stored one came from a later download. Stored keys not in the
+    unless the stored one came from a later download. A delivery without a
+    download time counts as downloaded at load time. Stored keys not in the
     batch are untouched.
 
     Only the dates the batch touches are read and rewritten: the merged rows
@@ -119,8 +120,13 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     partition overwrite. The merge is idempotent, so a load that stopped
     part-way is finished by running it again, with no clean-up.
     """
+    # A delivery without a download time counts as downloaded now, so it
+    # replaces whatever is stored for its key.
+    loaded_at = F.lit(dt.datetime.now(dt.timezone.utc))
     if "downloaded_at" not in incoming.columns:
-        incoming = incoming.withColumn("downloaded_at", F.lit(None).cast("timestamp"))
+        incoming = incoming.withColumn("downloaded_at", loaded_at)
+    else:
+        incoming = incoming.withColumn("downloaded_at", F.coalesce(F.col("downloaded_at"), loaded_at))
     keyed = F.col("ticker").isNotNull() & F.col("ts").isNotNull()
     rejects = incoming.where(~keyed)
     winners = select_winners(incoming.where(keyed)).withColumn("date", utc_date("ts"))

@@ -14,9 +14,12 @@ _CSV_TEXT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "nullValue": "",
-    "emptyValue": '""',
     "escape": '"',
 }
+# On read, a quoted empty field is first marked with this character, which no
+# vendor text holds, and then restored to the empty string; an unquoted empty
+# field stays null.
+_QUOTED_EMPTY = "\u0000"
 
 
 def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -26,8 +29,10 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
     columns are bound by the header names of the files, which must share one
     header. Callers cast by name.
     """
-    return (spark.read.options(**_CSV_TEXT).option("inferSchema", "false")
-            .option("emptyValue", "").csv(path))
+    raw = (spark.read.options(**_CSV_TEXT).option("inferSchema", "false")
+           .option("emptyValue", _QUOTED_EMPTY).csv(path))
+    return raw.select(*[F.when(F.col(c) == _QUOTED_EMPTY, F.lit("")).otherwise(F.col(c)).alias(c)
+                        for c in raw.columns])
 
 
 def write_prices_csv(df: DataFrame, path: str) -> bool:
@@ -38,7 +43,7 @@ def write_prices_csv(df: DataFrame, path: str) -> bool:
     """
     if df.isEmpty():
         return False
-    df.write.mode("overwrite").options(**_CSV_TEXT).csv(path)
+    df.write.mode("overwrite").options(**_CSV_TEXT).option("emptyValue", '""').csv(path)
     return True
 
 
