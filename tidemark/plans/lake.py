@@ -124,6 +124,12 @@ def refresh_silver_prices(spark: SparkSession, tables: str, lake_root: str | Non
     return price_io.read_silver_prices(spark, paths.silver_prices)
 
 
+def read_silver_prices(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+    """The silver table written from the landed vendor bars and read back by its
+    declared schema, so tickers come back from folder names as the same text."""
+    return refresh_silver_prices(spark, tables, lake_root)
+
+
 def write_silver_prices(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
     """Silver written twice in a row; the second write replaces the first."""
     (vendor,) = _tables(spark, tables, "vendor_bars")

@@ -20,6 +20,7 @@ def read_news_json(spark: SparkSession, path: str, multiline: bool = True) -> Da
             .option("multiLine", "true" if multiline else "false")
             .option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", CORRUPT)
+            .option("recursiveFileLookup", "true")
             .json(path))
 
 

@@ -35,6 +35,21 @@ def read_prices_csv(spark: SparkSession, path: str) -> DataFrame:
                         for c in raw.columns])
 
 
+def read_price_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Landed price CSV with ``batch_id`` as bigint and ``downloaded_at`` as an
+    instant (when present); every vendor field stays text."""
+    raw = read_prices_csv(spark, path)
+    cols = []
+    for c in raw.columns:
+        if c == "batch_id":
+            cols.append(F.col(c).try_cast("bigint").alias(c))
+        elif c == "downloaded_at":
+            cols.append(parse_iso_timestamp(c).alias(c))
+        else:
+            cols.append(F.col(c))
+    return raw.select(*cols)
+
+
 def write_prices_csv(df: DataFrame, path: str) -> bool:
     """Replace the bronze price folder with ``df`` as CSV with a header.
 
