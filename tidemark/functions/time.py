@@ -31,5 +31,5 @@ def utc_date(ts) -> Column:
 
 def iso_text(ts) -> Column:
     """An instant as naive ISO-8601 text in UTC (``2026-10-01T00:00:00``)."""
-    return F.date_format(F.convert_timezone(F.lit("UTC"), as_col(ts).cast("timestamp_ntz")),
-                         "yyyy-MM-dd'T'HH:mm:ss")
+    wall = F.convert_timezone(F.current_timezone(), F.lit("UTC"), as_col(ts).cast("timestamp_ntz"))
+    return F.date_format(wall, "yyyy-MM-dd'T'HH:mm:ss")

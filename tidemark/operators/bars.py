@@ -10,6 +10,14 @@ from tidemark.functions import utc_date
 
 _MICROS_PER_MINUTE = 60_000_000
 BAR_COLUMNS = ("ticker", "ts", "open", "high", "low", "close", "volume")
+# What makes a trade print: a print delivered again repeats all of these and
+# differs at most in its arrival time.
+PRINT_IDENTITY = ("tick_id", "ticker", "ts", "price", "qty", "venue", "conditions")
+
+
+def print_identity(ticks: DataFrame) -> list[str]:
+    """The identity columns a tick table carries."""
+    return [c for c in PRINT_IDENTITY if c in ticks.columns]
 
 
 def bucket_start(ts, minutes: int = 2):
@@ -22,23 +30,22 @@ def bucket_start(ts, minutes: int = 2):
 def resample_bars(ticks: DataFrame, minutes: int = 2) -> DataFrame:
     """Open, high, low, close and volume per ticker and ``minutes`` bucket of trade prints.
 
-    Rows sharing a ``tick_id`` are one print delivered more than once, so a
-    print counts once however often it arrived, and late prints land in the
-    bucket of their trade time. Prints without a price are ignored; a bucket
-    without prints has no bar. Open and close are the first and last print by
-    ``(ts, tick_id)``.
+    Rows equal in every column but the arrival time are one print delivered
+    more than once, so a print counts once however often it arrived, and late
+    prints land in the bucket of their trade time. Prints without a price are
+    ignored; a bucket without prints has no bar. Open and close are the first
+    and last print by ``(ts, tick_id)``, then by price.
 
     One shuffle: prints are hash-partitioned by (ticker, bucket), which serves
     both the per-print de-duplication and the per-bucket aggregate. A bucket
     spans two minutes, so even the busiest ticker spreads over many tasks.
     """
+    identity = print_identity(ticks)
     prints = (ticks.where(F.col("price").isNotNull())
-              .select("ticker", bucket_start(F.col("ts"), minutes).alias("bucket"),
-                      "tick_id", "ts", "price", "qty")
+              .select(bucket_start(F.col("ts"), minutes).alias("bucket"), *identity)
               .repartition("ticker", "bucket")
-              .groupBy("ticker", "bucket", "tick_id")
-              .agg(F.min("ts").alias("ts"), F.min("price").alias("price"), F.min("qty").alias("qty")))
-    order = F.struct("ts", "tick_id")
+              .dropDuplicates(["bucket", *identity]))
+    order = F.struct("ts", "tick_id", "price")
     return (prints.groupBy("ticker", "bucket")
             .agg(F.min_by("price", order).alias("open"),
                  F.max("price").alias("high"),

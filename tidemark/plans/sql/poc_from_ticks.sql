@@ -1,11 +1,10 @@
 -- Daily point of control on the five newest dates of bars built from trade prints.
 WITH p AS (
-  SELECT tick_id, any_value(ticker) AS ticker, any_value(ts) AS ts, any_value(price) AS price,
-         any_value(qty) AS qty
-  FROM trade_ticks WHERE price IS NOT NULL GROUP BY tick_id),
+  SELECT DISTINCT tick_id, ticker, ts, price, qty, venue, conditions
+  FROM trade_ticks WHERE price IS NOT NULL),
 bars AS (
   SELECT ticker, to_timestamp((epoch_us(ts) - epoch_us(ts) % 120000000) // 1000000) AS ts,
-         first(price ORDER BY ts DESC, tick_id DESC) AS close, CAST(sum(qty) AS BIGINT) AS volume
+         first(price ORDER BY ts DESC, tick_id DESC, price DESC) AS close, CAST(sum(qty) AS BIGINT) AS volume
   FROM p GROUP BY 1, 2),
 b AS (SELECT ticker, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS date, close, volume FROM bars),
 d AS (SELECT DISTINCT date FROM b ORDER BY date DESC LIMIT 5),

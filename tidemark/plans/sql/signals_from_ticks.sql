@@ -1,11 +1,10 @@
 -- The news signal judged against two-minute bars built from trade prints.
 WITH p AS (
-  SELECT tick_id, any_value(ticker) AS ticker, any_value(ts) AS ts, any_value(price) AS price,
-         any_value(qty) AS qty
-  FROM trade_ticks WHERE price IS NOT NULL GROUP BY tick_id),
+  SELECT DISTINCT tick_id, ticker, ts, price, qty, venue, conditions
+  FROM trade_ticks WHERE price IS NOT NULL),
 bars AS (
   SELECT ticker, to_timestamp((epoch_us(ts) - epoch_us(ts) % 120000000) // 1000000) AS ts,
-         first(price ORDER BY ts DESC, tick_id DESC) AS close
+         first(price ORDER BY ts DESC, tick_id DESC, price DESC) AS close
   FROM p GROUP BY 1, 2),
 b AS (
   SELECT trim(ticker) AS t, ticker AS raw, ts, close,
