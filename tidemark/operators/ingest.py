@@ -129,6 +129,16 @@ def count_unparseable(payloads: DataFrame) -> int:
     return parse_payloads(payloads).where(F.col("_items").isNull()).count()
 
 
+def filter_valid_content(items: DataFrame, item: str = "_item") -> DataFrame:
+    """Items whose ``content`` is a JSON object with at least one key."""
+    return items.where(is_nonempty_object(F.col(item), "$.content"))
+
+
+def drop_incomplete_news(news: DataFrame) -> DataFrame:
+    """Rows with both a ticker and a title; empty strings and a null ts stay."""
+    return news.where(F.col("ticker").isNotNull() & F.col("title").isNotNull())
+
+
 def content_problem(item):
     """Why an item's ``content`` is unusable, or null when it is a non-empty object."""
     kind = json_kind(item, "$.content")
@@ -162,9 +172,7 @@ def flatten_news(payloads: DataFrame, ingest_text: str) -> DataFrame:
     publish_time is pubDate when non-empty, else ``ingest_text``; the link falls
     back from clickThroughUrl to canonicalUrl. Repeats stay.
     """
-    items = (parse_payloads(payloads)
-             .select("ticker", F.explode("_items").alias("_item"))
-             .where(is_nonempty_object(F.col("_item"), "$.content"))
+    items = (filter_valid_content(parse_payloads(payloads).select("ticker", F.explode("_items").alias("_item")))
              .select("ticker", F.try_variant_get("_item", "$.content", "variant").alias("_c")))
     return items.select(
         "ticker",

@@ -74,14 +74,18 @@ def _clustered_prices(df: DataFrame) -> DataFrame:
             .sortWithinPartitions("date", "ticker", F.desc("ts")))
 
 
-def write_gold_prices(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
-    """Write rows in the stored gold price layout."""
+def write_gold_prices(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False,
+                      cluster: bool = True) -> None:
+    """Write rows in the stored gold price layout (``cluster=False`` when they
+    already lie clustered, as staged merges do)."""
     out = df
     if "downloaded_at" not in out.columns:
         out = out.withColumn("downloaded_at", F.lit(None).cast("timestamp"))
     if "date" not in out.columns:
         out = out.withColumn("date", utc_date("ts"))
-    out = _clustered_prices(out.select(*[f.name for f in GOLD_PRICES_STORED.fields]))
+    out = out.select(*[f.name for f in GOLD_PRICES_STORED.fields])
+    if cluster:
+        out = _clustered_prices(out)
     (out.write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("date").parquet(path))
@@ -153,7 +157,7 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     merged_path = work_dir(spark, "gold-prices-merge")
     write_gold_prices(merged, merged_path)
     write_gold_prices(spark.read.schema(GOLD_PRICES_STORED).parquet(merged_path), path,
-                      mode="overwrite", dynamic=True)
+                      mode="overwrite", dynamic=True, cluster=False)
     return {"rejects": rejects, "touched_dates": len(dates)}
 
 
@@ -199,8 +203,8 @@ def insert_unique_news(spark: SparkSession, incoming: DataFrame, path: str, *lea
     only recent dates. Running the same input again appends nothing, which also
     finishes a load that stopped part-way.
     """
-    rows = incoming.where(F.col("ticker").isNotNull() & F.col("title").isNotNull())
-    new = first_per_headline(rows, *leading)
+    from tidemark.operators.ingest import drop_incomplete_news
+    new = first_per_headline(drop_incomplete_news(incoming), *leading)
     if _exists(spark, path):
         keys = read_gold_news(spark, path).select(*GOLD_NEWS_KEY)
         new = new.join(keys, list(GOLD_NEWS_KEY), "left_anti")

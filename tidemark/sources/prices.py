@@ -90,11 +90,12 @@ def write_silver_prices(df: DataFrame, path: str) -> None:
     """Replace the whole silver table, one folder per ticker.
 
     The overwrite is static whatever the session says, so no earlier ticker
-    folder survives. Rows are clustered by ticker before the write, so each
-    ticker folder gets few files.
+    folder survives. Rows are range-partitioned by (ticker, ts) before the
+    write: each ticker folder gets few files, and a very busy ticker is
+    written by several tasks rather than one.
     """
     (df.select(*[f.name for f in SILVER_PRICES.fields])
-       .repartition("ticker")
+       .repartitionByRange("ticker", "ts")
        .write.mode("overwrite").option("partitionOverwriteMode", "static")
        .partitionBy("ticker").parquet(path))
 
