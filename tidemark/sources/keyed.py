@@ -23,6 +23,57 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _write_marker(spark: SparkSession, path: str, text: str) -> None:
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    out.write(bytearray(text.encode("utf-8")))
+    out.close()
+
+
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    jvm = spark.sparkContext._jvm
+    stream = fs.open(jpath)
+    try:
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def publish(spark: SparkSession, table_path: str, staged_path: str, write) -> None:
+    """Replace the table's partitions with the staged rows, surviving a crash.
+
+    A marker naming the complete staged copy is written into the table folder
+    (a name Spark's readers skip) before ``write(staged_path)`` replaces the
+    partitions, and removed after. A load that finds a marker first finishes
+    that publish, so partitions half-replaced by a crash are always restored
+    from the staged copy before anything reads them.
+    """
+    marker = f"{table_path.rstrip('/')}/_publishing"
+    _write_marker(spark, marker, staged_path)
+    write(staged_path)
+    fs, jpath = _fs(spark, marker)
+    fs.delete(jpath, False)
+
+
+def finish_pending(spark: SparkSession, table_path: str, write) -> None:
+    """Complete a publish that a crash interrupted, if its marker is present."""
+    marker = f"{table_path.rstrip('/')}/_publishing"
+    staged = _read_marker(spark, marker)
+    if staged:
+        write(staged.strip())
+        fs, jpath = _fs(spark, marker)
+        fs.delete(jpath, False)
+
+
 def _in_partitions(col: str, values: list):
     present = [v for v in values if v is not None]
     cond = F.col(col).isin(present) if present else F.lit(False)
@@ -37,6 +88,12 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     row of ``groups``) are dropped, and the update rows are added. ``partition``
     must be a function of the keys. Returns the number of partitions rewritten.
     """
+    def write(src: str) -> None:
+        (spark.read.parquet(src).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(path))
+
+    if path_exists(spark, path):
+        finish_pending(spark, path, write)
     staged_path = work_dir(spark, "merge-stage")
     updates.write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
@@ -55,8 +112,6 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     kept = stored.join(clear.select(*[c for c in clear.columns if c in keys]).distinct(),
                        [c for c in clear.columns if c in keys], "left_anti")
     merged_path = work_dir(spark, "merge-out")
-    kept.unionByName(staged).write.mode("overwrite").partitionBy(partition).parquet(merged_path)
-    (spark.read.schema(staged.schema).parquet(merged_path)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
+    kept.unionByName(staged).write.mode("overwrite").parquet(merged_path)
+    publish(spark, path, merged_path, write)
     return len(touched)

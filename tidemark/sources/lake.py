@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tidemark.functions import utc_date
 from tidemark.schemas import GOLD_NEWS, GOLD_NEWS_KEY, GOLD_PRICES, GOLD_PRICES_KEY
 from tidemark.session import work_dir
+from tidemark.sources.keyed import finish_pending, publish
 
 PRICE_COLUMNS = [f.name for f in GOLD_PRICES.fields]
 NEWS_COLUMNS = [f.name for f in GOLD_NEWS.fields]
@@ -77,7 +78,7 @@ def _clustered_prices(df: DataFrame) -> DataFrame:
 def write_gold_prices(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False,
                       cluster: bool = True) -> None:
     """Write rows in the stored gold price layout (``cluster=False`` when they
-    already lie clustered, as staged merges do)."""
+    already lie clustered)."""
     out = df
     if "downloaded_at" not in out.columns:
         out = out.withColumn("downloaded_at", F.lit(None).cast("timestamp"))
@@ -119,10 +120,11 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     download time counts as downloaded at load time. Stored keys not in the
     batch are untouched.
 
-    Only the dates the batch touches are read and rewritten: the merged rows
-    are staged in the shared checkpoint folder, then published with a dynamic
-    partition overwrite. The merge is idempotent, so a load that stopped
-    part-way is finished by running it again, with no clean-up.
+    Only the dates the batch touches are read and rewritten: stored rows of
+    those dates and the deliveries are reduced to one row per key in a single
+    aggregate, staged in the shared checkpoint folder, then published with a
+    dynamic partition overwrite. The merge is idempotent, so a load that
+    stopped part-way is finished by running it again, with no clean-up.
     """
     # A delivery without a download time counts as downloaded now, so it
     # replaces whatever is stored for its key.
@@ -133,12 +135,10 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
         incoming = incoming.withColumn("downloaded_at", F.coalesce(F.col("downloaded_at"), loaded_at))
     keyed = F.col("ticker").isNotNull() & F.col("ts").isNotNull()
     rejects = incoming.where(~keyed)
-    winners = select_winners(incoming.where(keyed)).withColumn("date", utc_date("ts"))
-    staged_path = work_dir(spark, "gold-prices-stage")
-    winners.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
+    cols = PRICE_COLUMNS + ["downloaded_at"]
+    arriving = incoming.where(keyed).select(*cols).withColumn("date", utc_date("ts"))
 
-    dates = [r[0] for r in staged.select("date").distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
+    dates = [r[0] for r in arriving.select("date").distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
     if len(dates) > MAX_TOUCHED_DATES:
         raise ValueError(f"a load may touch at most {MAX_TOUCHED_DATES} dates")
     if not dates:
@@ -146,18 +146,26 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     if not _exists(spark, path):
         write_gold_prices(spark.createDataFrame([], GOLD_PRICES_STORED), path)
 
+    def publish_into_gold(src: str) -> None:
+        write_gold_prices(spark.read.schema(GOLD_PRICES_STORED).parquet(src), path,
+                          mode="overwrite", dynamic=True)
+
+    finish_pending(spark, path, publish_into_gold)
+
+    # Stored rows of the touched dates compete with every delivery; one aggregate
+    # keeps the winner per key. A stored row without a download time ranks
+    # below any delivery that carries one.
     stored = read_gold_prices(spark, path, with_load=True).where(F.col("date").isin(dates))
-    # A stored row competes as a delivery; null download time ranks it below any
-    # delivery that carries one.
-    both = stored.unionByName(staged.select(*stored.columns))
-    cols = PRICE_COLUMNS + ["downloaded_at"]
-    merged = (both.groupBy("ticker", "ts")
+    merged = (stored.unionByName(arriving)
+              .groupBy("ticker", "ts")
               .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), winner_order()).alias("_w"))
               .select(*[F.col("_w." + c).alias(c) for c in cols]))
+    # Staged as it comes out of the aggregate; clustering happens on publish,
+    # where the range partitioner samples the staged files rather than
+    # recomputing the merge.
     merged_path = work_dir(spark, "gold-prices-merge")
-    write_gold_prices(merged, merged_path)
-    write_gold_prices(spark.read.schema(GOLD_PRICES_STORED).parquet(merged_path), path,
-                      mode="overwrite", dynamic=True, cluster=False)
+    merged.withColumn("date", utc_date("ts")).write.mode("overwrite").parquet(merged_path)
+    publish(spark, path, merged_path, publish_into_gold)
     return {"rejects": rejects, "touched_dates": len(dates)}
 
 
