@@ -68,6 +68,12 @@ def sma_frame_flips(spark: SparkSession, tables: str) -> DataFrame:
     return trend.frame_flips(bars)
 
 
+def headline_trend_at_publication(spark: SparkSession, tables: str) -> DataFrame:
+    """Each stored headline judged against the latest bar at or before its publication."""
+    news, bars = _tables(spark, tables, "lake_news", "lake_bars")
+    return trend.trend_at_publication(news, bars)
+
+
 def signals_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """The news signal judged against bars built from trade prints."""
     news, ticks = _tables(spark, tables, "lake_news", "trade_ticks")
