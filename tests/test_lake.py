@@ -145,9 +145,9 @@ def test_interrupted_publish_is_finished_by_the_next_load(spark):
     # A complete staged copy of the table, then a publish that died after removing a partition.
     staged = os.path.join(fresh("staged"), "copy")
     lake.read_gold_prices(spark, path, with_load=True).write.parquet(staged)
-    _write_marker(spark, os.path.join(path, "_publishing"), staged)
+    _write_marker(spark, os.path.join(path, "_publishing", "crashed"), staged)
     shutil.rmtree(os.path.join(path, "date=2024-01-03"))
     lake.upsert_prices(spark, bars(spark, [("AAA", T2, 11.0, 2)]), path)
     got = sorted((r["ticker"], r["close"]) for r in lake.read_gold_prices(spark, path).collect())
     assert got == [("AAA", 10.0), ("AAA", 11.0), ("BBB", 30.0)]
-    assert not os.path.exists(os.path.join(path, "_publishing"))
+    assert os.path.exists(os.path.join(path, "_published", "crashed"))

@@ -17,6 +17,7 @@ from tidemark.operators.profile import daily_poc, poc_report
 from tidemark.operators.trend import news_signals, signal_report
 from tidemark.session import configure, work_dir
 from tidemark.sources import lake, news as news_io, prices as price_io
+from tidemark.sources.keyed import path_exists
 from tidemark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -70,7 +71,7 @@ def ingest_prices(spark: SparkSession, tables: str, lake_root: str | None = None
     vendor, instruments = _tables(spark, tables, "vendor_bars", "instruments")
     paths = _paths(spark, lake_root)
     land_prices(spark, vendor.drop("downloaded_at"), instruments, paths)
-    if not lake._exists(spark, paths.bronze_prices):
+    if not path_exists(spark, paths.bronze_prices):
         return ingest.ingest_prices(vendor, instruments, lake.as_of_utc(AS_OF), LOOKBACK_DAYS).drop("downloaded_at")
     back = price_io.read_prices_csv(spark, paths.bronze_prices)
     return back.select(F.col("batch_id").cast("bigint"), "ticker", "timestamp", "open", "high", "low", "close",
@@ -95,7 +96,7 @@ def ingest_news(spark: SparkSession, tables: str, lake_root: str | None = None)
     payloads, instruments = _tables(spark, tables, "news_payloads", "instruments")
     paths = _paths(spark, lake_root)
     land_news(spark, payloads, instruments, paths)
-    if not lake._exists(spark, paths.bronze_news):
+    if not path_exists(spark, paths.bronze_news):
         return ingest.ingest_news(payloads, instruments, INGEST_TEXT)
     return news_io.read_news_json(spark, paths.bronze_news, multiline=False).drop(news_io.CORRUPT)
 
@@ -227,7 +228,7 @@ def payloads_to_gold_news(spark: SparkSession, tables: str, lake_root: str | Non
     paths = _paths(spark, lake_root)
     lake.init_lake(spark, paths.root, news_seed=news)
     land_news(spark, payloads, instruments, paths)
-    if lake._exists(spark, paths.bronze_news):
+    if path_exists(spark, paths.bronze_news):
         bronze = news_io.read_news_json(spark, paths.bronze_news, multiline=False).drop(news_io.CORRUPT)
         load_gold_news(spark, bronze, paths)
     return lake.read_gold_news(spark, paths.gold_news)
@@ -240,7 +241,7 @@ def _status(spark: SparkSession, paths: LakePaths) -> DataFrame:
         lake.read_gold_news(spark, paths.gold_news).select(F.lit("gold_news").alias("table_name")),
         price_io.read_silver_prices(spark, paths.silver_prices).select(F.lit("silver_prices").alias("table_name")),
     ]
-    if lake._exists(spark, paths.price_rejects):
+    if path_exists(spark, paths.price_rejects):
         parts.append(spark.read.parquet(paths.price_rejects).select(F.lit("price_rejects").alias("table_name")))
     union = parts[0]
     for p in parts[1:]:
@@ -273,7 +274,7 @@ def daily_cycle(spark: SparkSession, tables: str, lake_root: str | None = None)
     price_io.write_silver_prices(price_io.parse_prices(bronze_prices), paths.silver_prices)
     load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths)
     load_gold_news(spark, items, paths)
-    if lake._exists(spark, paths.bronze_news):
+    if path_exists(spark, paths.bronze_news):
         load_gold_news(spark, news_io.read_news_json(spark, paths.bronze_news, multiline=False)
                        .drop(news_io.CORRUPT), paths)
     gold_bars = lake.read_gold_prices(spark, paths.gold_prices)

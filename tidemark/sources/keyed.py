@@ -9,6 +9,8 @@ merge is idempotent, so a replayed micro-batch or a rerun leaves the same table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from tidemark.session import work_dir
@@ -51,27 +53,38 @@ def _read_marker(spark: SparkSession, path: str) -> str | None:
 def publish(spark: SparkSession, table_path: str, staged_path: str, write) -> None:
     """Replace the table's partitions with the staged rows, surviving a crash.
 
-    A marker naming the complete staged copy is written into the table folder
-    (a name Spark's readers skip) before ``write(staged_path)`` replaces the
-    partitions, and removed after. A load that finds a marker first finishes
-    that publish, so partitions half-replaced by a crash are always restored
-    from the staged copy before anything reads them.
+    Before ``write(staged_path)`` replaces the partitions, a marker naming the
+    complete staged copy is written under ``_publishing`` in the table folder (a
+    name Spark's readers skip); a matching marker under ``_published`` records
+    that it finished. A load that finds a publish without its completion first
+    finishes it, so partitions half-replaced by a crash are restored from the
+    staged copy before anything reads them. Markers are only ever added.
     """
-    marker = f"{table_path.rstrip('/')}/_publishing"
-    _write_marker(spark, marker, staged_path)
+    base = table_path.rstrip("/")
+    token = uuid.uuid4().hex
+    _write_marker(spark, f"{base}/_publishing/{token}", staged_path)
     write(staged_path)
-    fs, jpath = _fs(spark, marker)
-    fs.delete(jpath, False)
+    _write_marker(spark, f"{base}/_published/{token}", "")
 
 
 def finish_pending(spark: SparkSession, table_path: str, write) -> None:
-    """Complete a publish that a crash interrupted, if its marker is present."""
-    marker = f"{table_path.rstrip('/')}/_publishing"
-    staged = _read_marker(spark, marker)
-    if staged:
-        write(staged.strip())
-        fs, jpath = _fs(spark, marker)
-        fs.delete(jpath, False)
+    """Complete every publish that a crash interrupted, oldest first."""
+    base = table_path.rstrip("/")
+    fs, started = _fs(spark, f"{base}/_publishing")
+    if not fs.exists(started):
+        return
+    pending = sorted((st.getModificationTime(), st.getPath().getName()) for st in fs.listStatus(started))
+    for _, token in pending:
+        done_fs, done = _fs(spark, f"{base}/_published/{token}")
+        if not done_fs.exists(done):
+            write(_read_marker(spark, f"{base}/_publishing/{token}").strip())
+            _write_marker(spark, f"{base}/_published/{token}", "")
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder this run created, once nothing needs it."""
+    fs, jpath = _fs(spark, path)
+    fs.delete(jpath, True)
 
 
 def _in_partitions(col: str, values: list):
@@ -114,4 +127,6 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     merged_path = work_dir(spark, "merge-out")
     kept.unionByName(staged).write.mode("overwrite").parquet(merged_path)
     publish(spark, path, merged_path, write)
+    remove_own(spark, staged_path)
+    remove_own(spark, merged_path)
     return len(touched)

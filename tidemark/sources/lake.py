@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from tidemark.functions import utc_date
 from tidemark.schemas import GOLD_NEWS, GOLD_NEWS_KEY, GOLD_PRICES, GOLD_PRICES_KEY
 from tidemark.session import work_dir
-from tidemark.sources.keyed import finish_pending, publish
+from tidemark.sources.keyed import finish_pending, path_exists, publish, remove_own
 
 PRICE_COLUMNS = [f.name for f in GOLD_PRICES.fields]
 NEWS_COLUMNS = [f.name for f in GOLD_NEWS.fields]
@@ -34,14 +34,11 @@ GOLD_PRICES_STORED = T.StructType(
 MAX_TOUCHED_DATES = 10_000
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath)
+# ----------------------------------------------------------------------- layout
 
+# Gold news columns in their declared order, key first.
+GOLD_NEWS_KEY_ORDER = T.StructType([GOLD_NEWS["ticker"], GOLD_NEWS["title"], GOLD_NEWS["ts"], GOLD_NEWS["source"]])
 
-# ----------------------------------------------------------------------- layout
 
 def table_layout() -> list[tuple]:
     """Declared columns of both gold tables: (table, column, type, key position, ordinal)."""
@@ -54,9 +51,6 @@ def table_layout() -> list[tuple]:
     return rows
 
 
-# Gold news columns in their declared order, key first.
-GOLD_NEWS_KEY_ORDER = T.StructType([GOLD_NEWS["ticker"], GOLD_NEWS["title"], GOLD_NEWS["ts"], GOLD_NEWS["source"]])
-
 LAYOUT_SCHEMA = "table_name string, column_name string, data_type string, key_position int, ordinal int"
 
 
@@ -143,7 +137,7 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
         raise ValueError(f"a load may touch at most {MAX_TOUCHED_DATES} dates")
     if not dates:
         return {"rejects": rejects, "touched_dates": 0}
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         write_gold_prices(spark.createDataFrame([], GOLD_PRICES_STORED), path)
 
     def publish_into_gold(src: str) -> None:
@@ -166,6 +160,7 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     merged_path = work_dir(spark, "gold-prices-merge")
     merged.withColumn("date", utc_date("ts")).write.mode("overwrite").parquet(merged_path)
     publish(spark, path, merged_path, publish_into_gold)
+    remove_own(spark, merged_path)
     return {"rejects": rejects, "touched_dates": len(dates)}
 
 
@@ -213,7 +208,7 @@ def insert_unique_news(spark: SparkSession, incoming: DataFrame, path: str, *lea
     """
     from tidemark.operators.ingest import drop_incomplete_news
     new = first_per_headline(drop_incomplete_news(incoming), *leading)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         keys = read_gold_news(spark, path).select(*GOLD_NEWS_KEY)
         new = new.join(keys, list(GOLD_NEWS_KEY), "left_anti")
     staged_path = work_dir(spark, "gold-news-stage")
@@ -222,6 +217,7 @@ def insert_unique_news(spark: SparkSession, incoming: DataFrame, path: str, *lea
     added = staged.count()
     if added:
         write_gold_news(staged, path, mode="append")
+    remove_own(spark, staged_path)
     return added
 
 
@@ -236,10 +232,10 @@ def init_lake(spark: SparkSession, root: str, prices_seed: DataFrame | None = No
     layout of both tables.
     """
     prices, news = gold_paths(root)
-    if not _exists(spark, prices):
+    if not path_exists(spark, prices):
         seed = prices_seed if prices_seed is not None else spark.createDataFrame([], GOLD_PRICES)
         write_gold_prices(seed.select(*PRICE_COLUMNS), prices)
-    if not _exists(spark, news):
+    if not path_exists(spark, news):
         seed = news_seed if news_seed is not None else spark.createDataFrame([], GOLD_NEWS)
         write_gold_news(seed, news)
     return table_layout()
