@@ -151,3 +151,23 @@ def test_interrupted_publish_is_finished_by_the_next_load(spark):
     got = sorted((r["ticker"], r["close"]) for r in lake.read_gold_prices(spark, path).collect())
     assert got == [("AAA", 10.0), ("AAA", 11.0), ("BBB", 30.0)]
     assert os.path.exists(os.path.join(path, "_published", "crashed"))
+
+
+def test_clustered_news_files_are_newest_first_and_disjoint(spark):
+    folder = os.path.join(fresh("clustered-news"), "news")
+    rows = [("T%d" % (i % 7), utc(2024, 1, 1 + i % 20, i % 24), "title %d" % i, None) for i in range(300)]
+    rows += [("T1", None, "untimed %d" % i, "s") for i in range(5)]
+    lake.write_clustered_news(spark.createDataFrame(rows, GOLD_NEWS).repartition(7), folder)
+    ranges = []
+    for name in sorted(os.listdir(folder)):
+        if not name.endswith(".parquet"):
+            continue
+        ts = [r[0] for r in spark.read.parquet(os.path.join(folder, name)).select("ts").collect()]
+        timed = [t for t in ts if t is not None]
+        assert ts == timed + [None] * (len(ts) - len(timed))
+        assert timed == sorted(timed, reverse=True)
+        if timed:
+            ranges.append((min(timed), max(timed)))
+    ranges.sort()
+    assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
+    assert lake.read_gold_news(spark, folder).count() == len(rows)

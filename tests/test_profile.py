@@ -52,3 +52,27 @@ def test_profile_sums_to_day_volume(spark, sf001):
     day = bar_ops.rollup_bars(bars).select("ticker", "date", "volume")
     bad = prof.join(day, ["ticker", "date"]).where("`sum(total_volume_at_level)` <=> volume = false")
     assert bad.count() == 0
+
+
+def test_results_do_not_depend_on_partitioning(spark, sf001):
+    from tidemark.operators import trend
+    bars = spark.read.parquet(f"{sf001}/lake_bars.parquet")
+    news = spark.read.parquet(f"{sf001}/lake_news.parquet")
+    def rows(df):
+        # NaN never equals itself, so it is compared as text.
+        return {tuple("NaN" if isinstance(v, float) and v != v else v for v in r) for r in df.collect()}
+
+    for build in (lambda b, n: profile.point_of_control(profile.volume_profile(b)),
+                  lambda b, n: trend.news_signals(n, b)):
+        one = rows(build(bars.coalesce(1), news.coalesce(1)))
+        many = rows(build(bars.repartition(11), news.repartition(5)))
+        assert one == many
+
+
+def test_no_level_exceeds_the_poc(spark, sf001):
+    bars = spark.read.parquet(f"{sf001}/lake_bars.parquet")
+    prof = profile.volume_profile(bars)
+    poc = profile.point_of_control(prof).select("ticker", "date", "total_volume_at_level")
+    over = (prof.join(poc.withColumnRenamed("total_volume_at_level", "poc_total"), ["ticker", "date"])
+            .where("total_volume_at_level > poc_total"))
+    assert over.count() == 0

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark.schemas import BRONZE_NEWS
 
+log = logging.getLogger(__name__)
+
 CORRUPT = "_corrupt_record"
 BRONZE_NEWS_WITH_CORRUPT = T.StructType(BRONZE_NEWS.fields + [T.StructField(CORRUPT, T.StringType())])
 
@@ -28,7 +32,10 @@ def count_corrupt(df: DataFrame) -> int:
     """Rows that could not be parsed, counted before any filter hides them."""
     row = df.agg(F.count(F.when(F.col(CORRUPT).isNotNull(), 1)).alias("bad"),
                  F.count("ingestion_date").alias("_any")).first()
-    return int(row["bad"])
+    bad = int(row["bad"])
+    if bad:
+        log.warning("%d bronze news rows could not be parsed", bad)
+    return bad
 
 
 def write_news_json(df: DataFrame, path: str) -> bool:
