@@ -45,9 +45,29 @@ def test_filters_reach_the_scan(spark, sf001):
     assert any("GreaterThanOrEqual(ts" in line for line in text.splitlines() if "PushedFilters" in line)
 
 
-def test_windows_are_partitioned(spark, sf001):
+def window_nodes(df):
+    """(expressions, partition keys) of every Window node in the physical plan."""
+    spark = df.sparkSession
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    nodes = []
+    for line in plan.splitlines():
+        body = line.split("Window [", 1)
+        if len(body) == 2 and "WindowGroupLimit" not in line:
+            exprs, rest = body[1].rsplit("], [", 2)[0], body[1].rsplit("], [", 2)
+            nodes.append((exprs, rest[1]))
+    return nodes
+
+
+def test_frame_windows_are_per_ticker_and_day(spark, sf001):
+    nodes = window_nodes(analytics.news_signals(spark, sf001))
+    frames = [keys for exprs, keys in nodes if "RowFrame, -20, currentrow" in exprs]
+    assert frames and all("date" in keys for keys in frames)
+    # Windows over a whole ticker only run on day tails, which a group limit cuts first.
     text = plan_text(analytics.news_signals(spark, sf001))
-    windows = [line for line in text.splitlines() if line.strip().startswith("Arguments") and "Window" in line]
-    assert "Window" in text
-    assert all("partitionBy" not in w or "[]" not in w for w in windows)
+    whole = [keys for exprs, keys in nodes if "date" not in keys]
+    assert whole and "WindowGroupLimit" in text
     assert os.path.isdir(sf001)
