@@ -1,4 +1,3 @@
-import datetime as dt
 import os
 import sys
 import tempfile
@@ -38,6 +37,3 @@ def sf001(data_root):
 def odd(data_root):
     return os.path.join(data_root, "odd")
 
-
-def utc(*args) -> dt.datetime:
-    return dt.datetime(*args, tzinfo=dt.timezone.utc)

@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from conftest import utc
+from instants import utc
 from tidemark.operators import bars as bar_ops
 
 TICK_DDL = ("tick_id long, ticker string, ts timestamp, price double, qty long, venue string, "

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import utc
+from instants import utc
 from tidemark.functions import (
     APPROVE, REJECT, entry_advice, fixed_micros, iso_text, parse_decimal_text, parse_iso_timestamp,
     parse_whole_number, price_level, resolve_link, resolve_publish_time, trim_ticker, truncate_title,

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from conftest import utc
+from instants import utc
 from tidemark.operators import ingest
 
 PAYLOAD_DDL = "fetch_id long, ticker string, fetched_at timestamp, payload string"

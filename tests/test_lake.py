@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import utc
+from instants import utc
 from tidemark.schemas import GOLD_NEWS
 from tidemark.sources import lake, news as news_io, prices as price_io
 

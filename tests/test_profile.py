@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from conftest import utc
+from instants import utc
 from tidemark.operators import bars as bar_ops, profile
 
 DDL = "ticker string, ts timestamp, close double, volume long"
