@@ -13,7 +13,7 @@ from tidemark.operators import approx, bars as bar_ops, news as news_ops, profil
 from tidemark.operators.ingest import parse_news
 from tidemark.sources.lake import as_of_utc
 from tidemark.sources.tables import read_table
-from tidemark.session import configure
+from tidemark.session import configure, stage
 
 
 def _tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
@@ -77,7 +77,7 @@ def headline_trend_at_publication(spark: SparkSession, tables: str) -> DataFrame
 def signals_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """The news signal judged against bars built from trade prints."""
     news, ticks = _tables(spark, tables, "lake_news", "trade_ticks")
-    return trend.news_signals(news, bar_ops.resample_bars(ticks))
+    return trend.news_signals(news, stage(spark, bar_ops.resample_bars(ticks), "tick-bars"))
 
 
 # ------------------------------------------------------- point of control
@@ -114,7 +114,7 @@ def poc_tie_days(spark: SparkSession, tables: str) -> DataFrame:
 def poc_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """Daily POC on the five newest dates of bars built from trade prints."""
     (ticks,) = _tables(spark, tables, "trade_ticks")
-    return profile.daily_poc(bar_ops.resample_bars(ticks))
+    return profile.daily_poc(stage(spark, bar_ops.resample_bars(ticks), "tick-bars"))
 
 
 # --------------------------------------------------------------- bars

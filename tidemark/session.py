@@ -44,3 +44,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df, name: str):
+    """Write ``df`` once as Parquet below the checkpoint folder and read it back.
+
+    For an expensive intermediate that a plan reads more than once: it is
+    computed a single time, later scans get column pruning and filter pushdown,
+    and the lineage is cut, so a lost executor costs a re-read, not a recompute.
+    """
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
