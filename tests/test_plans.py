@@ -20,7 +20,7 @@ BANNED = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNe
 def test_no_python_or_cartesian_in_analytics(spark, sf001):
     for name in ("news_signals", "daily_poc", "moving_average", "volume_profile", "resample_bars",
                  "join_news_bars", "sma_frame_flips", "late_ticks", "duplicate_ticks", "coverage_report",
-                 "headline_trend_at_publication"):
+                 "headline_trend_at_publication", "poc_value_area"):
         text = plan_text(getattr(analytics, name)(spark, sf001))
         for banned in BANNED:
             assert banned not in text, (name, banned)

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from hypothesis import given, settings, strategies as st
+
 from instants import utc
 from tidemark.operators import bars as bar_ops, profile
 
@@ -76,3 +78,34 @@ def test_no_level_exceeds_the_poc(spark, sf001):
     over = (prof.join(poc.withColumnRenamed("total_volume_at_level", "poc_total"), ["ticker", "date"])
             .where("total_volume_at_level > poc_total"))
     assert over.count() == 0
+
+
+def greedy_value_area(levels, share=0.7):
+    """Brute force: walk out from the POC one neighbouring level at a time."""
+    levels = sorted(levels)
+    total = sum(v for _, v in levels)
+    poc = min(levels, key=lambda lv: (-lv[1], lv[0]))
+    i = levels.index(poc)
+    lo, hi, got = i, i, poc[1]
+    while got < share * total and (lo > 0 or hi < len(levels) - 1):
+        up = levels[hi + 1][1] if hi < len(levels) - 1 else None
+        down = levels[lo - 1][1] if lo > 0 else None
+        if down is None or (up is not None and up >= down):
+            hi += 1
+            got += up
+        else:
+            lo -= 1
+            got += down
+    return poc[0], levels[lo][0], levels[hi][0], got, total
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40), st.integers(0, 30)), min_size=1, max_size=25,
+                unique_by=lambda t: t[0]))
+def test_value_area_matches_greedy_walk(spark, pairs):
+    levels = [(round(10 + p / 10, 1), v) for p, v in pairs]
+    df = spark.createDataFrame([("AAA", utc(2024, 1, 2).date(), p, v) for p, v in levels],
+                               "ticker string, date date, price_level double, total_volume_at_level long")
+    r = profile.value_area(df).first()
+    got = (r["POC_Price"], r["value_area_low"], r["value_area_high"], r["value_area_volume"], r["total_volume"])
+    assert got == greedy_value_area(levels)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from tidemark.functions import price_level, utc_date
 from tidemark.operators.bars import collect_latest_dates, restrict_to_dates
@@ -69,3 +69,52 @@ def poc_tie_days(profile: DataFrame) -> DataFrame:
                  F.max("top").alias("total_volume_at_level"))
             .where(F.col("tied_levels") >= 2)
             .select("ticker", "date", "tied_levels", "POC_Price", "total_volume_at_level"))
+
+
+def value_area(profile: DataFrame, share: float = 0.7) -> DataFrame:
+    """The price range around the POC that holds ``share`` of the day's volume.
+
+    Starting at the POC, the area grows one level at a time to the neighbouring
+    level (next level with bars) above or below that holds more volume, the
+    upper one on a tie, until it holds at least ``share`` of the day's volume.
+    Null levels are left out and a null total counts as 0.
+
+    That greedy walk is a merge of the two sides, and a merge by larger head is
+    the same as ordering each side's levels by the running minimum of volume
+    outward from the POC. So the walk becomes two windows per (ticker, date),
+    whose size is the number of levels a day trades at, however many bars it has.
+
+    Columns: ticker, date, POC_Price, value_area_low, value_area_high,
+    value_area_volume, total_volume.
+    """
+    levels = (profile.where(F.col("price_level").isNotNull())
+              .select("ticker", "date", "price_level",
+                      F.coalesce("total_volume_at_level", F.lit(0).cast("bigint")).alias("v")))
+    best = F.min_by(F.struct("price_level", "v"), _rank_key("price_level", "v"))
+    days = (levels.groupBy("ticker", "date")
+            .agg(best.alias("_poc"), F.sum("v").alias("total_volume"))
+            .select("ticker", "date", F.col("_poc.price_level").alias("POC_Price"),
+                    F.col("_poc.v").alias("poc_volume"), "total_volume"))
+    x = levels.join(days, ["ticker", "date"])
+    side = F.when(F.col("price_level") > F.col("POC_Price"), 1).otherwise(-1)
+    others = (x.where(F.col("price_level") != F.col("POC_Price"))
+              .withColumn("_side", side)
+              .withColumn("_dist", F.abs(F.col("price_level") - F.col("POC_Price"))))
+    outward = (Window.partitionBy("ticker", "date", "_side").orderBy("_dist")
+               .rowsBetween(Window.unboundedPreceding, 0))
+    walk = Window.partitionBy("ticker", "date").orderBy(F.desc("_prio"), F.desc("_side"), "_dist")
+    before = F.coalesce(F.sum("v").over(walk.rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0).cast("bigint"))
+    taken = (others.withColumn("_prio", F.min("v").over(outward))
+             .withColumn("_before", before)
+             .where(F.col("poc_volume") + F.col("_before") < F.lit(share) * F.col("total_volume")))
+    grown = (taken.groupBy("ticker", "date")
+             .agg(F.min("price_level").alias("_low"), F.max("price_level").alias("_high"),
+                  F.sum("v").alias("_added")))
+    zero = F.lit(0).cast("bigint")
+    return (days.join(grown, ["ticker", "date"], "left")
+            .select("ticker", "date", "POC_Price",
+                    F.least(F.col("POC_Price"), F.coalesce("_low", "POC_Price")).alias("value_area_low"),
+                    F.greatest(F.col("POC_Price"), F.coalesce("_high", "POC_Price")).alias("value_area_high"),
+                    (F.col("poc_volume") + F.coalesce("_added", zero)).alias("value_area_volume"),
+                    "total_volume"))

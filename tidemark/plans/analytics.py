@@ -105,6 +105,12 @@ def poc_all_dates(spark: SparkSession, tables: str) -> DataFrame:
     return profile.point_of_control(profile.volume_profile(bars))
 
 
+def poc_value_area(spark: SparkSession, tables: str) -> DataFrame:
+    """The 70% value area around the POC per ticker and date, over all stored bars."""
+    (bars,) = _tables(spark, tables, "lake_bars")
+    return profile.value_area(profile.volume_profile(bars))
+
+
 def poc_tie_days(spark: SparkSession, tables: str) -> DataFrame:
     """Ticker-days whose POC is decided by the lowest-level tie rule."""
     (bars,) = _tables(spark, tables, "lake_bars")

@@ -29,12 +29,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and staged tables.
 
     It is read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when the session names none, as in a local test run, is a fresh folder
-    created and registered as the checkpoint folder.
+    Only when the session names none and runs in local mode, as in a test, is a
+    fresh local folder created and registered; on a cluster a local folder would
+    not be seen by the executors, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on storage shared by the cluster")
         root = tempfile.mkdtemp(prefix="tidemark-ckpt-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
