@@ -109,3 +109,21 @@ def test_value_area_matches_greedy_walk(spark, pairs):
     r = profile.value_area(df).first()
     got = (r["POC_Price"], r["value_area_low"], r["value_area_high"], r["value_area_volume"], r["total_volume"])
     assert got == greedy_value_area(levels)
+
+
+def test_daily_poc_on_gold_prunes_date_partitions(spark, sf001):
+    import contextlib
+    import io
+    import tempfile
+    from tidemark.sources import lake
+    root = tempfile.mkdtemp(prefix="tidemark-gold-")
+    bars = spark.read.parquet(f"{sf001}/lake_bars.parquet")
+    lake.init_lake(spark, root, prices_seed=bars)
+    path, _ = lake.gold_paths(root)
+    dated = lake.read_gold_prices(spark, path, with_load=True)
+    from_gold = profile.daily_poc(dated)
+    plan = io.StringIO()
+    with contextlib.redirect_stdout(plan):
+        from_gold.explain("formatted")
+    assert "PartitionFilters: [date" in plan.getvalue() and " IN (" in plan.getvalue()
+    assert {tuple(r) for r in from_gold.collect()} == {tuple(r) for r in profile.daily_poc(bars).collect()}

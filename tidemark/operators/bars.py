@@ -107,8 +107,13 @@ def latest_bars(bars: DataFrame, n: int = 10) -> DataFrame:
 
 
 def trading_dates(bars: DataFrame) -> DataFrame:
-    """The distinct UTC dates on which any ticker has a bar."""
-    return bars.select(utc_date("ts").alias("date")).distinct()
+    """The distinct UTC dates on which any ticker has a bar.
+
+    Bars read from the gold table carry their ``date`` partition column, which
+    is used directly; otherwise the date is derived from ``ts``.
+    """
+    date = F.col("date") if "date" in bars.columns else utc_date("ts")
+    return bars.select(date.alias("date")).distinct()
 
 
 def latest_dates(bars: DataFrame, n: int = 5) -> DataFrame:
@@ -124,6 +129,9 @@ def restrict_to_dates(bars: DataFrame, dates: list[dt.date]) -> DataFrame:
     """
     if not dates:
         return bars.where(F.lit(False))
+    if "date" in bars.columns:
+        # A partition column: only the chosen date folders are listed and read.
+        return bars.where(F.col("date").isin(list(dates)))
     lo = dt.datetime.combine(min(dates), dt.time(0), tzinfo=dt.timezone.utc)
     hi = dt.datetime.combine(max(dates) + dt.timedelta(days=1), dt.time(0), tzinfo=dt.timezone.utc)
     return (bars.where((F.col("ts") >= F.lit(lo)) & (F.col("ts") < F.lit(hi)))

@@ -279,6 +279,7 @@ def daily_cycle(spark: SparkSession, tables: str, lake_root: str | None = None)
                        .drop(news_io.CORRUPT), paths)
     gold_bars = lake.read_gold_prices(spark, paths.gold_prices)
     gold_news = lake.read_gold_news(spark, paths.gold_news)
-    poc_report(daily_poc(gold_bars)).write.mode("overwrite").parquet(f"{paths.reports}/poc")
+    dated_bars = lake.read_gold_prices(spark, paths.gold_prices, with_load=True)
+    poc_report(daily_poc(dated_bars)).write.mode("overwrite").parquet(f"{paths.reports}/poc")
     signal_report(news_signals(gold_news, gold_bars)).write.mode("overwrite").parquet(f"{paths.reports}/signals")
     return spark.read.parquet(f"{paths.reports}/signals")
