@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import approx, bars as bar_ops, news as news_ops, profile, quality, trend
-from tidemark.operators.ingest import parse_news
+from tidemark.operators.ingest import items_per_payload, parse_news
 from tidemark.sources.lake import as_of_utc
+from tidemark.sources.prices import parse_prices
 from tidemark.sources.tables import read_table
 from tidemark.session import configure, stage
 
@@ -224,7 +225,6 @@ def late_ticks(spark: SparkSession, tables: str) -> DataFrame:
 
 def revised_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Vendor bars delivered more than once with different values."""
-    from tidemark.sources.prices import parse_prices
     (vendor,) = _tables(spark, tables, "vendor_bars")
     return quality.revised_bars(parse_prices(vendor))
 
@@ -237,6 +237,5 @@ def price_feed_status(spark: SparkSession, tables: str) -> DataFrame:
 
 def news_feed_status(spark: SparkSession, tables: str) -> DataFrame:
     """News items per watched ticker and fetch date, with empty feeds flagged."""
-    from tidemark.operators.ingest import items_per_payload
     payloads, instruments = _tables(spark, tables, "news_payloads", "instruments")
     return quality.news_feed_status(items_per_payload(payloads), instruments)
