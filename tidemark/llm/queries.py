@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import jaccard_join, url_rules, warc
+from tidemark.llm import decontaminate, html_text, jaccard_join, packing, personal_data, quality, toxicity, url_rules, warc
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -19,6 +21,11 @@ def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
     return jaccard_join.similar_components(read_table(spark, tables, "documents"), shingle_words=3, similar=90)
 
 
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Lists the documents that contain benchmark items, with how much of each."""
+    return decontaminate.find_leaks(read_table(spark, tables, "documents"), read_table(spark, tables, "benchmark"))
+
+
 def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
     """Archives every page, storing equal payloads once, and lists the records read back."""
     folder = work_dir(spark, "archives")
@@ -40,3 +47,41 @@ def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
     return (pages.join(verdicts, F.col("url").eqNullSafe(F.col("judged")), "left")
             .select("page_id", url_rules.host(F.col("url")).alias("host"), url_rules.path(F.col("url")).alias("path"),
                     "rule", "verdict"))
+
+
+def pack_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Packs all documents into sequences of 2,048 tokens."""
+    return packing.pack(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Finds personal data in every document, with counts and digests of the spans."""
+    found = personal_data.find_personal_data(read_table(spark, tables, "documents"))
+    names = F.array(*map(F.lit, personal_data.KINDS))
+
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
+              for k, name in enumerate(personal_data.KINDS[:4])]
+    return found.select("doc_id", *counts, F.sha2(joined(F.filter("spans", lambda s: s["kind"] < 4)), 256).alias("base_sha256"),
+                        joined(F.col("spans")).alias("spans"))
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Scores every document, learning from three quarters of the labelled ones."""
+    docs, held_out = read_table(spark, tables, "documents"), F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    lexicon = toxicity.train(docs, read_table(spark, tables, "labels").where(~held_out))
+    return toxicity.score_texts(docs, lexicon).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def main_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Extracts the main text of every page."""
+    return html_text.extract_text(read_table(spark, tables, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Judges every document by repetition and by likeness to documents labelled as good."""
+    trusted = read_table(spark, tables, "labels").where("quality = 1")
+    return quality.judge_documents(read_table(spark, tables, "documents"), trusted)

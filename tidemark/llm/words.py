@@ -15,6 +15,8 @@ import pyarrow as pa
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, 9, 10, 11, 12, 13]] = True
+_PUNCTUATION = np.zeros(256, bool)
+_PUNCTUATION[[c for c in range(33, 127) if not chr(c).isalnum()]] = True
 _SEED = 0x5EED
 
 #: Texts are worked on in runs of about this many bytes, which bounds a task's memory.
@@ -76,6 +78,16 @@ class Words:
         return mix(np.add.reduceat(value, begin) + size.astype(np.uint64))
 
 
+    def trimmed(self) -> Words:
+        """The same words without ASCII punctuation at their ends; a word of punctuation keeps one sign."""
+        start, end = self.start.copy(), self.end.copy()
+        while (more := _PUNCTUATION[self.data[end - 1]] & (end - start > 1)).any():
+            end -= more
+        while (more := _PUNCTUATION[self.data[start]] & (end - start > 1)).any():
+            start += more
+        return Words(self.data, start, end, self.first)
+
+
 def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cuts a string column into runs of whole texts: (first row, end row, bytes, text offsets).
 
