@@ -13,10 +13,10 @@ How a pair is found without comparing all pairs, and without losing one:
 3. **Exact intersection** of the remaining pairs' shingle arrays.
 
 Copies collapse first: documents with equal sets are one node. Within a tile
-every node is compared with one pivot; nodes that this leaves apart from the
-tile's largest component are then compared with all of the tile's nodes that
-lie in other components. So a large group of near copies costs comparisons in
-proportion to its size, and still no link between components is missed.
+every node is compared with one pivot, which joins most groups of near copies at
+a cost in proportion to their size. Only where this leaves a tile's nodes in
+different components are these compared with each other, by bitmap and in cells
+of bounded size, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -36,6 +36,9 @@ from tidemark.session import stage
 
 _BITMAP_LONGS = 16
 
+#: Nodes of a tile that one task compares with as many others.
+CELL_NODES = 4096
+
 #: Up to this many candidate ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -144,11 +147,47 @@ def _shingles(size: int):
 
 def _could_link(similar: int, of: int):
     """Whether bitmaps leave room for a link between sides a and b."""
-    def lacking(x: str, y: str):
-        return reduce(lambda s, c: s + c, (F.bit_count(F.col(f"{x}_bits")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}_bits")[i])))
-                                           for i in range(_BITMAP_LONGS)))
-    most = F.least(F.col("a_size") - lacking("a", "b"), F.col("b_size") - lacking("b", "a"))
-    return _links(most, similar, of)
+    differ = reduce(lambda s, c: s + c, (F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(_BITMAP_LONGS)))
+    return (of + similar) * differ <= (of - similar) * (F.col("a_size") + F.col("b_size"))
+
+
+def _meetings(similar: int, of: int):
+    """A task function that compares all nodes of a cell, by bitmap, and gives the pairs that could link.
+
+    Rows come sorted by cell; a cell has one block of nodes or two.
+    """
+    def compare(block: np.ndarray, node: np.ndarray, component: np.ndarray, size: np.ndarray, bits: np.ndarray):
+        left = np.flatnonzero(block == block.min())
+        right = np.flatnonzero(block == block.max())
+        for k in range(0, len(left), 256):
+            some = left[k:k + 256]
+            differ = np.zeros((len(some), len(right)), np.int64)
+            for c in range(_BITMAP_LONGS):
+                differ += np.bitwise_count(bits[some, c][:, None] ^ bits[right, c])
+            room = (of + similar) * differ <= (of - similar) * (size[some][:, None] + size[right])
+            i, j = np.nonzero(room & (component[some][:, None] != component[right]))
+            yield node[some[i]], node[right[j]]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] | None = None
+
+        def cells(columns: list[np.ndarray], cuts: list[int]) -> Iterator[pa.RecordBatch]:
+            found = [pair for x, y in zip(cuts[:-1], cuts[1:]) if y - x > 1 for pair in compare(*(c[x:y] for c in columns[1:]))]
+            if found:
+                a, b = (np.concatenate(side) for side in zip(*found))
+                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+
+        for batch in batches:
+            rows = [batch[c].to_numpy() for c in ("cell", "block", "node", "component", "size")]
+            rows.append(batch["bits"].flatten().to_numpy().reshape(-1, _BITMAP_LONGS))
+            if held is not None:
+                rows = [np.concatenate(pair) for pair in zip(held, rows)]
+            cuts = [0, *(np.flatnonzero(np.diff(rows[0])) + 1).tolist()]
+            yield from cells(rows, cuts)
+            held = [c[cuts[-1]:] for c in rows]
+        if held is not None:
+            yield from cells(held, [0, len(held[0])])
+    return run
 
 
 def _links(overlap, similar: int, of: int):
@@ -205,20 +244,21 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     links = stage(spark, verified(near), "links")
     found = stage(spark, connected_components(links, "a", "b"), "linked")
 
-    # Nodes outside their tile's largest component meet the tile's other components.
+    # Nodes of one tile that are still in different components meet each other.
     placed = (members.select("tile", "node").join(found, "node", "left")
               .select("tile", "node", F.coalesce("component", "node").alias("component")))
     placed = stage(spark, placed, "placed")
-    largest = (placed.groupBy("tile", "component").agg(F.count("*").alias("n"))
-               .groupBy("tile").agg(F.max_by("component", F.struct("n", "component")).alias("main"),
-                                    F.count("*").alias("n")).where("n > 1").drop("n"))
-    open_tiles = placed.join(largest, "tile").join(facts, "node")
-    apart = open_tiles.where("component <> main")
-    a = apart.select("tile", *(F.col(c).alias(f"a_{c}") for c in ("node", "component", "size", "bits")))
-    b = open_tiles.select("tile", *(F.col(c).alias(f"b_{c}") for c in ("node", "component", "size", "bits")))
-    rest = (a.join(b, (a["tile"] == b["tile"]) & (F.col("a_component") != F.col("b_component")) & _could_link(similar, of))
-            .select(F.least("a_node", "b_node").alias("a"), F.greatest("a_node", "b_node").alias("b")).distinct()
-            .join(near, ["a", "b"], "left_anti"))
+    open_tiles = placed.groupBy("tile").agg(
+        F.count("*").alias("nodes"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    # Large tiles are cut into blocks, and each pair of blocks makes a cell of bounded size.
+    blocks = F.ceil(F.col("nodes") / CELL_NODES).cast("int")
+    meeting = (placed.join(open_tiles.select("tile", blocks.alias("blocks")), "tile")
+               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+               .withColumn("cell", F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other")))
+               .join(facts, "node").select("cell", "block", "node", "component", "size", "bits"))
+    rest = (meeting.repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_meetings(similar, of), "a long, b long").distinct().join(near, ["a", "b"], "left_anti"))
     more = stage(spark, verified(rest), "links")
     if not more.isEmpty():
         found = stage(spark, connected_components(links.union(more), "a", "b"), "linked")
