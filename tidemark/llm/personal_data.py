@@ -127,9 +127,10 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _bit_table(terms: DataFrame) -> np.ndarray:
     """Which hash values occur among ``terms``: a table of fixed size, whatever their number."""
-    bit = F.pmod(F.col("term"), F.lit(FILTER_BITS))
+    # As an unsigned number a term has the same low bits, since the table's size is a power of two.
+    bit = F.col("term").bitwiseAND(FILTER_BITS - 1)
     table = np.zeros(FILTER_BITS // 64, np.uint64)
-    rows = (terms.select((bit / 64).cast("int").alias("cell"), F.shiftleft(F.lit(1).cast("long"), (bit % 64).cast("int")).alias("bit"))
+    rows = (terms.select(bit.alias("bit")).select(F.expr("bit div 64").alias("cell"), F.expr("shiftleft(1L, cast(bit % 64 as int))").alias("bit"))
             .groupBy("cell").agg(F.bit_or("bit").alias("bits")).collect())
     for cell, bits in rows:
         table[cell] = bits & 0xFFFFFFFFFFFFFFFF

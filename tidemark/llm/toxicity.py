@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.words import Words, split_words, text_runs
 
 #: Labelled texts that the stems are learned from, at most, per label.
-TRAINING_ROWS = 3_000
+TRAINING_ROWS = 2_000
 
 _STEM_BYTES = (4, 5, 6, 7, 8, 64)
 

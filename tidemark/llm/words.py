@@ -70,6 +70,10 @@ class Words:
         if not len(self.start):
             return np.zeros(0, np.uint64)
         size = self.end - self.start
+        if len(size) > 1 and size.sum() > 2 * RUN_BYTES:
+            half = len(size) // 2
+            return np.concatenate([Words(self.data, self.start[part], self.end[part], self.first).hashes(lower=lower)
+                                   for part in (slice(half), slice(half, None))])
         begin = np.concatenate(([0], np.cumsum(size)[:-1]))
         place = np.arange(int(size.sum()), dtype=np.int64) - np.repeat(begin, size)
         letters = self.data[place + np.repeat(self.start, size)]
