@@ -1,11 +1,13 @@
 """Keyed gold loads and file round trips, each in a fresh folder."""
 
+import datetime as dt
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from instants import utc
+from tidemark.plans import lake as lake_jobs
 from tidemark.schemas import GOLD_NEWS
 from tidemark.sources import lake, news as news_io, prices as price_io
 
@@ -171,3 +173,41 @@ def test_clustered_news_files_are_newest_first_and_disjoint(spark):
     ranges.sort()
     assert all(a[1] <= b[0] for a, b in zip(ranges, ranges[1:]))
     assert lake.read_gold_news(spark, folder).count() == len(rows)
+
+
+def test_rejects_hold_each_line_once_after_repeated_loads(spark, sf001, tmp_path):
+    root = str(tmp_path / "lake")
+    alone = lake_jobs.price_rejects(spark, sf001, root).count()
+    for _ in range(2):
+        status = {r.table_name: r["rows"] for r in lake_jobs.refresh_lake(spark, sf001, root).collect()}
+    assert status["price_rejects"] == alone > 0
+    assert len(spark.read.parquet(f"{root}/gold/prices_rejects").collect()) == alone
+
+
+def test_ingest_follows_the_time_of_its_run(spark, tmp_path):
+    # One made-up bar and headline dated after the default time.
+    tables = str(tmp_path)
+    row = (9, "ABCD", "2027-01-04T14:30:00Z", *["1.0"] * 4, "5", dt.datetime(2027, 1, 5, tzinfo=dt.timezone.utc))
+    spark.createDataFrame([row], "batch_id long, ticker string, timestamp string, open string, high string, low string, "
+                          "close string, volume string, downloaded_at timestamp").write.parquet(f"{tables}/vendor_bars.parquet")
+    spark.createDataFrame([("ABCD", True, True)], "symbol string, watch_prices boolean, watch_news boolean"
+                          ).write.parquet(f"{tables}/instruments.parquet")
+    payload = '[{"id": "1", "content": {"title": "Up", "pubDate": "2027-01-04T15:00:00Z"}}]'
+    spark.createDataFrame([(1, "ABCD", row[-1], payload)], "fetch_id long, ticker string, fetched_at timestamp, payload string"
+                          ).write.parquet(f"{tables}/news_payloads.parquet")
+    assert [r.ticker for r in lake_jobs.ingest_prices(spark, tables, as_of="2027-01-05T00:00:00Z", days=7).collect()] == ["ABCD"]
+    assert [r.ingestion_date for r in lake_jobs.ingest_news(spark, tables, ingested_at="2027-01-05T06:07:08Z").collect()] == ["2027-01-05T06:07:08"]
+
+
+def test_a_busy_ticker_is_split_by_time(spark, tmp_path):
+    start = dt.datetime(2026, 1, 1)
+    rows = [("HOT" if i % 10 else "COLD", start + dt.timedelta(minutes=i), 1.0, 1.0, 1.0, 1.0, 1) for i in range(4000)]
+    bars = spark.createDataFrame(rows, "ticker string, ts timestamp, open double, high double, low double, close double, volume long")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        lake.write_clustered_bars(bars, str(tmp_path / "bars"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    files = (spark.read.parquet(str(tmp_path / "bars")).where("ticker = 'HOT'").groupBy(F.input_file_name().alias("f"))
+             .agg(F.min("ts").alias("a"), F.max("ts").alias("b")).orderBy("a").collect())
+    assert len(files) > 1 and all(x.b < y.a for x, y in zip(files, files[1:]))

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidemark.functions.time import iso_text
 from tidemark.operators import ingest
 from tidemark.operators.profile import daily_poc, poc_report
+from tidemark.operators.quality import price_rejects as rejects_of
 from tidemark.operators.trend import news_signals, signal_report
 from tidemark.session import configure, work_dir
 from tidemark.sources import lake, news as news_io, prices as price_io
@@ -22,11 +24,11 @@ from tidemark.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
-# Fixed instants of the daily load: the look-back ends at this instant and
-# ingested news is stamped with it.
+# Defaults of the ingest jobs: the instant at which the look-back ends and with
+# which ingested news is stamped, and the length of the look-back. A daily run
+# passes its own time.
 AS_OF = "2026-10-01T00:00:00Z"
 LOOKBACK_DAYS = 60
-INGEST_TEXT = "2026-10-01T00:00:00"
 
 
 class LakePaths:
@@ -66,38 +68,45 @@ def land_prices(spark: SparkSession, vendor_bars: DataFrame, instruments: DataFr
     return price_io.read_prices_csv(spark, paths.bronze_prices)
 
 
-def ingest_prices(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
-    """Vendor downloads of price-watched tickers within the look-back to bronze CSV."""
+def ingest_prices(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                  as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Vendor downloads of price-watched tickers within ``days`` before ``as_of`` to bronze CSV."""
     vendor, instruments = _tables(spark, tables, "vendor_bars", "instruments")
     paths = _paths(spark, lake_root)
-    land_prices(spark, vendor.drop("downloaded_at"), instruments, paths)
+    land_prices(spark, vendor.drop("downloaded_at"), instruments, paths, as_of, days)
     if not path_exists(spark, paths.bronze_prices):
-        return ingest.ingest_prices(vendor, instruments, lake.as_of_utc(AS_OF), LOOKBACK_DAYS).drop("downloaded_at")
+        return ingest.ingest_prices(vendor, instruments, lake.as_of_utc(as_of), days).drop("downloaded_at")
     back = price_io.read_prices_csv(spark, paths.bronze_prices)
     return back.select(F.col("batch_id").cast("bigint"), "ticker", "timestamp", "open", "high", "low", "close",
                        "volume")
 
 
+def _stamp(ingested_at: str) -> Column:
+    """The text that marks when news was ingested."""
+    return iso_text(F.lit(lake.as_of_utc(ingested_at)))
+
+
 def land_news(spark: SparkSession, payloads: DataFrame, instruments: DataFrame, paths: LakePaths,
-              ingest_text: str = INGEST_TEXT) -> int:
+              ingested_at: str = AS_OF) -> int:
     """Write bronze news lines and the quarantine of skipped items; return the
     number of unparseable payloads."""
     watched = ingest.filter_universe(payloads, ingest.watched(instruments, "watch_news"))
     bad = ingest.count_unparseable(watched)
     log.info("%d news payloads could not be parsed", bad)
     ingest.quarantine_news_items(watched).write.mode("overwrite").parquet(paths.news_quarantine)
-    if not news_io.write_news_json(ingest.flatten_news(watched, ingest_text), paths.bronze_news):
+    if not news_io.write_news_json(ingest.flatten_news(watched, _stamp(ingested_at)), paths.bronze_news):
         log.info("empty news batch: bronze news left as they were")
     return bad
 
 
-def ingest_news(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
-    """Vendor payloads of news-watched tickers to bronze news JSON lines."""
+def ingest_news(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                ingested_at: str = AS_OF) -> DataFrame:
+    """Vendor payloads of news-watched tickers to bronze news JSON lines, stamped with ``ingested_at``."""
     payloads, instruments = _tables(spark, tables, "news_payloads", "instruments")
     paths = _paths(spark, lake_root)
-    land_news(spark, payloads, instruments, paths)
+    land_news(spark, payloads, instruments, paths, ingested_at)
     if not path_exists(spark, paths.bronze_news):
-        return ingest.ingest_news(payloads, instruments, INGEST_TEXT)
+        return ingest.ingest_news(payloads, instruments, _stamp(ingested_at))
     return news_io.read_news_json(spark, paths.bronze_news, multiline=False).drop(news_io.CORRUPT)
 
 
@@ -145,18 +154,26 @@ def write_silver_prices(spark: SparkSession, tables: str, lake_root: str | None
 
 def price_rejects(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
     """Vendor bar lines whose time cannot be parsed; written beside gold prices."""
-    from tidemark.operators.quality import price_rejects as rejects_of
     (vendor,) = _tables(spark, tables, "vendor_bars")
     paths = _paths(spark, lake_root)
-    rejects_of(vendor).write.mode("overwrite").parquet(paths.price_rejects)
-    return spark.read.parquet(paths.price_rejects)
+    keep_rejects(vendor, paths)
+    return spark.read.schema(vendor.schema).parquet(paths.price_rejects).select(vendor.columns)
+
+
+def keep_rejects(bronze: DataFrame, paths: LakePaths) -> None:
+    """Store the lines without a readable bar time as the vendor sent them.
+
+    Each download run has its own folder, which a repeated load replaces.
+    """
+    (rejects_of(bronze).withColumn("downloaded_at", F.col("downloaded_at").cast("timestamp"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.price_rejects))
 
 
-def load_gold_prices(spark: SparkSession, silver: DataFrame, paths: LakePaths) -> int:
-    """Upsert parsed bars into gold prices; rows without a time go to the rejects."""
-    result = lake.upsert_prices(spark, silver, paths.gold_prices)
-    result["rejects"].write.mode("append").parquet(paths.price_rejects)
-    return result["touched_dates"]
+def load_gold_prices(spark: SparkSession, silver: DataFrame, paths: LakePaths, bronze: DataFrame) -> int:
+    """Upsert parsed bars into gold prices; the ``bronze`` lines without a time go to the rejects."""
+    touched = lake.upsert_prices(spark, silver, paths.gold_prices)["touched_dates"]
+    keep_rejects(bronze, paths)
+    return touched
 
 
 def refresh_gold_prices(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
@@ -164,7 +181,7 @@ def refresh_gold_prices(spark: SparkSession, tables: str, lake_root: str | None
     bars, vendor = _tables(spark, tables, "lake_bars", "vendor_bars")
     paths = _paths(spark, lake_root)
     lake.init_lake(spark, paths.root, prices_seed=bars)
-    load_gold_prices(spark, price_io.parse_prices(vendor), paths)
+    load_gold_prices(spark, price_io.parse_prices(vendor), paths, vendor)
     return lake.read_gold_prices(spark, paths.gold_prices)
 
 
@@ -211,23 +228,25 @@ def write_clustered_news(spark: SparkSession, tables: str, lake_root: str | None
 
 # --------------------------------------------------------- end-to-end runs
 
-def downloads_to_gold_prices(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+def downloads_to_gold_prices(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                             as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Vendor downloads through bronze and silver into gold prices in one run."""
     vendor, instruments, bars = _tables(spark, tables, "vendor_bars", "instruments", "lake_bars")
     paths = _paths(spark, lake_root)
     lake.init_lake(spark, paths.root, prices_seed=bars)
-    bronze = land_prices(spark, vendor, instruments, paths)
+    bronze = land_prices(spark, vendor, instruments, paths, as_of, days)
     price_io.write_silver_prices(price_io.parse_prices(bronze), paths.silver_prices)
-    load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths)
+    load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths, bronze)
     return lake.read_gold_prices(spark, paths.gold_prices)
 
 
-def payloads_to_gold_news(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+def payloads_to_gold_news(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                          ingested_at: str = AS_OF) -> DataFrame:
     """Vendor news payloads through bronze into gold news in one run."""
     payloads, instruments, news = _tables(spark, tables, "news_payloads", "instruments", "lake_news")
     paths = _paths(spark, lake_root)
     lake.init_lake(spark, paths.root, news_seed=news)
-    land_news(spark, payloads, instruments, paths)
+    land_news(spark, payloads, instruments, paths, ingested_at)
     if path_exists(spark, paths.bronze_news):
         bronze = news_io.read_news_json(spark, paths.bronze_news, multiline=False).drop(news_io.CORRUPT)
         load_gold_news(spark, bronze, paths)
@@ -255,12 +274,13 @@ def refresh_lake(spark: SparkSession, tables: str, lake_root: str | None = None)
     paths = _paths(spark, lake_root)
     lake.init_lake(spark, paths.root, prices_seed=bars, news_seed=news)
     price_io.write_silver_prices(price_io.parse_prices(vendor), paths.silver_prices)
-    load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths)
+    load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths, vendor)
     load_gold_news(spark, items, paths)
     return _status(spark, paths)
 
 
-def daily_cycle(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+def daily_cycle(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """One day end to end: ingest prices and news, refresh the lake, then report.
 
     The POC report is written under ``reports``; the signal report is returned.
@@ -269,10 +289,10 @@ def daily_cycle(spark: SparkSession, tables: str, lake_root: str | None = None)
         spark, tables, "instruments", "vendor_bars", "news_payloads", "news_items", "lake_bars", "lake_news")
     paths = _paths(spark, lake_root)
     lake.init_lake(spark, paths.root, prices_seed=bars, news_seed=news)
-    bronze_prices = land_prices(spark, vendor, instruments, paths)
-    land_news(spark, payloads, instruments, paths)
+    bronze_prices = land_prices(spark, vendor, instruments, paths, as_of, days)
+    land_news(spark, payloads, instruments, paths, as_of)
     price_io.write_silver_prices(price_io.parse_prices(bronze_prices), paths.silver_prices)
-    load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths)
+    load_gold_prices(spark, price_io.read_silver_prices(spark, paths.silver_prices), paths, bronze_prices)
     load_gold_news(spark, items, paths)
     if path_exists(spark, paths.bronze_news):
         load_gold_news(spark, news_io.read_news_json(spark, paths.bronze_news, multiline=False)

@@ -13,9 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.session import work_dir
-
-MAX_TOUCHED_PARTITIONS = 10_000
+from tidemark.session import stage, work_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -55,16 +53,16 @@ def publish(spark: SparkSession, table_path: str, staged_path: str, write) -> No
 
     Before ``write(staged_path)`` replaces the partitions, a marker naming the
     complete staged copy is written under ``_publishing`` in the table folder (a
-    name Spark's readers skip); a matching marker under ``_published`` records
-    that it finished. A load that finds a publish without its completion first
-    finishes it, so partitions half-replaced by a crash are restored from the
-    staged copy before anything reads them. Markers are only ever added.
+    name Spark's readers skip), and removed when it is done. A load that finds a
+    marker first finishes that publish, so partitions half-replaced by a crash
+    are restored from the staged copy before anything reads them. What one load
+    finishes for another it records under ``_published``.
     """
     base = table_path.rstrip("/")
     token = uuid.uuid4().hex
     _write_marker(spark, f"{base}/_publishing/{token}", staged_path)
     write(staged_path)
-    _write_marker(spark, f"{base}/_published/{token}", "")
+    remove_own(spark, f"{base}/_publishing/{token}")
 
 
 def finish_pending(spark: SparkSession, table_path: str, write) -> None:
@@ -87,12 +85,6 @@ def remove_own(spark: SparkSession, path: str) -> None:
     fs.delete(jpath, True)
 
 
-def _in_partitions(col: str, values: list):
-    present = [v for v in values if v is not None]
-    cond = F.col(col).isin(present) if present else F.lit(False)
-    return cond | F.col(col).isNull() if len(present) < len(values) else cond
-
-
 def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str,
                  groups: DataFrame | None = None) -> int:
     """Merge ``updates`` into the table at ``path`` partitioned by ``partition``.
@@ -113,15 +105,15 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     clear = staged.select(*keys) if groups is None else groups
     touched_src = staged.select(partition).unionByName(
         clear.select(partition)) if partition in clear.columns else staged.select(partition)
-    touched = [r[0] for r in touched_src.distinct().limit(MAX_TOUCHED_PARTITIONS + 1).collect()]
-    if len(touched) > MAX_TOUCHED_PARTITIONS:
-        raise ValueError(f"an update may touch at most {MAX_TOUCHED_PARTITIONS} partitions")
+    parts = stage(spark, touched_src.distinct().withColumnRenamed(partition, "_touched"), "touched-partitions")
+    touched = parts.count()
     if not touched:
         return 0
     if not path_exists(spark, path):
         staged.write.mode("overwrite").partitionBy(partition).parquet(path)
-        return len(touched)
-    stored = spark.read.schema(staged.schema).parquet(path).where(_in_partitions(partition, touched))
+        return touched
+    stored = spark.read.schema(staged.schema).parquet(path).join(
+        parts, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
     kept = stored.join(clear.select(*[c for c in clear.columns if c in keys]).distinct(),
                        [c for c in clear.columns if c in keys], "left_anti")
     merged_path = work_dir(spark, "merge-out")
@@ -129,4 +121,4 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
     publish(spark, path, merged_path, write)
     remove_own(spark, staged_path)
     remove_own(spark, merged_path)
-    return len(touched)
+    return touched

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from tidemark.functions import utc_date
 from tidemark.schemas import GOLD_NEWS, GOLD_NEWS_KEY, GOLD_PRICES, GOLD_PRICES_KEY
-from tidemark.session import work_dir
+from tidemark.session import stage, work_dir
 from tidemark.sources.keyed import finish_pending, path_exists, publish, remove_own
 
 PRICE_COLUMNS = [f.name for f in GOLD_PRICES.fields]
@@ -30,9 +30,6 @@ GOLD_PRICES_STORED = T.StructType(
     GOLD_PRICES.fields
     + [T.StructField("downloaded_at", T.TimestampType()), T.StructField("date", T.DateType())])
 
-# Upper bound on the dates one load may touch; a load spans days, not years.
-MAX_TOUCHED_DATES = 10_000
-
 
 # ----------------------------------------------------------------------- layout
 
@@ -127,15 +124,16 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
         incoming = incoming.withColumn("downloaded_at", loaded_at)
     else:
         incoming = incoming.withColumn("downloaded_at", F.coalesce(F.col("downloaded_at"), loaded_at))
+    # Read three times below, so parsed once.
+    incoming = stage(spark, incoming, "arriving-prices")
     keyed = F.col("ticker").isNotNull() & F.col("ts").isNotNull()
     rejects = incoming.where(~keyed)
     cols = PRICE_COLUMNS + ["downloaded_at"]
     arriving = incoming.where(keyed).select(*cols).withColumn("date", utc_date("ts"))
 
-    dates = [r[0] for r in arriving.select("date").distinct().limit(MAX_TOUCHED_DATES + 1).collect()]
-    if len(dates) > MAX_TOUCHED_DATES:
-        raise ValueError(f"a load may touch at most {MAX_TOUCHED_DATES} dates")
-    if not dates:
+    dates = stage(spark, arriving.select("date").distinct(), "touched-dates")
+    touched = dates.count()
+    if not touched:
         return {"rejects": rejects, "touched_dates": 0}
     if not path_exists(spark, path):
         write_gold_prices(spark.createDataFrame([], GOLD_PRICES_STORED), path)
@@ -149,7 +147,7 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     # Stored rows of the touched dates compete with every delivery; one aggregate
     # keeps the winner per key. A stored row without a download time ranks
     # below any delivery that carries one.
-    stored = read_gold_prices(spark, path, with_load=True).where(F.col("date").isin(dates))
+    stored = read_gold_prices(spark, path, with_load=True).join(dates, "date", "left_semi")
     merged = (stored.unionByName(arriving)
               .groupBy("ticker", "ts")
               .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), winner_order()).alias("_w"))
@@ -161,7 +159,7 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     merged.withColumn("date", utc_date("ts")).write.mode("overwrite").parquet(merged_path)
     publish(spark, path, merged_path, publish_into_gold)
     remove_own(spark, merged_path)
-    return {"rejects": rejects, "touched_dates": len(dates)}
+    return {"rejects": rejects, "touched_dates": touched}
 
 
 # ------------------------------------------------------------------- gold news
@@ -249,10 +247,10 @@ def gold_paths(root: str) -> tuple[str, str]:
 def write_clustered_bars(df: DataFrame, path: str) -> None:
     """Store bars so each ticker's rows lie together, newest first.
 
-    Range partitioning on ticker keeps a ticker in as few files as the file
-    size allows and splits a very busy ticker over several.
+    Files hold ranges of (ticker, newest first), so a quiet ticker lies in one
+    file and a busy one in several with disjoint time ranges.
     """
-    (df.repartitionByRange("ticker").sortWithinPartitions("ticker", F.desc("ts"))
+    (df.repartitionByRange("ticker", F.desc("ts")).sortWithinPartitions("ticker", F.desc("ts"))
        .write.mode("overwrite").parquet(path))
 
 
