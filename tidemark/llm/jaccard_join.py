@@ -12,11 +12,14 @@ How a pair is found without comparing all pairs, and without losing one:
    overlap from above and drops most false candidates cheaply.
 3. **Exact intersection** of the remaining pairs' shingle arrays.
 
-Copies collapse first: documents with equal sets are one node. Within a tile
-every node is compared with one pivot, which joins most groups of near copies at
-a cost in proportion to their size. Only where this leaves a tile's nodes in
-different components are these compared with each other, by bitmap and in cells
-of bounded size, so no link between components is missed.
+Copies collapse first: documents with equal sets are one node, and tiles with
+equal members are one tile. Within a tile every node is compared with one pivot,
+which joins most groups of near copies at a cost in proportion to their size.
+Where this leaves a tile's nodes in different components, each node proposes the
+few nodes of other components that are nearest by bitmap. Links found among
+these merge components, and the search repeats until no node has left out a
+possible partner, so no link between components is missed while a large group
+needs far fewer exact intersections than it has pairs.
 """
 
 from __future__ import annotations
@@ -39,6 +42,9 @@ _BITMAP_LONGS = 16
 #: Nodes of a tile that one task compares with as many others.
 CELL_NODES = 4096
 
+#: Partners that a node proposes per cell at first; more once these give no link.
+NEAREST = 2
+
 #: Up to this many candidate ids are broadcast to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -151,10 +157,12 @@ def _could_link(similar: int, of: int):
     return (of + similar) * differ <= (of - similar) * (F.col("a_size") + F.col("b_size"))
 
 
-def _meetings(similar: int, of: int):
-    """A task function that compares all nodes of a cell, by bitmap, and gives the pairs that could link.
+def _meetings(similar: int, of: int, nearest: int):
+    """A task function that compares all nodes of a cell by bitmap.
 
-    Rows come sorted by cell; a cell has one block of nodes or two.
+    It gives each node's ``nearest`` partners among those of other components
+    that could link, and whether there were more. Rows come sorted by cell; a
+    cell has one block of nodes or two.
     """
     def compare(block: np.ndarray, node: np.ndarray, component: np.ndarray, size: np.ndarray, bits: np.ndarray):
         left = np.flatnonzero(block == block.min())
@@ -165,8 +173,15 @@ def _meetings(similar: int, of: int):
             for c in range(_BITMAP_LONGS):
                 differ += np.bitwise_count(bits[some, c][:, None] ^ bits[right, c])
             room = (of + similar) * differ <= (of - similar) * (size[some][:, None] + size[right])
-            i, j = np.nonzero(room & (component[some][:, None] != component[right]))
-            yield node[some[i]], node[right[j]]
+            room &= component[some][:, None] != component[right]
+            more = room.sum(axis=1) > nearest
+            if more.any():
+                differ[~room] = 64 * _BITMAP_LONGS + 1
+                near = np.argpartition(differ[more], nearest - 1, axis=1)[:, :nearest]
+                room[more] = False
+                room[np.flatnonzero(more)[:, None], near] = True
+            i, j = np.nonzero(room)
+            yield node[some[i]], node[right[j]], more[i]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] | None = None
@@ -174,8 +189,9 @@ def _meetings(similar: int, of: int):
         def cells(columns: list[np.ndarray], cuts: list[int]) -> Iterator[pa.RecordBatch]:
             found = [pair for x, y in zip(cuts[:-1], cuts[1:]) if y - x > 1 for pair in compare(*(c[x:y] for c in columns[1:]))]
             if found:
-                a, b = (np.concatenate(side) for side in zip(*found))
-                yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
+                a, b, more = (np.concatenate(side) for side in zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)], ["a", "b", "more"])
 
         for batch in batches:
             rows = [batch[c].to_numpy() for c in ("cell", "block", "node", "component", "size")]
@@ -194,6 +210,36 @@ def _links(overlap, similar: int, of: int):
     return of * overlap >= similar * (F.col("a_size") + F.col("b_size") - overlap)
 
 
+def _meet(members: DataFrame, facts: DataFrame, found: DataFrame, similar: int, of: int, nearest: int) -> DataFrame:
+    """Pairs (a, b) that share a tile, lie in different components and could link, with ``more`` as above."""
+    placed = (members.select("tile", "node").join(found, "node", "left")
+              .select("tile", "node", F.coalesce("component", "node").alias("component")))
+    open_tiles = placed.groupBy("tile").agg(
+        F.count("*").alias("nodes"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    # Large tiles are cut into blocks, and each pair of blocks makes a cell of bounded size.
+    blocks = F.ceil(F.col("nodes") / CELL_NODES).cast("int")
+    cells = (placed.join(open_tiles.select("tile", blocks.alias("blocks")), "tile")
+             .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .withColumn("cell", F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other")))
+             .join(facts, "node").select("cell", "block", "node", "component", "size", "bits"))
+    return (cells.repartition("cell").sortWithinPartitions("cell")
+            .mapInArrow(_meetings(similar, of, nearest), "a long, b long, more boolean"))
+
+
+def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
+    """``found`` with the components joined that ``links`` connect."""
+    for end in ("a", "b"):
+        links = (links.join(found.withColumnsRenamed({"node": end, "component": f"{end}_component"}), end, "left")
+                 .withColumn(f"{end}_component", F.coalesce(f"{end}_component", end)))
+    joined = connected_components(links, "a_component", "b_component").select(
+        F.col("node").alias("component"), F.col("component").alias("into"))
+    known = found.join(joined, "component", "left").select("node", F.coalesce("into", "component").alias("component"))
+    # Nodes that had no link so far are their own component.
+    fresh = joined.join(found.select(F.col("node").alias("component")), "component", "left_anti")
+    return known.union(fresh.select("component", "into"))
+
+
 def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
                        shingle_words: int = 5, similar: int = 80, of: int = 100) -> DataFrame:
     """``(id, n_shingles, component_id)`` per document.
@@ -213,13 +259,17 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         _sketch(shingle_words, bands),
         f"id {kind}, size long, node long, bits array<long>, tiles array<long>"), "shingle-sets")
 
-    rows = sets.select("node", F.explode("tiles").alias("tile"))
-    pivots = rows.groupBy("tile").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    members = stage(spark, rows.join(pivots.drop("last").hint("shuffle_hash"), "tile").distinct(), "tiles")
+    # One document stands for each node, and one tile for all tiles with the same members.
+    distinct = stage(spark, sets.where("size > 0").groupBy("node").agg(
+        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("size", "bits", "tiles"))), "distinct-sets")
+    rows = distinct.select("node", F.explode("tiles").alias("tile"))
+    shared = rows.groupBy("tile").agg(
+        F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("nodes"),
+        F.bit_xor(F.xxhash64("node")).alias("digest")).where("pivot < last")
+    kept = shared.groupBy("pivot", "last", "nodes", "digest").agg(F.min("tile").alias("tile"))
+    members = stage(spark, rows.join(kept.select("tile", "pivot").hint("shuffle_hash"), "tile"), "tiles")
+    nodes = stage(spark, distinct.drop("tiles").join(members.select("node").distinct(), "node", "left_semi"), "nodes")
 
-    # One document stands for each node that shares a tile.
-    nodes = stage(spark, sets.join(members.select("node").distinct(), "node").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("bits").alias("bits")), "nodes")
     chosen = nodes.select(F.col("id").alias("chosen")).distinct()
     if nodes.count() <= BROADCAST_IDS:
         chosen = F.broadcast(chosen)
@@ -245,23 +295,17 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     found = stage(spark, connected_components(links, "a", "b"), "linked")
 
     # Nodes of one tile that are still in different components meet each other.
-    placed = (members.select("tile", "node").join(found, "node", "left")
-              .select("tile", "node", F.coalesce("component", "node").alias("component")))
-    placed = stage(spark, placed, "placed")
-    open_tiles = placed.groupBy("tile").agg(
-        F.count("*").alias("nodes"), F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    # Large tiles are cut into blocks, and each pair of blocks makes a cell of bounded size.
-    blocks = F.ceil(F.col("nodes") / CELL_NODES).cast("int")
-    meeting = (placed.join(open_tiles.select("tile", blocks.alias("blocks")), "tile")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-               .withColumn("cell", F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other")))
-               .join(facts, "node").select("cell", "block", "node", "component", "size", "bits"))
-    rest = (meeting.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(_meetings(similar, of), "a long, b long").distinct().join(near, ["a", "b"], "left_anti"))
-    more = stage(spark, verified(rest), "links")
-    if not more.isEmpty():
-        found = stage(spark, connected_components(links.union(more), "a", "b"), "linked")
+    nearest = NEAREST
+    while True:
+        met = stage(spark, _meet(members, facts, found, similar, of, nearest), "meetings")
+        more = stage(spark, verified(met.select("a", "b").distinct()), "links")
+        joined = not more.isEmpty()
+        if joined:
+            found = stage(spark, _merged(found, more), "linked")
+        if met.where("more").isEmpty():
+            break
+        if not joined:
+            nearest *= 64
 
     grouped = sets.where("size > 0").groupBy("node").agg(F.min("id").alias("first"))
     group = grouped.join(found, "node", "left").select(
