@@ -126,18 +126,29 @@ def _lists(values: np.ndarray, at: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(values.view(np.int64)))
 
 
-def _sketch(size: int, bands: Bands):
+def _sketch(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b, data, offsets in text_runs(batch["text"]):
                 words = split_words(data, offsets)
                 sets, at = shingle_sets(words, words.hashes(lower=True), size)
                 bits = _bitmaps(sets, at)
-                names, begin = _tiles(sets, at, bands)
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].slice(a, b - a), pa.array(np.diff(at)), pa.array(_nodes(sets, at)),
-                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS), _lists(names, begin)],
-                    ["id", "size", "node", "bits", "tiles"])
+                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS)],
+                    ["id", "size", "node", "bits"])
+    return run
+
+
+def _tile_rows(size: int, bands: Bands):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_runs(batch["text"]):
+                words = split_words(data, offsets)
+                sets, at = shingle_sets(words, words.hashes(lower=True), size)
+                names, begin = _tiles(sets, at, bands)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.repeat(_nodes(sets, at), np.diff(begin))), pa.array(names.view(np.int64))], ["node", "tile"])
     return run
 
 
@@ -256,24 +267,31 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     sets = stage(spark, source.mapInArrow(
-        _sketch(shingle_words, bands),
-        f"id {kind}, size long, node long, bits array<long>, tiles array<long>"), "shingle-sets")
+        _sketch(shingle_words), f"id {kind}, size long, node long, bits array<long>"), "shingle-sets")
 
     # One document stands for each node, and one tile for all tiles with the same members.
     distinct = stage(spark, sets.where("size > 0").groupBy("node").agg(
-        F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("size", "bits", "tiles"))), "distinct-sets")
-    rows = distinct.select("node", F.explode("tiles").alias("tile"))
+        F.min("id").alias("id"), F.first("size").alias("size"), F.first("bits").alias("bits")), "distinct-sets")
+
+    def texts_of(some: DataFrame) -> DataFrame:
+        chosen = some.select(F.col("id").alias("chosen")).distinct()
+        if some.count() <= BROADCAST_IDS:
+            chosen = F.broadcast(chosen)
+        return source.join(chosen, F.col("id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+
+    # Tiles are computed anew for each of their two uses: they take more room than the texts.
+    # Repeated texts do no harm there, so texts are never shuffled to be rid of them.
+    few = distinct.count() <= BROADCAST_IDS
+    rows = (texts_of(distinct) if few else source.select("text")).mapInArrow(_tile_rows(shingle_words, bands), "node long, tile long")
+    hashed = F.xxhash64("node")
     shared = rows.groupBy("tile").agg(
         F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("nodes"),
-        F.bit_xor(F.xxhash64("node")).alias("digest")).where("pivot < last")
-    kept = shared.groupBy("pivot", "last", "nodes", "digest").agg(F.min("tile").alias("tile"))
-    members = stage(spark, rows.join(kept.select("tile", "pivot").hint("shuffle_hash"), "tile"), "tiles")
-    nodes = stage(spark, distinct.drop("tiles").join(members.select("node").distinct(), "node", "left_semi"), "nodes")
-
-    chosen = nodes.select(F.col("id").alias("chosen")).distinct()
-    if nodes.count() <= BROADCAST_IDS:
-        chosen = F.broadcast(chosen)
-    texts = source.join(chosen, F.col("id").eqNullSafe(F.col("chosen")), "left_semi").select("text")
+        F.bit_xor(hashed).alias("digest"), F.sum(F.shiftrightunsigned(hashed, 32)).alias("total")).where("pivot < last")
+    kept = shared.groupBy("pivot", "last", "nodes", "digest", "total").agg(F.min("tile").alias("tile"))
+    members = stage(spark, rows.join(kept.select("tile", "pivot").hint("shuffle_hash"), "tile").distinct(), "tiles")
+    nodes = stage(spark, distinct.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
+
+    texts = texts_of(nodes)
     arrays = stage(spark, texts.mapInArrow(
         _shingles(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
 
