@@ -303,3 +303,28 @@ def daily_cycle(spark: SparkSession, tables: str, lake_root: str | None = None,
     poc_report(daily_poc(dated_bars)).write.mode("overwrite").parquet(f"{paths.reports}/poc")
     signal_report(news_signals(gold_news, gold_bars)).write.mode("overwrite").parquet(f"{paths.reports}/signals")
     return spark.read.parquet(f"{paths.reports}/signals")
+
+
+def downloads_to_signals(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                         as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Load price downloads and news payloads into gold, then judge all gold headlines.
+
+    New and revised bars count in the averages of the bars after them. A second
+    run on the same lake returns the same rows.
+    """
+    bars, news = _tables(spark, tables, "lake_bars", "lake_news")
+    root = _paths(spark, lake_root).root
+    lake.init_lake(spark, root, prices_seed=bars, news_seed=news)
+    gold_bars = downloads_to_gold_prices(spark, tables, root, as_of=as_of, days=days)
+    return news_signals(payloads_to_gold_news(spark, tables, root, ingested_at=as_of), gold_bars)
+
+
+def downloads_to_poc(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                     as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Load price downloads into gold, then find the point of control on gold's five latest dates.
+
+    The report reads only the date folders it needs.
+    """
+    paths = _paths(spark, lake_root)
+    downloads_to_gold_prices(spark, tables, paths.root, as_of=as_of, days=days)
+    return daily_poc(lake.read_gold_prices(spark, paths.gold_prices, with_load=True))
