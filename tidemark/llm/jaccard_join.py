@@ -45,7 +45,7 @@ CELL_NODES = 4096
 #: Partners that a node proposes per cell at first; more once these give no link.
 NEAREST = 2
 
-#: Up to this many candidate ids are broadcast to pick their texts; more are joined by a shuffle.
+#: Up to this many ids or tiles are broadcast to pick their rows; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
@@ -287,8 +287,11 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     shared = rows.groupBy("tile").agg(
         F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("nodes"),
         F.bit_xor(hashed).alias("digest"), F.sum(F.shiftrightunsigned(hashed, 32)).alias("total")).where("pivot < last")
-    kept = shared.groupBy("pivot", "last", "nodes", "digest", "total").agg(F.min("tile").alias("tile"))
-    members = stage(spark, rows.join(kept.select("tile", "pivot").hint("shuffle_hash"), "tile").distinct(), "tiles")
+    kept = stage(spark, shared.groupBy("pivot", "last", "nodes", "digest", "total").agg(F.min("tile").alias("tile"))
+                 .select("tile", "pivot"), "kept-tiles")
+    # Most tiles have one member. Where the others are few, their rows are picked without a shuffle of all rows.
+    kept = F.broadcast(kept) if kept.count() <= BROADCAST_IDS else kept.hint("shuffle_hash")
+    members = stage(spark, rows.join(kept, "tile").distinct(), "tiles")
     nodes = stage(spark, distinct.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
 
     texts = texts_of(nodes)
