@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +36,8 @@ from tidemark.llm.components import connected_components
 from tidemark.llm.words import mix, shingle_sets, split_words, text_runs
 from tidemark.session import stage
 
-_BITMAP_LONGS = 16
+#: Length of a bitmap; sets of some thousand shingles still leave bits free.
+_BITMAP_LONGS = 64
 
 #: Nodes of a tile that one task compares with as many others.
 CELL_NODES = 4096
@@ -104,14 +104,15 @@ def _tiles(sets: np.ndarray, at: np.ndarray, bands: Bands) -> tuple[np.ndarray,
 
 
 def _bitmaps(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One row of longs per set; a shingle's ten highest bits choose its bit."""
+    """One row of longs per set; a shingle's highest bits choose its bit."""
     out = np.zeros((len(at) - 1, _BITMAP_LONGS), np.uint64)
     if len(sets):
         owner = np.repeat(np.arange(len(at) - 1), np.diff(at))
-        column = (sets >> np.uint64(60)).astype(np.int64)
+        width = _BITMAP_LONGS.bit_length() - 1
+        column = (sets >> np.uint64(64 - width)).astype(np.int64)
         cell = owner * _BITMAP_LONGS + column
         cut = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
-        bit = np.uint64(1) << ((sets >> np.uint64(54)) & np.uint64(63))
+        bit = np.uint64(1) << ((sets >> np.uint64(58 - width)) & np.uint64(63))
         out.reshape(-1)[cell[cut]] = np.bitwise_or.reduceat(bit, cut)
     return out
 
@@ -132,11 +133,8 @@ def _sketch(size: int):
             for a, b, data, offsets in text_runs(batch["text"]):
                 words = split_words(data, offsets)
                 sets, at = shingle_sets(words, words.hashes(lower=True), size)
-                bits = _bitmaps(sets, at)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["id"].slice(a, b - a), pa.array(np.diff(at)), pa.array(_nodes(sets, at)),
-                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS)],
-                    ["id", "size", "node", "bits"])
+                    [batch["id"].slice(a, b - a), pa.array(np.diff(at)), pa.array(_nodes(sets, at))], ["id", "size", "node"])
     return run
 
 
@@ -155,16 +153,21 @@ def _tile_rows(size: int, bands: Bands):
 def _shingles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for a, b, data, offsets in text_runs(batch["text"]):
+            for _, _, data, offsets in text_runs(batch["text"]):
                 words = split_words(data, offsets)
                 sets, at = shingle_sets(words, words.hashes(lower=True), size)
-                yield pa.RecordBatch.from_arrays([pa.array(_nodes(sets, at)), _lists(sets, at)], ["node", "shingles"])
+                bits = _bitmaps(sets, at)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_nodes(sets, at)), pa.array(np.diff(at)),
+                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS), _lists(sets, at)],
+                    ["node", "size", "bits", "shingles"])
     return run
 
 
 def _could_link(similar: int, of: int):
     """Whether bitmaps leave room for a link between sides a and b."""
-    differ = reduce(lambda s, c: s + c, (F.bit_count(F.col("a_bits")[i].bitwiseXOR(F.col("b_bits")[i])) for i in range(_BITMAP_LONGS)))
+    apart = F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(apart, F.lit(0), lambda total, n: total + n)
     return (of + similar) * differ <= (of - similar) * (F.col("a_size") + F.col("b_size"))
 
 
@@ -205,8 +208,9 @@ def _meetings(similar: int, of: int, nearest: int):
                     [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)], ["a", "b", "more"])
 
         for batch in batches:
+            # Bits are counted on unsigned numbers: numpy counts those of a negative number's absolute value.
             rows = [batch[c].to_numpy() for c in ("cell", "block", "node", "component", "size")]
-            rows.append(batch["bits"].flatten().to_numpy().reshape(-1, _BITMAP_LONGS))
+            rows.append(batch["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, _BITMAP_LONGS))
             if held is not None:
                 rows = [np.concatenate(pair) for pair in zip(held, rows)]
             cuts = [0, *(np.flatnonzero(np.diff(rows[0])) + 1).tolist()]
@@ -267,11 +271,10 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
     sets = stage(spark, source.mapInArrow(
-        _sketch(shingle_words), f"id {kind}, size long, node long, bits array<long>"), "shingle-sets")
+        _sketch(shingle_words), f"id {kind}, size long, node long"), "shingle-sets")
 
     # One document stands for each node, and one tile for all tiles with the same members.
-    distinct = stage(spark, sets.where("size > 0").groupBy("node").agg(
-        F.min("id").alias("id"), F.first("size").alias("size"), F.first("bits").alias("bits")), "distinct-sets")
+    distinct = stage(spark, sets.where("size > 0").groupBy("node").agg(F.min("id").alias("id")), "distinct-sets")
 
     def texts_of(some: DataFrame) -> DataFrame:
         chosen = some.select(F.col("id").alias("chosen")).distinct()
@@ -293,22 +296,20 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     kept = F.broadcast(kept) if kept.count() <= BROADCAST_IDS else kept.hint("shuffle_hash")
     members = stage(spark, rows.join(kept, "tile").distinct(), "tiles")
     nodes = stage(spark, distinct.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
-
-    texts = texts_of(nodes)
-    arrays = stage(spark, texts.mapInArrow(
-        _shingles(shingle_words), "node long, shingles array<long>").dropDuplicates(["node"]), "shingles")
+    arrays = stage(spark, texts_of(nodes).mapInArrow(
+        _shingles(shingle_words), "node long, size long, bits array<long>, shingles array<long>").dropDuplicates(["node"]), "shingles")
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*(F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in table.columns))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that link, by exact intersection."""
-        sized = arrays.withColumn("size", F.size("shingles").cast("long"))
+        sized = arrays.drop("bits")
         both = pairs.join(side(sized, "a"), "a").join(side(sized, "b"), "b")
         overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
         return both.where(_links(overlap, similar, of)).select("a", "b")
 
-    facts = nodes.select("node", "size", "bits")
+    facts = arrays.drop("shingles")
     near = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     near = (near.join(side(facts, "a"), "a").join(side(facts, "b"), "b")
             .where(_could_link(similar, of)).select("a", "b"))
