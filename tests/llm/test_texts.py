@@ -6,6 +6,7 @@ import zlib
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontaminate, jaccard_join, packing, personal_data, quality, toxicity
@@ -146,3 +147,13 @@ def test_quality_counts_equal_brute_force(spark, texts):
     rows = quality.judge_documents(docs, docs.where("doc_id % 2 = 0")).orderBy("doc_id").collect()
     assert [tuple(r)[1:6] for r in rows] == [counts(t) for t in texts]
     assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) and not (r.base_failed and r.kept) for r in rows)
+
+
+def test_bitmaps_never_hide_a_possible_partner():
+    # Made-up bitmaps that differ in the first and last bit of one long, a negative number.
+    bits = np.zeros((2, jaccard_join._BITMAP_LONGS), np.int64)
+    bits[1, 0] = np.iinfo(np.int64).min + 1
+    cell = pa.RecordBatch.from_pydict({"cell": [1, 1], "block": [0, 0], "node": [7, 8], "component": [7, 8], "size": [100, 100],
+                                       "bits": bits.tolist()})
+    found = [row for batch in jaccard_join._meetings(80, 100, 2)(iter([cell])) for row in batch.to_pylist()]
+    assert {(r["a"], r["b"]) for r in found} == {(7, 8)}
