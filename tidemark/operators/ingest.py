@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from tidemark.functions import (
     is_nonempty_object, json_kind, json_string, parse_iso_timestamp, resolve_link, resolve_publish_time,
@@ -165,23 +165,24 @@ def quarantine_news_items(payloads: DataFrame) -> DataFrame:
     return whole.unionByName(items)
 
 
-def flatten_news(payloads: DataFrame, ingest_text: str) -> DataFrame:
+def flatten_news(payloads: DataFrame, ingest_text: str | Column) -> DataFrame:
     """Usable payload items as bronze news lines (seven text fields).
 
     title, publisher and type come from the content when they are strings;
     publish_time is pubDate when non-empty, else ``ingest_text``; the link falls
-    back from clickThroughUrl to canonicalUrl. Repeats stay.
+    back from clickThroughUrl to canonicalUrl. Repeats stay. ``ingest_text`` is one
+    text for all, or a column of ``payloads``.
     """
-    items = (filter_valid_content(parse_payloads(payloads).select("ticker", F.explode("_items").alias("_item")))
-             .select("ticker", F.try_variant_get("_item", "$.content", "variant").alias("_c")))
+    items = (filter_valid_content(parse_payloads(payloads).select("ticker", F.lit(ingest_text).alias("_stamp"), F.explode("_items").alias("_item")))
+             .select("ticker", "_stamp", F.try_variant_get("_item", "$.content", "variant").alias("_c")))
     return items.select(
         "ticker",
         json_string("_c", "$.title").alias("title"),
         json_string("_c", "$.publisher").alias("publisher"),
         resolve_link("_c").alias("link"),
-        resolve_publish_time("_c", F.lit(ingest_text)).alias("publish_time"),
+        resolve_publish_time("_c", F.col("_stamp")).alias("publish_time"),
         json_string("_c", "$.contentType").alias("type"),
-        F.lit(ingest_text).alias("ingestion_date"),
+        F.col("_stamp").alias("ingestion_date"),
     ).select(*[f.name for f in BRONZE_NEWS.fields])
 
 
@@ -193,8 +194,8 @@ def ingest_news(payloads: DataFrame, instruments: DataFrame, ingest_text: str) -
     return flatten_news(filter_universe(payloads, watched(instruments, "watch_news")), ingest_text)
 
 
-def parse_news(bronze: DataFrame) -> DataFrame:
+def parse_news(bronze: DataFrame, *more: str) -> DataFrame:
     """Bronze news lines to gold-shaped rows: ticker, ts (parsed ISO time), title,
-    source (the publisher). Nothing is trimmed or dropped."""
+    source (the publisher), and any columns named. Nothing is trimmed or dropped."""
     return bronze.select("ticker", parse_iso_timestamp("publish_time").alias("ts"), "title",
-                         F.col("publisher").alias("source"))
+                         F.col("publisher").alias("source"), *more)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from tidemark.functions import trim_ticker, utc_date
+from tidemark.functions import trim_ticker, upper_ascii, utc_date
 
 
 def headline_counts(news: DataFrame) -> DataFrame:
@@ -40,3 +40,16 @@ def news_without_bars(news: DataFrame, bars: DataFrame) -> DataFrame:
     return (joined.withColumn("reason", reason)
             .where(F.col("reason").isNotNull())
             .select("ticker", "ts", "title", "source", "reason"))
+
+
+def refile_tickers(news: DataFrame, symbols: DataFrame) -> DataFrame:
+    """News under listed symbols where its ticker is one but for outer spaces or ASCII case.
+
+    A ticker that is a symbol as it stands keeps it, and so does one that
+    matches none. ``symbols`` has one column.
+    """
+    listed = symbols.select(F.col(symbols.columns[0]).alias("symbol")).distinct()
+    cleaned = upper_ascii(trim_ticker("ticker"))
+    known = listed.select(F.col("symbol").alias("exact"))
+    found = news.join(known, F.col("ticker") == F.col("exact"), "left").join(listed, cleaned == F.col("symbol"), "left")
+    return found.withColumn("ticker", F.coalesce("exact", "symbol", "ticker")).select(news.columns)

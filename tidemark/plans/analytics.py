@@ -7,15 +7,19 @@ first, to fetch the five newest dates as a scan filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
 
-from tidemark.operators import approx, bars as bar_ops, news as news_ops, profile, quality, trend
+from pyspark.sql import DataFrame, SparkSession, functions as F
+
+from tidemark.operators import approx, backtest, bars as bar_ops, news as news_ops, profile, quality, trend
 from tidemark.operators.ingest import items_per_payload, parse_news
 from tidemark.sources.lake import as_of_utc
 from tidemark.sources.prices import parse_prices
 from tidemark.sources.tables import read_table
 from tidemark.session import configure, stage
 
+log = logging.getLogger(__name__)
+
 
 def _tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
     configure(spark)
@@ -53,14 +57,20 @@ def news_without_bars(spark: SparkSession, tables: str) -> DataFrame:
     return news_ops.news_without_bars(news, bars)
 
 
+def _judged_days(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
+    """Stored headlines, and the judged bars of days that have any."""
+    news, bars = _tables(spark, tables, "lake_news", "lake_bars")
+    return news, trend.label_bars(bars, only_days=trend.headline_days(news).select("ticker", "date"))
+
+
 def signal_summary(spark: SparkSession, tables: str) -> DataFrame:
     """Per ticker and date: headlines judged and verdict counts."""
-    return trend.signal_summary(news_signals(spark, tables))
+    return trend.signal_summary(*_judged_days(spark, tables))
 
 
 def split_verdict_headlines(spark: SparkSession, tables: str) -> DataFrame:
     """Headlines judged both ways because their day's bars disagree."""
-    return trend.split_verdicts(news_signals(spark, tables))
+    return trend.split_verdicts(*_judged_days(spark, tables))
 
 
 def sma_frame_flips(spark: SparkSession, tables: str) -> DataFrame:
@@ -75,6 +85,18 @@ def headline_trend_at_publication(spark: SparkSession, tables: str) -> DataFrame
     return trend.trend_at_publication(news, bars)
 
 
+def signal_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """What each stored headline's advice at publication would have earned by the day's close.
+
+    Logs the number of headlines and their mean return per advice.
+    """
+    news, bars = _tables(spark, tables, "lake_news", "lake_bars")
+    result = stage(spark, backtest.signal_backtest(news, bars), "backtest")
+    for advice, n, mean in result.groupBy("entry_advice").agg(F.count("*"), F.avg("return_rate")).collect():
+        log.warning("%s: %d headlines, mean return %.6f", advice, n, mean)
+    return result
+
+
 def signals_from_ticks(spark: SparkSession, tables: str) -> DataFrame:
     """The news signal judged against bars built from trade prints."""
     news, ticks = _tables(spark, tables, "lake_news", "trade_ticks")
@@ -239,3 +261,9 @@ def news_feed_status(spark: SparkSession, tables: str) -> DataFrame:
     """News items per watched ticker and fetch date, with empty feeds flagged."""
     payloads, instruments = _tables(spark, tables, "news_payloads", "instruments")
     return quality.news_feed_status(items_per_payload(payloads), instruments)
+
+
+def gold_load_audit(spark: SparkSession, tables: str) -> DataFrame:
+    """Per gold table and ticker: landed keys, those missing from gold, and outdated bars."""
+    vendor, items, bars, news = _tables(spark, tables, "vendor_bars", "news_items", "lake_bars", "lake_news")
+    return quality.audit_prices(parse_prices(vendor), bars).unionByName(quality.audit_news(items, news))

@@ -12,12 +12,14 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from tidemark.functions.text import trim_ticker
 from tidemark.functions.time import iso_text
 from tidemark.operators import ingest
-from tidemark.operators.profile import daily_poc, poc_report
+from tidemark.operators.news import refile_tickers
+from tidemark.operators.profile import daily_poc, poc_report, point_of_control, volume_profile
 from tidemark.operators.quality import price_rejects as rejects_of
-from tidemark.operators.trend import news_signals, signal_report
-from tidemark.session import configure, work_dir
+from tidemark.operators.trend import label_bars, news_signals, signal_report, signal_summary
+from tidemark.session import configure, stage, work_dir
 from tidemark.sources import lake, news as news_io, prices as price_io
 from tidemark.sources.keyed import path_exists
 from tidemark.sources.tables import read_table
@@ -43,6 +45,7 @@ class LakePaths:
         self.gold_prices, self.gold_news = lake.gold_paths(self.root)
         self.price_rejects = f"{self.root}/gold/prices_rejects"
         self.reports = f"{self.root}/reports"
+        self.daily_features = f"{self.root}/features/daily"
 
 
 def _paths(spark: SparkSession, lake_root: str | None) -> LakePaths:
@@ -202,6 +205,63 @@ def refresh_gold_news(spark: SparkSession, tables: str, lake_root: str | None =
     return lake.read_gold_news(spark, paths.gold_news)
 
 
+def rebuild_gold_prices(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                        days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Gold prices written anew from all landed downloads, each with the look-back of its own time."""
+    vendor, instruments = _tables(spark, tables, "vendor_bars", "instruments")
+    paths = _paths(spark, lake_root)
+    bars = price_io.parse_prices(ingest.filter_universe(vendor, ingest.watched(instruments, "watch_prices")))
+    loaded = F.col("downloaded_at")
+    replayed = bars.where((F.col("ts") <= loaded) & (F.col("ts") > loaded - F.make_dt_interval(F.lit(days))))
+    lake.write_gold_prices(stage(spark, lake.select_winners(replayed), "replayed-prices"), paths.gold_prices)
+    return lake.read_gold_prices(spark, paths.gold_prices)
+
+
+def rebuild_gold_news(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+    """Gold news written anew from all vendor fetches, each stamped with its own time; the first fetch of a headline holds."""
+    payloads, instruments = _tables(spark, tables, "news_payloads", "instruments")
+    paths = _paths(spark, lake_root)
+    watched = ingest.filter_universe(payloads, ingest.watched(instruments, "watch_news"))
+    log.warning("%d news payloads could not be parsed", ingest.count_unparseable(watched))
+    bronze = ingest.flatten_news(watched, F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
+    if news_io.write_news_json(bronze, paths.bronze_news):
+        bronze = news_io.read_news_json(spark, paths.bronze_news, multiline=False)
+    items = ingest.parse_news(bronze, "ingestion_date")
+    kept = lake.first_per_headline(ingest.drop_incomplete_news(items), "ingestion_date")
+    lake.write_gold_news(stage(spark, kept, "replayed-news"), paths.gold_news)
+    return lake.read_gold_news(spark, paths.gold_news)
+
+
+def repair_news_tickers(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+    """Gold news refreshed, then refiled under listed symbols; headlines that now coincide merge."""
+    (instruments,) = _tables(spark, tables, "instruments")
+    paths = _paths(spark, lake_root)
+    news = refresh_gold_news(spark, tables, paths.root)
+    repaired = lake.first_per_headline(refile_tickers(news, instruments.select("symbol")))
+    # Staged before the table it reads is replaced; the staged copy stays, should the write be cut short.
+    lake.write_gold_news(stage(spark, repaired, "repaired-news"), paths.gold_news)
+    return lake.read_gold_news(spark, paths.gold_news)
+
+
+def daily_features(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+    """Per ticker and date: close, volume, trend, point of control and news verdicts, written to the lake."""
+    bars, news = _tables(spark, tables, "lake_bars", "lake_news")
+    path = _paths(spark, lake_root).daily_features
+    labelled = stage(spark, label_bars(bars), "judged-bars")
+    latest = F.struct("ts", "raw_ticker")
+    usable = F.col("close").isNotNull() & ~F.isnan("close")
+    trend = labelled.groupBy("ticker", "date").agg(
+        F.max_by("close", F.when(usable, latest)).alias("close"), F.max_by("sma_20", latest).alias("sma_20"))
+    profile = stage(spark, volume_profile(bars.withColumn("ticker", trim_ticker("ticker"))), "profile")
+    volume = profile.groupBy("ticker", "date").agg(F.sum("total_volume_at_level").alias("volume"))
+    key = ["ticker", "date"]
+    features = (trend.join(volume, key).join(point_of_control(profile), key).join(signal_summary(news, labelled), key, "left")
+                .fillna(0, ["headlines", "approve", "reject"])
+                .select(*key, "close", "volume", "sma_20", "POC_Price", "total_volume_at_level", "headlines", "approve", "reject"))
+    features.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def init_lake(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
     """Create both gold tables from the stored history when absent; return their layout."""
     bars, news = _tables(spark, tables, "lake_bars", "lake_news")
