@@ -117,6 +117,19 @@ def test_personal_data_by_form_and_by_disclosure(spark):
     assert clean[6] is None and clean[7] == "" and clean[9] == rows[9].text
 
 
+def test_threats_count_without_an_insult_and_clauses_are_read_whole(spark):
+    # The threats and the insult are made up for the test.
+    rng = np.random.default_rng(13)
+    toxic = [f"{prose(rng, 12)} grumpfer {prose(rng, 12)}" for _ in range(80)]
+    lexicon = toxicity.learn(toxic, [prose(rng, 25) for _ in range(80)])
+    far = prose(rng, 50)
+    docs = frame(spark, ["I will kill you", "I will never kill you", "They kill time", f"he is not {far} a grumpfer", f"he is {far} a grumpfer",
+                         "Kill them . You came"])
+    score = {r.doc_id: r.score for r in toxicity.score_texts(docs, lexicon).collect()}
+    assert score[0] > 0.5 and score[1] == score[2] == score[5] == 0
+    assert 0 < score[3] < score[4]
+
+
 def test_toxicity_weighs_clauses(spark):
     # The insult is invented for the test.
     rng = np.random.default_rng(9)

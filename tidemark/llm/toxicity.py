@@ -1,20 +1,21 @@
 """Scores texts for toxicity by clauses that match a weighted grammar.
 
-Insults are stems learned from labelled texts. A clause with an insult runs
-through a small automaton whose other inputs are words for targets, threats,
-negation and reported speech; where it ends says how much the insult counts.
-"He is not an idiot" and "she said: idiot" thus weigh less than "you idiot".
+Insults are stems learned from labelled texts. A clause with an insult or a word
+for a threat runs through a small automaton whose inputs are words for targets,
+threats, negation and reported speech; where it ends says how much the insult
+counts, and whether someone is threatened. "He is not an idiot" and "she said:
+idiot" thus weigh less than "you idiot", and "I will kill you" needs no insult.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tidemark.llm.words import Words, split_words, text_runs
 
@@ -33,16 +34,19 @@ _CLASSES = {w: kind for kind, words in (("target", TARGETS), ("threat", THREATS)
             for w in words.split()}
 #: state -> input -> next state; an input that is not named changes nothing
 _STEPS = {
-    "plain": {"target": "aimed", "threat": "aimed", "negation": "denied", "report": "quoted"},
-    "aimed": {"negation": "denied", "report": "quoted"},
+    "plain": {"target": "aimed", "threat": "menacing", "negation": "denied", "report": "quoted"},
+    "aimed": {"threat": "threat", "negation": "denied", "report": "quoted"},
+    "menacing": {"target": "threat", "negation": "denied", "report": "quoted"},
+    "threat": {"negation": "denied", "report": "quoted"},
     "denied": {"report": "quoted"},
     "quoted": {},
 }
-#: What an insult is worth in each state, before and after it was weighed on labelled texts.
-STATE_WEIGHTS = {"plain": 0.9, "aimed": 1.0, "denied": 0.5, "quoted": 0.5}
+#: What an insult is worth in each state, and a threat by itself, before they are weighed on labelled texts.
+STATE_WEIGHTS = {"plain": 0.9, "aimed": 1.0, "denied": 0.5, "quoted": 0.5, "threat": 0.9}
 _PRIOR_TEXTS = 5
 
-_CLAUSE_END = re.compile(r"[.!?;:,\n]")
+_CLAUSE_END = np.zeros(256, bool)
+_CLAUSE_END[list(b".!?;:,\n")] = True
 
 
 def _stems(words: Words, length: int) -> np.ndarray:
@@ -65,15 +69,31 @@ def _heads(words: Words) -> np.ndarray:
     return out >> np.uint32(16)
 
 
+def _heads_of(names: list[str]) -> np.ndarray:
+    """Which values of :func:`_heads` the given words have."""
+    data, offsets = _joined(names)
+    table = np.zeros(1 << 16, bool)
+    table[_heads(split_words(data, offsets))] = True
+    return table
+
+
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    raw = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(raw), np.uint8), np.concatenate(([0], np.cumsum([len(r) for r in raw], dtype=np.int64)))
+
+
+_CLASS_HEADS, _THREAT_HEADS = _heads_of(list(_CLASSES)), _heads_of(THREATS.split())
+
+
 class Lexicon:
     """Stems of insults with the share of toxic texts among those that use them."""
 
     def __init__(self, stems: dict[int, dict[int, float]], heads: np.ndarray, states: dict[str, float]):
         self.stems, self.heads, self.states = stems, heads, states
 
-    def find(self, words: Words) -> dict[int, float]:
+    def find(self, words: Words, heads: np.ndarray) -> dict[int, float]:
         """Positions of words that start with a stem, and the stem's weight."""
-        some = np.flatnonzero(self.heads[_heads(words)])
+        some = np.flatnonzero(self.heads[heads])
         if not len(some):
             return {}
         few = Words(words.data, words.start[some], words.end[some], np.array([0, len(some)]))
@@ -85,32 +105,42 @@ class Lexicon:
         return found
 
 
-def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    raw = [t.encode() for t in texts]
-    return np.frombuffer(b"".join(raw), np.uint8), np.concatenate(([0], np.cumsum([len(r) for r in raw], dtype=np.int64)))
-
-
-def _clauses(words: Words, hits: dict[int, float]) -> Iterator[tuple[int, str, float]]:
-    """``(text, state, weight)`` for every insult, as the automaton reads its clause."""
-    raw, done = words.data, -1
-    for at in sorted(hits):
-        text = int(np.searchsorted(words.first, at, "right")) - 1
-        low, high = int(words.first[text]), int(words.first[text + 1])
+def _clauses(words: Words, lexicon: Lexicon) -> Iterator[tuple[int, str, float]]:
+    """``(text, state, weight)`` for every insult, as the automaton reads its whole clause.
 
-        def ends(i: int) -> bool:
-            gap = raw[words.end[i]:words.start[i + 1]] if i + 1 < high else b"."
-            return bool(_CLAUSE_END.search(bytes(gap).decode("utf-8", "replace")))
-
-        start, stop = at, at
-        while start > max(low, done) and at - start < 30 and not ends(start - 1):
-            start -= 1
-        while stop + 1 < high and stop - at < 30 and not ends(stop):
-            stop += 1
-        state = "plain"
-        for i in range(start, stop + 1):
-            kind = _CLASSES.get(bytes(raw[words.start[i]:words.end[i]]).decode("utf-8", "replace").lower())
-            state = _STEPS[state].get(kind, state)
-        yield text, state, hits[at]
+    A text with a threat against someone gives one row more, with the state ``threat``.
+    """
+    if not len(words.start):
+        return
+    raw, heads = words.data, _heads(words)
+
+    def kind(i: int) -> str | None:
+        return _CLASSES.get(bytes(raw[words.start[i]:words.end[i]]).decode("utf-8", "replace").lower())
+
+    hits = lexicon.find(words, heads)
+    at = np.array(sorted({*hits, *(i for i in np.flatnonzero(_THREAT_HEADS[heads]).tolist() if kind(i) == "threat")}), np.int64)
+    if not len(at):
+        return
+    signs = np.concatenate(([0], np.cumsum(_CLAUSE_END[raw], dtype=np.int32)))
+    alone = _CLAUSE_END[raw[words.start]] & (words.end - words.start == 1)
+    begins = np.zeros(len(words.start) + 1, bool)
+    begins[words.first] = True
+    begins[1:-1] |= (signs[words.start[1:]] > signs[words.end[:-1]]) | alone[:-1]
+    clause = np.cumsum(begins[:-1])
+    states = dict.fromkeys(clause[at].tolist(), "plain")
+    known = np.flatnonzero(_CLASS_HEADS[heads])
+    known = known[np.isin(clause[known], clause[at])]
+    for i, c in zip(known.tolist(), clause[known].tolist()):
+        states[c] = _STEPS[states[c]].get(kind(i), states[c])
+    threatened = set()
+    for i, c, text in zip(at.tolist(), clause[at].tolist(), (np.searchsorted(words.first, at, "right") - 1).tolist()):
+        state = states[c]
+        if i in hits:
+            yield text, "aimed" if state in ("menacing", "threat") else state, hits[i]
+        # Its weight is a share of texts, so it counts once for each.
+        if state == "threat" and text not in threatened:
+            threatened.add(text)
+            yield text, state, 1.0
 
 
 def learn(toxic: list[str], clean: list[str]) -> Lexicon:
@@ -150,23 +180,23 @@ def learn(toxic: list[str], clean: list[str]) -> Lexicon:
             stems[length] = dict(zip(value[sure].tolist(), ((t[sure] + 1) / (t[sure] + f[sure] + 2)).tolist()))
             heads[head[np.isin(group, sure)]] = True
         lexicon = Lexicon(stems, heads, states)
-        seen = {(text, state) for text, state, _ in _clauses(words, lexicon.find(words))}
+        seen = {(text, state) for text, state, _ in _clauses(words, lexicon)}
         for state, weight in STATE_WEIGHTS.items():
             hit = [text < len(toxic) for text, s in seen if s == state]
             states[state] = (sum(hit) + weight * _PRIOR_TEXTS) / (len(hit) + _PRIOR_TEXTS)
     return Lexicon(stems, heads, states)
 
 
-def _score(lexicon: Lexicon):
+def _score(lexicon: Lexicon, text_column: str, names: list[str]):
+    """A task function that gives the columns ``names`` and the score of every row."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             clear = np.ones(len(batch))
-            for a, _, data, offsets in text_runs(batch["text"]):
+            for a, _, data, offsets in text_runs(batch[text_column]):
                 words = split_words(data, offsets).trimmed()
-                for text, state, weight in _clauses(words, lexicon.find(words)):
+                for text, state, weight in _clauses(words, lexicon):
                     clear[a + text] *= 1 - weight * lexicon.states[state]
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in batch.schema.names if c != "text"), pa.array(1 - clear)],
-                                             [*(c for c in batch.schema.names if c != "text"), "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in names), pa.array(1 - clear)], [*names, "score"])
     return run
 
 
@@ -186,9 +216,15 @@ def train(docs: DataFrame, labels: DataFrame, *, id_column: str = "doc_id", text
 def score_texts(docs: DataFrame, lexicon: Lexicon, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``(id, score)``: how likely each text is toxic, from 0 to 1.
 
-    Null and empty texts, and texts without a learned stem, score 0. Repeated
+    Null and empty texts, and texts without a learned stem or a threat, score 0. Repeated
     rows are all scored.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(_score(lexicon), f"id {kind}, score double").withColumnRenamed("id", id_column)
+    return source.mapInArrow(_score(lexicon, "text", ["id"]), f"id {kind}, score double").withColumnRenamed("id", id_column)
+
+
+def with_scores(docs: DataFrame, lexicon: Lexicon, *, text_column: str = "text") -> DataFrame:
+    """Every row of ``docs`` with its ``score``, as in :func:`score_texts`."""
+    schema = StructType([*docs.schema.fields, StructField("score", DoubleType())])
+    return docs.mapInArrow(_score(lexicon, text_column, docs.columns), schema)
