@@ -117,6 +117,14 @@ def test_personal_data_by_form_and_by_disclosure(spark):
     assert clean[6] is None and clean[7] == "" and clean[9] == rows[9].text
 
 
+def test_names_far_from_their_address_are_counted_in_whole_texts(spark):
+    # The name and the address are made up for the test.
+    rng = np.random.default_rng(12)
+    shared = [f"zorblat {prose(rng, 3 if i < 8 else 30)} jo.doe@mail.example.org {prose(rng, 20)}" for i in range(10)]
+    found = personal_data.find_personal_data(frame(spark, [*shared, *(prose(rng, 40) for _ in range(400))])).collect()
+    assert sorted(r.doc_id for r in found if "zorblat" in [r.text[s.start:s.end] for s in r.spans]) == list(range(10))
+
+
 def test_threats_count_without_an_insult_and_clauses_are_read_whole(spark):
     # The threats and the insult are made up for the test.
     rng = np.random.default_rng(13)

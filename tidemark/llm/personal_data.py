@@ -1,10 +1,11 @@
 """Finds personal data in texts, and the words that give it away.
 
 Addresses, numbers and the like are found by form. Other words can reveal them
-just as well: a word that the corpus hardly shows without one certain address
-next to it tells a reader whose it is. How strongly is estimated from
-co-occurrence over all documents, and words over the disclosure threshold are
-treated as personal data too.
+just as well: a word that the corpus hardly shows in texts without one certain
+address tells a reader whose it is. Words that stand next to an address anywhere
+are tried. How strongly they disclose it is estimated from co-occurrence in whole
+texts over all documents, and words over the threshold are treated as personal
+data too.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tidemark.llm.words import split_words, text_runs
 from tidemark.session import stage
 
 KINDS = ("email", "ip", "card", "phone", "term")
-#: Words on either side of personal data that may disclose it.
+#: Words on either side of personal data that are tried for disclosing it.
 CONTEXT_WORDS = 5
 #: Size of the bit table that lets a task pass over words that are no candidates.
 FILTER_BITS = 1 << 22
@@ -96,10 +97,10 @@ def _digest(value: str) -> bytes:
 
 
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Base spans, and ``entity, term`` hashes of each span's context, for texts that have any."""
+    """Base spans, their hashes, and ``entity, term`` hashes of their context, for texts that have any."""
     for batch in batches:
         for a, _, data, offsets in text_runs(batch["text"]):
-            rows, spans, contexts = [], [], []
+            rows, spans, entities, contexts = [], [], [], []
             for i in _marked_texts(data, offsets).tolist():
                 raw = data[offsets[i]:offsets[i + 1]]
                 text = raw.tobytes().decode("utf-8", "replace")
@@ -110,19 +111,22 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names = words.hashes(lower=True).view(np.int64)
                 points = _code_points(raw)
                 start, end = points[words.start], points[words.end]
-                pairs = set()
+                own, pairs = set(), set()
                 for s, _, e in found:
                     entity = int.from_bytes(_digest(text[s:e]), "little", signed=True)
+                    own.add(entity)
                     low, high = np.searchsorted(end, s, "right"), np.searchsorted(start, e)
                     near = [*range(max(0, low - CONTEXT_WORDS), low), *range(high, min(len(start), high + CONTEXT_WORDS))]
                     pairs.update((entity, int(names[k])) for k in near)
                 rows.append(a + i)
                 spans.append([{"start": s, "kind": k, "end": e} for s, k, e in found])
+                entities.append(sorted(own))
                 contexts.append([{"entity": x, "term": t} for x, t in sorted(pairs)])
             if rows:
                 yield pa.RecordBatch.from_arrays(
                     [batch["id"].take(pa.array(rows)), batch["digest"].take(pa.array(rows)),
-                     pa.array(spans, _SPANS), pa.array(contexts, _PAIRS)], ["id", "digest", "spans", "context"])
+                     pa.array(spans, _SPANS), pa.array(entities, pa.list_(pa.int64())), pa.array(contexts, _PAIRS)],
+                    ["id", "digest", "spans", "entities", "context"])
 
 
 def _bit_table(terms: DataFrame) -> np.ndarray:
@@ -166,10 +170,10 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
                        least_texts: int = 3, least_share: float = 0.9, least_bits: float = 5.0) -> DataFrame:
     """``(id, text, spans)``: sorted spans ``(start, kind, end)`` of every document.
 
-    Places are code points, kinds places in ``KINDS``. A word next to some item
-    of personal data discloses it when both share at least ``least_texts``
-    texts, these are ``least_share`` of the word's texts, and their pointwise
-    mutual information is at least ``least_bits``. It is then marked as a term
+    Places are code points, kinds places in ``KINDS``. A word that stands next to
+    some item of personal data in any text discloses it when both share at least
+    ``least_texts`` texts, at whatever distance, these are ``least_share`` of the
+    word's texts, and their pointwise mutual information is at least ``least_bits``. It is then marked as a term
     wherever it occurs outside other spans. Null texts have no spans; repeated
     rows all stay.
     """
@@ -178,22 +182,31 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
     kind = source.schema["id"].dataType.simpleString()
     span = "array<struct<start: long, kind: int, end: long>>"
     found = stage(spark, source.mapInArrow(
-        _search, f"id {kind}, digest long, spans {span}, context array<struct<entity: long, term: long>>"), "spans")
+        _search, f"id {kind}, digest long, spans {span}, entities array<long>, context array<struct<entity: long, term: long>>"), "spans")
 
+    # What two share is at most all texts of either, which rules most pairs out before texts are compared.
+    total = F.lit(float(docs.count()))
+    owners = found.select("digest", F.explode("entities").alias("entity"))
+    entities = (owners.groupBy("entity").agg(F.count("*").alias("entity_texts"))
+                .where((F.col("entity_texts") >= least_texts) & (F.log2(total / F.col("entity_texts")) >= least_bits)))
     near = found.select(F.explode("context").alias("c")).select("c.entity", "c.term")
-    together = stage(spark, near.groupBy("entity", "term").agg(F.count("*").alias("both")).where(F.col("both") >= least_texts), "contexts")
+    tried = stage(spark, near.join(entities, "entity").distinct(), "contexts")
     base = found.select("id", "digest", "spans").dropDuplicates(["id", "digest"])
-    if not together.isEmpty():
-        counts = (source.select("text").mapInArrow(_occurring(_bit_table(together.select("term")), False), "term long, texts long")
+    if not tried.isEmpty():
+        counts = (source.select("text").mapInArrow(_occurring(_bit_table(tried.select("term")), False), "term long, texts long")
                   .groupBy("term").agg(F.sum("texts").alias("texts")))
-        entities = (found.select("id", "digest", F.explode(F.array_distinct(F.transform("context", lambda c: c["entity"]))).alias("entity"))
-                    .groupBy("entity").agg(F.count("*").alias("entity_texts")))
-        bits = F.log2(F.lit(float(docs.count())) * F.col("both") / (F.col("texts") * F.col("entity_texts")))
-        telling = stage(spark, together.join(counts, "term").join(entities, "entity")
-                        .where((F.col("both") >= least_share * F.col("texts")) & (bits >= least_bits))
-                        .select("term").distinct(), "terms")
-        places = (source.mapInArrow(_occurring(_bit_table(telling), True), f"id {kind}, digest long, term long, start long, end long")
-                  .join(telling, "term").select("id", "digest", F.struct("start", F.lit(4).alias("kind"), "end").alias("span")).distinct()
+        likely = stage(spark, tried.join(counts, "term").where(
+            (F.col("texts") >= least_texts) & (F.col("entity_texts") >= least_share * F.col("texts"))), "pairs")
+        places = stage(spark, source.mapInArrow(
+            _occurring(_bit_table(likely.select("term")), True), f"id {kind}, digest long, term long, start long, end long")
+            .join(likely.select("term").distinct(), "term"), "places")
+        rows = owners.groupBy("digest", "entity").agg(F.count("*").alias("rows"))
+        together = (places.select("digest", "term").distinct().join(likely, "term").join(rows, ["digest", "entity"])
+                    .groupBy("entity", "term", "texts", "entity_texts").agg(F.sum("rows").alias("both")))
+        bits = F.log2(total * F.col("both") / (F.col("texts") * F.col("entity_texts")))
+        telling = (together.where((F.col("both") >= least_texts) & (F.col("both") >= least_share * F.col("texts")) & (bits >= least_bits))
+                   .select("term").distinct())
+        places = (places.join(telling, "term").select("id", "digest", F.struct("start", F.lit(4).alias("kind"), "end").alias("span")).distinct()
                   .groupBy("id", "digest").agg(F.collect_list("span").alias("terms")))
         same = base["id"].eqNullSafe(places["id"]) & (base["digest"] == places["digest"])
         free = F.filter("terms", lambda t: ~F.exists(F.coalesce("spans", F.array().cast(span)), lambda s: (s["start"] < t["end"]) & (t["start"] < s["end"])))
