@@ -1,6 +1,7 @@
 """Turns raw documents into packed training sequences, stage by stage.
 
-Each stage reads what the one before it kept and decides on all of it.
+Each stage reads what the one before it kept and decides on all of it. Ids may be
+missing or repeated, so every row has a key of its own that decisions go by.
 """
 
 from __future__ import annotations
@@ -16,34 +17,49 @@ from tidemark.sources.tables import read_table
 
 #: Documents at or over this toxicity score are rejected.
 TOXIC_SCORE = 0.3
+#: The column that tells rows apart, stored with them.
+ROW = "corpus_row"
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``ROW``; a new key is stored first, since computed anew it could change."""
+    if ROW in docs.columns:
+        return docs
+    return stage(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return docs.join(rows.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents that score below ``TOXIC_SCORE``."""
+    """Keeps the rows that score below ``TOXIC_SCORE``, and gives them their keys."""
     lexicon = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, toxicity.score_texts(docs, lexicon).where(F.col("score") >= TOXIC_SCORE))
+    kept = toxicity.with_scores(docs, lexicon).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    return kept if ROW in docs.columns else kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of similar ones."""
-    return _without(docs, jaccard_join.similar_components(docs).where("doc_id <> component_id"))
+    """Keeps one row of each group of similar ones: that with the smallest id, if any has one."""
+    docs = _keyed(spark, docs)
+    ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place"), "text")
+    groups = jaccard_join.similar_components(ranked, "place")
+    return _without(docs, groups.where("place <> component_id").select(f"place.{ROW}"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the documents without benchmark items."""
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark")))
+    """Keeps the rows without benchmark items."""
+    docs = _keyed(spark, docs)
+    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), id_column=ROW))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps all documents, with personal data in their texts replaced by its kind."""
-    found = personal_data.find_personal_data(docs)
-    masked = personal_data.sanitise(found.where(F.size("spans") > 0)).withColumnsRenamed({"doc_id": "_id", "text": "_text"}).dropDuplicates(["_id"])
+    """Keeps all rows, with personal data in their texts replaced by its kind."""
+    docs = _keyed(spark, docs)
+    found = personal_data.find_personal_data(docs, id_column=ROW)
+    masked = personal_data.sanitise(found.where(F.size("spans") > 0), id_column=ROW).withColumnRenamed("text", "_text")
     text = F.coalesce("_text", "text")
-    return (docs.join(masked, F.col("doc_id") == F.col("_id"), "left")
+    return (docs.join(masked, ROW, "left")
             .withColumn("n_chars", F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.length("_text").cast("long")))
             .withColumn("text", text).select(docs.columns))
 
