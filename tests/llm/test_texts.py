@@ -3,6 +3,7 @@
 import os
 import re
 import zlib
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -170,6 +171,22 @@ def test_quality_counts_equal_brute_force(spark, texts):
     assert all(r.base_failed == (r.n_words < 10 or 100 * r.n_repeat_words > 20 * r.n_words) and not (r.base_failed and r.kept) for r in rows)
 
 
+@pytest.mark.parametrize("frequent", [1 << 20, 50])
+def test_likeness_keeps_all_ngrams_apart(spark, texts, monkeypatch, frequent):
+    monkeypatch.setattr(quality, "FREQUENT", frequent)
+    texts = texts + [" ".join(f"w{i}" for i in range(80_000))]
+    grams = []
+    for text in texts:
+        tokens = re.findall(r"[^\W_]+|(?:[^\w\s]|_)+", (text or "").lower())
+        grams.append([*tokens, *zip(tokens, tokens[1:])])
+    raw, good = Counter(g for own in grams for g in own), Counter(g for own in grams[::2] for g in own)
+    high, low = good.total() + len(raw), raw.total() + len(raw)
+    want = [np.mean([np.log((good[g] + 1) / high) - np.log((raw[g] + 1) / low) for g in own]) if own else 0 for own in grams]
+    docs = frame(spark, texts)
+    rows = quality.judge_documents(docs, docs.where("doc_id % 2 = 0")).orderBy("doc_id").collect()
+    assert [r.ratio for r in rows] == pytest.approx(want)
+
+
 def test_bitmaps_never_hide_a_possible_partner():
     # Made-up bitmaps that differ in the first and last bit of one long, a negative number.
     bits = np.zeros((2, jaccard_join._BITMAP_LONGS), np.int64)

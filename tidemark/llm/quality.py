@@ -2,8 +2,9 @@
 
 Likeness is the log-likelihood ratio of a text's hashed word n-grams between two
 multinomials, one counted over trusted documents and one over the whole corpus,
-divided by the number of n-grams. Both are counted over all documents, and only
-Spark's own functions are used.
+divided by the number of n-grams. Both are counted over all documents by the full
+64-bit hash, so that n-grams stay apart however many there are, and only Spark's
+own functions are used.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ _WINDOW = 5
 
 #: Up to this many trusted ids are broadcast to mark their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
+#: N-grams with at least this part of all occurrences, so this many at most, are broadcast; the others are joined by a shuffle.
+FREQUENT = 1 << 20
 
 
 def _let(value: Column, body) -> Column:
@@ -65,50 +68,64 @@ def with_counts(docs: DataFrame, text_column: str = "text") -> DataFrame:
             .drop("_words", "_one", "_two", "_four", "_windows"))
 
 
-def _grams(docs: DataFrame, text_column: str, buckets: int) -> DataFrame:
-    """Adds ``grams``: hash buckets of all single tokens and pairs of neighbours."""
-    tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text_column), F.lit(""))), F.lit(r"([\p{L}\p{N}]+|[^\s\p{L}\p{N}]+)"))
-    hashed = docs.withColumn("_tokens", F.transform(tokens, lambda t: F.xxhash64(t)))
-    pairs = F.zip_with("_tokens", F.slice("_tokens", 2, 1 << 30), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
-    return hashed.withColumn("grams", F.transform(
-        F.array_compact(F.concat("_tokens", pairs)), lambda h: F.pmod(h, F.lit(buckets)).cast("int"))).drop("_tokens")
+def _grams(text: Column) -> Column:
+    """Hashes of all single tokens and pairs of neighbours."""
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"([\p{L}\p{N}]+|[^\s\p{L}\p{N}]+)"))
 
+    def with_pairs(single: Column) -> Column:
+        pairs = F.zip_with(single, F.slice(single, 2, 1 << 30), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+        return F.array_compact(F.concat(single, pairs))
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, id_column: str, text_column: str,
-                      buckets: int = 1 << 16) -> DataFrame:
-    """``(bucket, weight)``: log-odds of each n-gram bucket in trusted against all text.
+    return _let(F.transform(tokens, lambda t: F.xxhash64(t)), with_pairs)
 
-    ``trusted`` holds the ids of trusted documents. Counts start at one, so a
-    bucket never seen, or an empty ``trusted``, has a finite weight.
+
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, id_column: str, text_column: str) -> DataFrame:
+    """``(gram, weight, frequent)``: log-odds of each n-gram in trusted against all text.
+
+    ``trusted`` holds the ids of trusted documents. Counts start at one, so an
+    n-gram they lack, or an empty ``trusted``, has a finite weight.
     """
     ids = trusted.select(F.col(id_column).alias("_id"), F.lit(1).alias("_trusted")).distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = docs.select(id_column, text_column).join(ids, F.col(id_column) == F.col("_id"), "left")
-    counts = (_grams(texts, text_column, buckets).select("_trusted", F.explode("grams").alias("bucket"))
-              .groupBy("bucket").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good")))
+    # Unlike explode, explode_outer has no filter put before it that would compute all n-grams once more.
+    counts = (texts.select("_trusted", F.explode_outer(_grams(F.col(text_column))).alias("gram")).where("gram is not null")
+              .groupBy("gram").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good")))
     counts = stage(docs.sparkSession, counts, "ngram-counts")
-    raw, good = counts.agg(F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
-    return counts.select("bucket", (F.log((F.col("good") + 1) / F.lit(float(good + buckets)))
-                                    - F.log((F.col("raw") + 1) / F.lit(float(raw + buckets)))).alias("weight"))
+    kinds, raw, good = counts.agg(F.count("*"), F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
+    weight = F.log((F.col("good") + 1) / F.lit(float(good + kinds))) - F.log((F.col("raw") + 1) / F.lit(float(raw + kinds)))
+    return counts.select("gram", weight.alias("weight"), (F.col("raw") >= raw / FREQUENT).alias("frequent"))
+
+
+def likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text") -> DataFrame:
+    """``(digest, ratio)``: the mean weight of the n-grams of each distinct text that has any."""
+    spread = docs.select(F.xxhash64(text_column).alias("digest"), F.explode_outer(_grams(F.col(text_column))).alias("gram"))
+    frequent = F.broadcast(weights.where("frequent").select("gram", "weight"))
+    rare = weights.where("not frequent").select("gram", "weight")
+
+    def summed(part: DataFrame) -> DataFrame:
+        return part.groupBy("digest").agg(F.sum("weight").alias("weight"), F.count("*").alias("grams"))
+
+    # Repeated texts add to both sums alike.
+    both = summed(spread.join(frequent, "gram")).union(summed(spread.join(frequent, "gram", "left_anti").join(rare, "gram")))
+    return both.groupBy("digest").agg((F.sum("weight") / F.sum("grams")).alias("ratio"))
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
-                    least_ratio: float = -0.5, buckets: int = 1 << 16) -> DataFrame:
+                    least_ratio: float = -0.5) -> DataFrame:
     """Counts, rule verdicts and likeness ``ratio`` of every document.
 
     ``base_failed`` holds for fewer than 10 words or more than 20% repeated
     words. ``kept`` is true when that does not hold and ``ratio`` is at least
     ``least_ratio``. Null texts are empty and fail; repeated rows stay.
     """
-    weights = likelihood_ratios(docs, trusted, id_column=id_column, text_column=text_column, buckets=buckets)
+    weights = likelihood_ratios(docs, trusted, id_column=id_column, text_column=text_column)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    counted = with_counts(docs.select(id_column, text_column), text_column).withColumn("_row", F.monotonically_increasing_id())
-    spread = (_grams(counted, text_column, buckets)
-              .select("_row", id_column, *measures, F.explode_outer("grams").alias("bucket"))
-              .join(F.broadcast(weights), "bucket", "left"))
-    scored = spread.groupBy("_row").agg(
-        *(F.first(c).alias(c) for c in (id_column, *measures)), F.coalesce(F.avg("weight"), F.lit(0.0)).alias("ratio"))
+    counted = (with_counts(docs.select(id_column, text_column), text_column)
+               .select(id_column, *measures, F.xxhash64(text_column).alias("digest")))
+    scored = (counted.join(likeness(docs, weights, text_column), "digest", "left")
+              .select(id_column, *measures, F.coalesce("ratio", F.lit(0.0)).alias("ratio")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (scored.withColumn("base_failed", failed)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)).drop("_row"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)))
