@@ -43,6 +43,16 @@ def test_declared_links_are_read_from_pages(spark):
     assert sorted(r.target for r in rows) == ["https://a.test/c", "https://a.test/r", "https://a.test/x"]
 
 
+def test_relative_quoted_and_long_links_are_resolved(spark):
+    long = "x" * 3000
+    cases = [("/de/x", "https://a.test/de/x"), ("//b.test/y", "https://b.test/y"), ("z?q=1", "https://a.test/p/z?q=1"),
+             ("../../up/./z", "https://a.test/up/z"), ("?v=2", "https://a.test/p/q?v=2")]
+    pages = [("https://a.test/p/q?r=/s", f"<link data-x='{long}' rel=canonical href='{t}'>") for t, _ in cases]
+    pages += [("https://a.test", "<meta http-equiv=refresh content=\"0; url='new'\">"), ("https://a.test/m", "<link rel=canonical href='mailto:x'>")]
+    rows = url_rules.link_edges(spark.createDataFrame(pages, "url string, html string")).collect()
+    assert sorted(r.target for r in rows) == sorted([*(w for _, w in cases), "https://a.test/new"])
+
+
 def test_page_texts_leave_out_everything_around_the_article(spark):
     def page(i):
         return (f"<html><head><title>t{i}</title><script>var a='</p>{i}';</script></head><body><nav><a href=/>Home</a></nav>"

@@ -25,20 +25,38 @@ def path(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), r"(?s)^.*?://[^/?#]*([^?#]*)", 1)
 
 
+def resolve(base: Column, target: Column) -> Column:
+    """The full address that ``target`` means on the page ``base``, with dot segments in relative ones resolved."""
+    page = F.regexp_replace(base, r"(?s)[?#].*$", "")
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/]*)", 1)
+    folder = F.regexp_replace(path(page), r"[^/]*$", "")
+    own, rest = F.regexp_extract(target, r"(?s)^([^?#]*)", 1), F.regexp_extract(target, r"(?s)^[^?#]*(.*)$", 1)
+    full = F.when(own.startswith("/"), own).otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), own))
+    # A last dot segment names a folder.
+    parts = F.split(F.regexp_replace(full, r"/(\.\.?)$", "/$1/"), "/")
+    kept = F.aggregate(parts, F.array().cast("array<string>"), lambda done, x: (
+        F.when(x == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).when(x == ".", done).otherwise(F.concat(done, F.array(x)))))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+            .when(target.startswith("//"), F.concat(F.regexp_extract(page, r"^([^:/]*:)", 1), target))
+            .when(own == "", F.concat(page, rest))
+            .otherwise(F.concat(site, F.array_join(kept, "/"), rest)))
+
+
 def link_edges(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
     """``(source, target)`` addresses that pages declare to be the same resource.
 
     These are ``<link rel="canonical">`` and ``<meta http-equiv="refresh">``
-    targets, plus each address's own form without fragment and with ``https``,
+    targets, relative ones resolved against the page's address, plus each address's own form without fragment and with ``https``,
     which servers commonly redirect to.
     """
     html = F.coalesce(F.col(html_column), F.lit(""))
-    links = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)(<link\b[^>]{0,2000}>)")),
+    links = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)(<link\b[^>]*+>)")),
                      lambda t: t.rlike(r"(?i)\brel\s*=\s*[\"']?canonical\b"))
-    hops = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)(<meta\b[^>]{0,2000}>)")),
+    hops = F.filter(F.regexp_extract_all(html, F.lit(r"(?i)(<meta\b[^>]*+>)")),
                     lambda t: t.rlike(r"(?i)\bhttp-equiv\s*=\s*[\"']?refresh\b"))
     named = F.concat(F.transform(links, lambda t: F.regexp_extract(t, r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)),
-                     F.transform(hops, lambda t: F.regexp_extract(t, r"(?i)\burl\s*=\s*([^\"'\s>]+)", 1)))
+                     F.transform(hops, lambda t: F.regexp_extract(t, r"(?i)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)))
+    named = F.transform(F.filter(named, lambda t: t != ""), lambda t: resolve(F.col(url_column), t))
     plain = F.regexp_replace(F.regexp_replace(F.col(url_column), r"(?s)#.*$", ""), "^http://", "https://")
     targets = F.filter(F.concat(named, F.array(plain)), lambda t: t.contains("://"))
     return (pages.where(F.col(url_column).isNotNull())
