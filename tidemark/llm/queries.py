@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, html_text, jaccard_join, packing, personal_data, quality, toxicity, url_rules, warc
+from tidemark.llm import decontaminate, html_text, jaccard_join, packing, personal_data, quality, token_alignment, toxicity, url_rules, warc
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -85,3 +85,12 @@ def document_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Judges every document by repetition and by likeness to documents labelled as good."""
     trusted = read_table(spark, tables, "labels").where("quality = 1")
     return quality.judge_documents(read_table(spark, tables, "documents"), trusted)
+
+
+def tokenizer_links(spark: SparkSession, tables: str) -> DataFrame:
+    """Aligns every document's tokens between a byte-level and a piece vocabulary, with a digest of its groups."""
+    folder = os.environ["TOKENIZER_DIR"]
+    documents, _ = token_alignment.align(read_table(spark, tables, "documents"), os.path.join(folder, "byte_bpe_50k.json"),
+                                         os.path.join(folder, "piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return documents.withColumn("groups_sha256", digest).drop("groups")
