@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import decontaminate, html_text, jaccard_join, packing, personal_data, quality, token_alignment, toxicity, url_rules, warc
+from tidemark.llm import (decontaminate, grouped_packing, html_text, jaccard_join, packing, personal_data, quality, token_alignment,
+                          toxicity, url_rules, warc)
 from tidemark.session import work_dir
 from tidemark.sources.tables import read_table
 
@@ -94,3 +95,8 @@ def tokenizer_links(spark: SparkSession, tables: str) -> DataFrame:
                                          os.path.join(folder, "piece_bpe_32k.model"))
     digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
     return documents.withColumn("groups_sha256", digest).drop("groups")
+
+
+def pack_whole_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Packs all documents into as few sequences of 4,096 tokens as possible, cutting only longer ones."""
+    return grouped_packing.pack(read_table(spark, tables, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
