@@ -64,9 +64,10 @@ def expected(texts):
     return rows, docs
 
 
-def test_counts_equal_those_of_whole_texts(spark):
+@pytest.mark.parametrize("broadcast_pairs", [0, 1000])
+def test_counts_equal_those_of_whole_texts(spark, broadcast_pairs):
     docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(TEXTS)], "doc_id long, text string, docs int").repartition(3)
-    documents, pairs = align(docs, *FILES)
+    documents, pairs = align(docs, *FILES, broadcast_pairs=broadcast_pairs)
     rows, docs_of = expected(TEXTS)
     assert {r["doc_id"]: tuple(r)[1:] for r in documents.collect()} == dict(enumerate(rows))
     assert {(r["a"], r["b"]): r["docs"] for r in pairs.collect()} == dict(docs_of)

@@ -27,6 +27,10 @@ from tidemark.llm.words import Words, text_runs
 from tidemark.session import stage
 
 
+#: Texts are encoded in blocks of about this many bytes, each one row until it is measured.
+BLOCK_BYTES = 1_000_000
+#: Up to this many irregular pairs are sent to all tasks; more are joined with the blocks by a shuffle.
+BROADCAST_PAIRS = 4_000_000
 #: Groups with more pairs of tokens than this are counted by distinct ids.
 _LARGE_GROUP = 4096
 
@@ -47,7 +51,7 @@ class Alignment:
     emptied, which bounds it.
     """
 
-    def __init__(self, byte_level: str, pieces: str, most: int = 400_000):
+    def __init__(self, byte_level: str, pieces: str, most: int = 200_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -183,7 +187,7 @@ def _encode(byte_level: str, pieces: str):
         block, id_kind = TaskContext.get().partitionId() << 32, None
         for batch in batches:
             id_kind = batch.schema.field("id").type
-            for a, b, data, offsets in text_runs(batch["text"]):
+            for a, b, data, offsets in text_runs(batch["text"], BLOCK_BYTES):
                 words = split_at_spaces(data, offsets)
                 entry, which = encode.entries(words)
                 # A text with a word that either tokenizer changes has no tokens at all.
@@ -223,8 +227,13 @@ def _encode(byte_level: str, pieces: str):
     return run
 
 
-def _measure(regular_docs: np.ndarray, most_docs: np.ndarray):
-    """Per text its groups and counts, from a block and the counts of its irregular pairs."""
+def _measure(regular_docs: np.ndarray, most_docs: np.ndarray, known: np.ndarray | None):
+    """Per text its groups and counts, from a block and the counts of its irregular pairs.
+
+    These come from ``known``, sorted ``a, b, docs`` rows, or else with the block.
+    """
+    names = known[:, 0] << 32 | known[:, 1] if known is not None else None
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(len(batch)):
@@ -236,10 +245,13 @@ def _measure(regular_docs: np.ndarray, most_docs: np.ndarray):
                 docs = np.where(regular >= 0, regular_docs[regular], 0)
                 top = most_docs[regular]
                 if len(pairs):
-                    place = pairs.field("place").to_numpy()
-                    looked = batch["looked"][r].values
-                    docs[looked.field("place").to_numpy()] = looked.field("docs").to_numpy()
-                    top[place] = most_docs[pairs.field("a").to_numpy()]
+                    place, a, b = (pairs.field(c).to_numpy() for c in ("place", "a", "b"))
+                    if known is not None:
+                        docs[place] = known[np.searchsorted(names, a << 32 | b), 2]
+                    else:
+                        looked = batch["looked"][r].values
+                        docs[looked.field("place").to_numpy()] = looked.field("docs").to_numpy()
+                    top[place] = most_docs[a]
                 link, times = column("link_place"), column("link_times")
                 best = (docs == top)[link] * times
                 sums = [np.concatenate(([0], np.cumsum(c)))[column("link_first")] for c in (best, docs[link] * times)]
@@ -253,8 +265,8 @@ def _measure(regular_docs: np.ndarray, most_docs: np.ndarray):
     return run
 
 
-def align(docs: DataFrame, byte_level: str, pieces: str, *, id_column: str = "doc_id",
-          text_column: str = "text") -> tuple[DataFrame, DataFrame]:
+def align(docs: DataFrame, byte_level: str, pieces: str, *, id_column: str = "doc_id", text_column: str = "text",
+          broadcast_pairs: int = BROADCAST_PAIRS) -> tuple[DataFrame, DataFrame]:
     """Aligns the tokens of all texts: ``(documents, pairs)``.
 
     ``byte_level`` is a byte-level BPE file (A), which reads a space and the text,
@@ -286,12 +298,16 @@ def align(docs: DataFrame, byte_level: str, pieces: str, *, id_column: str = "do
     for a, n in irregular.groupBy("a").agg(F.max("docs")).collect():
         most_docs[a] = max(most_docs[a], n)
 
-    looked = (spread.select("block", "place", "a", "b").join(irregular, ["a", "b"])
-              .groupBy("block").agg(F.collect_list(F.struct("place", "docs")).alias("looked")))
-    measured = (encoded.drop("vector").join(looked, "block", "left").mapInArrow(
-        _measure(regular_docs, most_docs),
-        f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")
-        .withColumnRenamed("id", id_column))
+    blocks, known = encoded.drop("vector"), None
+    if irregular.count() <= broadcast_pairs:
+        table = irregular.orderBy("a", "b").toArrow()
+        known = np.column_stack([table[c].to_numpy() for c in ("a", "b", "docs")])
+    else:
+        blocks = blocks.join(spread.select("block", "place", "a", "b").join(irregular, ["a", "b"])
+                             .groupBy("block").agg(F.collect_list(F.struct("place", "docs")).alias("looked")), "block", "left")
+    measured = blocks.mapInArrow(
+        _measure(regular_docs, most_docs, known),
+        f"id {kind}, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string").withColumnRenamed("id", id_column)
     found = np.flatnonzero(regular_docs)
     regular = spark.createDataFrame(list(zip(found.tolist(), model.same[found].tolist(), regular_docs[found].tolist())), "a long, b long, docs long")
     return measured, regular.union(irregular)

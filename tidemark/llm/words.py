@@ -92,7 +92,7 @@ class Words:
         return Words(self.data, start, end, self.first)
 
 
-def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_runs(column: pa.Array | pa.ChunkedArray, run_bytes: int = RUN_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cuts a string column into runs of whole texts: (first row, end row, bytes, text offsets).
 
     A null text has no bytes. A text longer than a run makes a run of its own.
@@ -107,7 +107,7 @@ def text_runs(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np
     raw = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < n:
-        stop = max(row + 1, int(np.searchsorted(at, at[row] + RUN_BYTES, "right")) - 1)
+        stop = max(row + 1, int(np.searchsorted(at, at[row] + run_bytes, "right")) - 1)
         yield row, stop, raw[at[row]:at[stop]], at[row:stop + 1] - at[row]
         row = stop
 
