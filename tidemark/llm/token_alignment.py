@@ -78,17 +78,35 @@ class Alignment:
         self.text: list[str | None] = []
         self.counts, self.first, self.key, self.times = array("q"), array("q", [0]), array("q"), array("q")
 
-    def _add(self, texts: list[str], a: list[list[int]], b: list[list[int]]) -> None:
-        """Aligns new words, all at once: their ids go into two long rows that cover the same bytes."""
-        raw = [b" " + t.encode() for t in texts]
-        right = [b"".join([self.a_bytes[x] for x in own]) == r == b"".join([self.b_bytes[y] for y in other]) for own, other, r in zip(a, b, raw)]
-        size_a, size_b = (np.array([len(ids) if ok else 0 for ids, ok in zip(side, right)], np.int64) for side in (a, b))
-        a, b = (np.array([i for ids, ok in zip(side, right) if ok for i in ids], np.int64) for side in (a, b))
-        end_a, end_b = np.cumsum(self._a_size[a]), np.cumsum(self._b_size[b])
+    def _add(self, names: list[int], texts: list[str], lines: list[list[int]]) -> None:
+        """Encodes and aligns new words. Those of a line are joined by spaces and encoded as one text."""
+        joined = [" ".join([texts[i] for i in line]) for line in lines]
+        a = [e.ids for e in self._a.encode_batch_fast([" " + t for t in joined], add_special_tokens=False)]
+        b = self._b.encode(joined, num_threads=1)
+        right = [b"".join([self.a_bytes[x] for x in own]) == b" " + t.encode() == b"".join([self.b_bytes[y] for y in other])
+                 for own, other, t in zip(a, b, joined)]
+        wrong = [i for line, ok in zip(lines, right) if not ok for i in line]
+        if len(wrong) > right.count(False):
+            self._add(names, texts, [[i] for i in wrong])
+        else:
+            for i in wrong:
+                self._known[names[i]] = len(self.text)
+                self.text.append(None)
+                self.counts.extend((0, 0, 0, 0))
+                self.first.append(self.first[-1])
+        words = [i for line, ok in zip(lines, right) if ok for i in line]
+        if words:
+            self._known.update(zip([names[i] for i in words], range(len(self.text), len(self.text) + len(words))))
+            self._align([texts[i] for i in words], *(np.array([i for ids, ok in zip(side, right) if ok for i in ids], np.int64) for side in (a, b)))
+
+    def _align(self, texts: list[str], a: np.ndarray, b: np.ndarray) -> None:
+        """Stores the groups and links of words whose ids, one after the other, cover the same bytes."""
+        end_a, end_b, word_end = np.cumsum(self._a_size[a]), np.cumsum(self._b_size[b]), np.cumsum([len(t.encode()) + 1 for t in texts])
+        size_a, size_b = (np.diff(np.searchsorted(end, word_end, "right"), prepend=0) for end in (end_a, end_b))
         ends = np.intersect1d(end_a, end_b, assume_unique=True)
         group_a, group_b = np.searchsorted(ends, end_a), np.searchsorted(ends, end_b)
         n_a, n_b = np.bincount(group_a, minlength=len(ends)), np.bincount(group_b, minlength=len(ends))
-        word = np.repeat(np.arange(len(texts)), size_a)[np.cumsum(n_a) - 1]
+        word = np.searchsorted(word_end, ends)
 
         first_a, first_b = np.cumsum(n_a) - n_a, np.cumsum(n_b) - n_b
         all_pairs = n_a * n_b
@@ -117,12 +135,11 @@ class Alignment:
         sign = np.zeros(len(order), np.int64)
         sign[np.cumsum(n_a) - 1] = 1
         sign[len(a) + np.cumsum(n_b) - 1] = 2
-        sign[len(a) + np.cumsum(size_b)[size_b > 0] - 1] = 3
+        sign[len(a) + np.cumsum(size_b) - 1] = 3
         pieces = [""] * (2 * len(order))
         pieces[::2] = map(str, np.concatenate((a, b))[order].tolist())
         pieces[1::2] = map(",|;\n".__getitem__, sign[order].tolist())
-        lines = iter("".join(pieces).split("\n"))
-        self.text.extend([next(lines) if ok else None for ok in right])
+        self.text.extend("".join(pieces).split("\n")[:-1])
 
     def entries(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """The entries of all distinct ``words``, and for each word which of them it is."""
@@ -133,11 +150,13 @@ class Alignment:
         new = [k for k, name in enumerate(names) if name not in self._known]
         raw = words.data.tobytes()
         texts = [raw[s:e].decode("utf-8", "replace") for s, e in zip(words.start[at[new]].tolist(), words.end[at[new]].tolist())]
-        for k in range(0, len(new), 10_000):
-            some = texts[k:k + 10_000]
-            self._known.update((names[i], len(self.text) + j) for j, i in enumerate(new[k:k + 10_000]))
-            self._add(some, [e.ids for e in self._a.encode_batch_fast([" " + t for t in some], add_special_tokens=False)],
-                      self._b.encode(some, num_threads=1))
+        # Words that end in a letter or sign keep their tokens when others follow.
+        last = words.data[words.end[at[new]] - 1], words.data[np.maximum(words.end[at[new]] - 2, 0)]
+        closed = ((last[0] > 32) & (last[0] < 127)) | ((last[1] == 0xC3) & (words.end[at[new]] - words.start[at[new]] > 1))
+        plain, names_new = np.flatnonzero(closed).tolist(), [names[k] for k in new]
+        lines = [plain[k:k + 500] for k in range(0, len(plain), 500)] + [[i] for i in np.flatnonzero(~closed).tolist()]
+        for k in range(0, len(lines), 50):
+            self._add(names_new, texts, lines[k:k + 50])
         return np.array([self._known[n] for n in names], np.int64), which
 
 
@@ -173,10 +192,17 @@ def _lists(*columns: tuple[np.ndarray | list, pa.DataType]) -> list[pa.Array]:
 
 
 _PAIR = pa.struct([("place", pa.int64()), ("a", pa.int64()), ("b", pa.int64()), ("docs", pa.int64())])
-_BLOCK = ("block long, ids array<{kind}>, first array<int>, words array<int>, texts array<string>, counts array<long>, link_first array<int>, "
-          "link_place array<int>, link_times array<long>, regular array<int>, pairs array<struct<place: long, a: long, b: long, docs: long>>, "
-          "vector array<long>")
-_COLUMNS = [c.split()[0] for c in _BLOCK.replace("struct<place: long, a: long, b: long, docs: long>", "struct").split(", ")]
+_BLOCK = ("block long, ids array<{kind}>, content binary, pairs array<struct<place: long, a: long, b: long, docs: long>>, vector array<long>")
+_COLUMNS = ["block", "ids", "content", "pairs", "vector"]
+
+
+def _packed(**columns: pa.Array) -> pa.Array:
+    """One row that holds all columns, each a list, compressed."""
+    batch = pa.RecordBatch.from_arrays([pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns.values()], list(columns))
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return pa.array([sink.getvalue().to_pybytes()], pa.binary())
 
 
 def _encode(byte_level: str, pieces: str):
@@ -211,19 +237,18 @@ def _encode(byte_level: str, pieces: str):
                 pairs = pa.StructArray.from_arrays([pa.array(c, pa.int64()) for c in (other, x[other], y[other], docs[other])], fields=list(_PAIR))
                 counts = np.frombuffer(encode.counts, np.int64).reshape(-1, 4)[entry] if len(entry) else np.zeros((0, 4), np.int64)
                 times = np.frombuffer(encode.times, np.int64)[place] if len(place) else place
+                content = _packed(
+                    first=pa.array(first, pa.int32()), words=pa.array(which, pa.int32()), texts=pa.array([encode.text[e] for e in entry.tolist()], pa.string()),
+                    counts=pa.array(counts.ravel()), link_first=pa.array(link_first), link_place=pa.array(pair, pa.int32()),
+                    link_times=pa.array(times), regular=pa.array(np.where(regular, x, -1)))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([block], pa.int64()),
-                     pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["id"].slice(a, b - a)),
-                     *_lists((first, pa.int32()), (which, pa.int32()), ([encode.text[e] for e in entry.tolist()], pa.string()),
-                             (counts.ravel(), pa.int64()), (link_first, pa.int32()), (pair, pa.int32()), (times, pa.int64()),
-                             (np.where(regular, x, -1), pa.int32())),
-                     pa.ListArray.from_arrays(pa.array([0, len(other)], pa.int32()), pairs),
-                     pa.nulls(1, pa.list_(pa.int64()))], _COLUMNS)
+                    [pa.array([block], pa.int64()), pa.ListArray.from_arrays(pa.array([0, b - a], pa.int32()), batch["id"].slice(a, b - a)),
+                     content, pa.ListArray.from_arrays(pa.array([0, len(other)], pa.int32()), pairs), pa.nulls(1, pa.list_(pa.int64()))], _COLUMNS)
                 block += 1
         if id_kind is not None:
-            empty = [pa.nulls(1, pa.list_(k)) for k in (id_kind, pa.int32(), pa.int32(), pa.string(), pa.int64(), pa.int32(), pa.int32(),
-                                                        pa.int64(), pa.int32(), _PAIR)]
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), *empty, *_lists((vector, pa.int64()))], _COLUMNS)
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(id_kind)), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(_PAIR)),
+                 pa.ListArray.from_arrays(pa.array([0, len(vector)], pa.int32()), pa.array(vector))], _COLUMNS)
     return run
 
 
@@ -237,10 +262,12 @@ def _measure(regular_docs: np.ndarray, most_docs: np.ndarray, known: np.ndarray
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for r in range(len(batch)):
+                content = pa.ipc.open_stream(batch["content"][r].as_buffer()).read_next_batch()
+
                 def column(name: str) -> np.ndarray:
-                    return batch[name][r].values.to_numpy(zero_copy_only=False)
+                    return content[name].values.to_numpy()
 
-                first, words, texts = column("first"), column("words"), batch["texts"][r].as_py()
+                first, words, texts = column("first"), column("words"), content["texts"].values.to_pylist()
                 regular, pairs = column("regular"), batch["pairs"][r].values
                 docs = np.where(regular >= 0, regular_docs[regular], 0)
                 top = most_docs[regular]
