@@ -78,3 +78,15 @@ def test_vendor_frames_flatten_and_normalise(spark):
         raise AssertionError("colliding names must raise")
     except ValueError:
         pass
+
+
+def test_frames_of_several_tickers_become_rows(spark):
+    ddl = "Datetime string, Close struct<AAA: double, BBB: double, CCC: double>, Volume struct<AAA: long, BBB: long, CCC: long>"
+    wide = spark.createDataFrame([("t1", (1.5, 2.5, None), (10, None, None)), ("t2", (None, 3.5, None), (None, 7, None))], ddl)
+    want = {("t1", 1.5, 10, "AAA"), ("t1", 2.5, None, "BBB"), ("t2", 3.5, 7, "BBB")}
+    assert set(map(tuple, ingest.unpivot_tickers(wide).collect())) == want
+    mapped = spark.createDataFrame([("t1", {"AAA": 1.5, "DDD": None}, {"AAA": 10}), ("t2", None, {"AAA": 3})],
+                                   "Datetime string, Close map<string, double>, Volume map<string, long>")
+    assert set(map(tuple, ingest.unpivot_tickers(mapped).collect())) == {("t1", 1.5, 10, "AAA"), ("t1", None, None, "DDD"), ("t2", None, 3, "AAA")}
+    flat = spark.createDataFrame([("t1", 1.0)], "Datetime string, Close double")
+    assert ingest.unpivot_tickers(flat) is flat

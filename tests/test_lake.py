@@ -211,3 +211,39 @@ def test_a_busy_ticker_is_split_by_time(spark, tmp_path):
     files = (spark.read.parquet(str(tmp_path / "bars")).where("ticker = 'HOT'").groupBy(F.input_file_name().alias("f"))
              .agg(F.min("ts").alias("a"), F.max("ts").alias("b")).orderBy("a").collect())
     assert len(files) > 1 and all(x.b < y.a for x, y in zip(files, files[1:]))
+
+
+def test_news_loads_agree_with_and_without_broadcast(spark, monkeypatch):
+    ddl = "ticker string, ts timestamp, title string, source string"
+    old = spark.createDataFrame([("AAA", T1, "kept", "first"), ("BBB", None, "kept", None)], ddl)
+    new = spark.createDataFrame([("AAA", T2, "kept", "second"), ("AAA", T2, "new", "w"), ("AAA", T1, "new", "w"), (None, T1, "lost", "w"),
+                                 ("BBB", T1, None, "w")], ddl)
+    for limit in (0, 100):
+        monkeypatch.setattr(lake, "BROADCAST_HEADLINES", limit)
+        path = tempfile.mkdtemp(prefix="tidemark-news-") + "/gold"
+        lake.write_gold_news(old, path)
+        assert [lake.insert_unique_news(spark, new, path) for _ in range(2)] == [1, 0]
+        rows = {tuple(r) for r in lake.read_gold_news(spark, path).collect()}
+        assert {(t, h, s) for t, _, h, s in rows} == {("AAA", "kept", "first"), ("BBB", "kept", None), ("AAA", "new", "w")}
+
+
+def test_a_lake_fed_by_stream_and_loads_keeps_no_staged_copies(spark, odd):
+    from tidemark.plans import lake as jobs
+    from tidemark.session import checkpoint_root
+    from tidemark.streaming.lake import stream_bars_into_gold
+    root = tempfile.mkdtemp(prefix="tidemark-shared-")
+    vendor = spark.read.parquet(os.path.join(odd, "vendor_bars.parquet"))
+    vendor.repartition(3).write.parquet(f"{root}/landed")
+    paths = jobs.LakePaths(f"{root}/lake")
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) if os.path.isdir(checkpoint_root(spark).removeprefix("file:")) else set()
+    lake.init_lake(spark, paths.root, prices_seed=spark.read.parquet(os.path.join(odd, "lake_bars.parquet")))
+    for checkpoint in ("one", "two"):  # all files once more from the start, as after a lost checkpoint
+        stream_bars_into_gold(spark, f"{root}/landed", vendor.schema, paths.gold_prices, paths.price_rejects, f"{root}/{checkpoint}",
+                              max_files_per_trigger=1)
+    streamed = spark.read.schema(vendor.schema).parquet(paths.price_rejects).select(vendor.columns)
+    want = sorted(map(str, jobs.price_rejects(spark, odd).collect()))
+    assert sorted(map(str, streamed.collect())) == want and want
+    counts = [sorted(map(tuple, jobs.refresh_lake(spark, odd, paths.root).collect())) for _ in range(2)]
+    assert counts[0] == counts[1] and ("price_rejects", len(want)) in counts[0]
+    left = {f for f in set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before if not f.startswith("lake-")}
+    assert not [f for f in left if "-" in f and f.count("-") < 4], left

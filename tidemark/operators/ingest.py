@@ -67,6 +67,31 @@ def flatten_price_columns(df: DataFrame) -> DataFrame:
     return df.select(*out)
 
 
+def unpivot_tickers(df: DataFrame) -> DataFrame:
+    """Rows per ticker from a frame whose fields hold one value for each ticker.
+
+    Such a download has two-level (field, ticker) headers: a struct or a map per
+    field, keyed by ticker (``Close: struct<KZQ: double, MVL: double>``). All are
+    read in one scan. ``ticker`` labels the rows; tickers that a row's maps do not
+    name, or whose struct fields are all null, are left out. Flat columns, the bar
+    time among them, repeat, and a frame without such fields passes through.
+    """
+    def by_ticker(field) -> Column:
+        if field.dataType.typeName() == "map":
+            return F.col(field.name)
+        made = F.create_map(*[x for inner in field.dataType.fields for x in (F.lit(inner.name), F.col(field.name).getField(inner.name))])
+        return F.map_filter(made, lambda _, value: value.isNotNull())
+
+    fields = [f for f in df.schema.fields if f.dataType.typeName() in ("struct", "map")]
+    if not fields:
+        return df
+    flat = [c for c in df.columns if c not in {f.name for f in fields}]
+    levels = df.select(*flat, *(by_ticker(f).alias(f.name) for f in fields))
+    named = F.array_distinct(F.flatten(F.array_compact(F.array(*(F.map_keys(f.name) for f in fields)))))
+    rows = levels.withColumn("ticker", F.explode(named))
+    return rows.select(*flat, *(F.try_element_at(f.name, F.col("ticker")).alias(f.name) for f in fields), "ticker")
+
+
 def tag_ticker(df: DataFrame, ticker: str) -> DataFrame:
     """Label every row with the symbol of its feed."""
     return df.withColumn("ticker", F.lit(ticker))
@@ -124,11 +149,6 @@ def items_per_payload(payloads: DataFrame) -> DataFrame:
                     F.coalesce(F.size("_items"), F.lit(0)).cast("bigint").alias("items")))
 
 
-def count_unparseable(payloads: DataFrame) -> int:
-    """Payloads that are null or not a JSON array."""
-    return parse_payloads(payloads).where(F.col("_items").isNull()).count()
-
-
 def filter_valid_content(items: DataFrame, item: str = "_item") -> DataFrame:
     """Items whose ``content`` is a JSON object with at least one key."""
     return items.where(is_nonempty_object(F.col(item), "$.content"))
@@ -148,42 +168,50 @@ def content_problem(item):
             .when(~kind.startswith("OBJECT<"), "content not an object"))
 
 
-def quarantine_news_items(payloads: DataFrame) -> DataFrame:
-    """Vendor news that ingestion skips, with the reason.
-
-    A null payload or one that is not a JSON array gives one row (position null);
-    each array element whose content is unusable gives one row with its index.
-    """
-    parsed = parse_payloads(payloads)
-    whole = (parsed.where(F.col("_items").isNull())
-             .select("fetch_id", "ticker", F.lit(None).cast("int").alias("position"),
-                     F.when(F.col("payload").isNull(), "null payload").otherwise("invalid payload").alias("reason")))
-    items = (parsed.select("fetch_id", "ticker", F.posexplode("_items").alias("position", "_item"))
-             .select("fetch_id", "ticker", F.col("position").cast("int"),
-                     content_problem(F.col("_item")).alias("reason"))
-             .where(F.col("reason").isNotNull()))
-    return whole.unionByName(items)
-
-
-def flatten_news(payloads: DataFrame, ingest_text: str | Column) -> DataFrame:
-    """Usable payload items as bronze news lines (seven text fields).
+def judge_news_items(payloads: DataFrame, ingest_text: str | Column) -> DataFrame:
+    """Every payload item as a bronze news line, with the reason if it cannot be used.
 
+    ``fetch_id``, ``position`` and ``reason`` come before the seven text fields.
+    A null payload or one that is not a JSON array has one row without a position.
     title, publisher and type come from the content when they are strings;
     publish_time is pubDate when non-empty, else ``ingest_text``; the link falls
     back from clickThroughUrl to canonicalUrl. Repeats stay. ``ingest_text`` is one
     text for all, or a column of ``payloads``.
     """
-    items = (filter_valid_content(parse_payloads(payloads).select("ticker", F.lit(ingest_text).alias("_stamp"), F.explode("_items").alias("_item")))
-             .select("ticker", "_stamp", F.try_variant_get("_item", "$.content", "variant").alias("_c")))
+    whole = F.when(F.col("payload").isNull(), "null payload").when(F.col("_items").isNull(), "invalid payload")
+    items = (parse_payloads(payloads)
+             .select("fetch_id", "ticker", F.lit(ingest_text).alias("_stamp"), whole.alias("_whole"), F.posexplode_outer("_items").alias("position", "_item"))
+             .where("position is not null or _whole is not null")
+             .withColumn("_c", F.try_variant_get("_item", "$.content", "variant")))
     return items.select(
+        "fetch_id", F.col("position").cast("int"), F.coalesce("_whole", content_problem(F.col("_item"))).alias("reason"),
         "ticker",
         json_string("_c", "$.title").alias("title"),
         json_string("_c", "$.publisher").alias("publisher"),
         resolve_link("_c").alias("link"),
         resolve_publish_time("_c", F.col("_stamp")).alias("publish_time"),
         json_string("_c", "$.contentType").alias("type"),
-        F.col("_stamp").alias("ingestion_date"),
-    ).select(*[f.name for f in BRONZE_NEWS.fields])
+        F.col("_stamp").alias("ingestion_date"))
+
+
+def skipped_news(judged: DataFrame) -> DataFrame:
+    """What ingestion skips, with the reason: unusable payloads (position null) and items."""
+    return judged.where("reason is not null").select("fetch_id", "ticker", "position", "reason")
+
+
+def usable_news(judged: DataFrame) -> DataFrame:
+    """The bronze news lines (seven text fields) of usable items."""
+    return judged.where("reason is null").select(*[f.name for f in BRONZE_NEWS.fields])
+
+
+def quarantine_news_items(payloads: DataFrame) -> DataFrame:
+    """Vendor news that ingestion skips, with the reason."""
+    return skipped_news(judge_news_items(payloads, ""))
+
+
+def flatten_news(payloads: DataFrame, ingest_text: str | Column) -> DataFrame:
+    """Usable payload items as bronze news lines."""
+    return usable_news(judge_news_items(payloads, ingest_text))
 
 
 def ingest_news(payloads: DataFrame, instruments: DataFrame, ingest_text: str) -> DataFrame:

@@ -9,17 +9,18 @@ checkpoint folder is used. Results are returned as read back from storage.
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions as F
 
 from tidemark.functions.text import trim_ticker
 from tidemark.functions.time import iso_text
 from tidemark.operators import ingest
 from tidemark.operators.news import refile_tickers
 from tidemark.operators.profile import daily_poc, poc_report, point_of_control, volume_profile
-from tidemark.operators.quality import price_rejects as rejects_of
 from tidemark.operators.trend import label_bars, news_signals, signal_report, signal_summary
-from tidemark.session import configure, stage, work_dir
+from tidemark.session import configure, stage, staged, work_dir
 from tidemark.sources import lake, news as news_io, prices as price_io
 from tidemark.sources.keyed import path_exists
 from tidemark.sources.tables import read_table
@@ -89,16 +90,31 @@ def _stamp(ingested_at: str) -> Column:
     return iso_text(F.lit(lake.as_of_utc(ingested_at)))
 
 
+@contextmanager
+def _judged_news(spark: SparkSession, payloads: DataFrame, instruments: DataFrame, paths: LakePaths, stamp: Column) -> Iterator[tuple[DataFrame, int]]:
+    """The items of watched payloads, staged, and how many payloads cannot be parsed.
+
+    Every payload is parsed once; the counts are taken while its items are staged.
+    What cannot be used goes to the quarantine.
+    """
+    watched = ingest.filter_universe(payloads, ingest.watched(instruments, "watch_news"))
+    counts = Observation("news items")
+    whole = F.col("position").isNull()
+    judged = ingest.judge_news_items(watched, stamp).observe(
+        counts, F.count_if(whole).alias("payloads"), F.count_if(~whole & F.col("reason").isNotNull()).alias("items"))
+    with staged(spark, judged, "news-items") as items:
+        log.warning("%d news payloads could not be parsed, %d items have no usable content", counts.get["payloads"], counts.get["items"])
+        ingest.skipped_news(items).write.mode("overwrite").parquet(paths.news_quarantine)
+        yield items, counts.get["payloads"]
+
+
 def land_news(spark: SparkSession, payloads: DataFrame, instruments: DataFrame, paths: LakePaths,
               ingested_at: str = AS_OF) -> int:
     """Write bronze news lines and the quarantine of skipped items; return the
     number of unparseable payloads."""
-    watched = ingest.filter_universe(payloads, ingest.watched(instruments, "watch_news"))
-    bad = ingest.count_unparseable(watched)
-    log.info("%d news payloads could not be parsed", bad)
-    ingest.quarantine_news_items(watched).write.mode("overwrite").parquet(paths.news_quarantine)
-    if not news_io.write_news_json(ingest.flatten_news(watched, _stamp(ingested_at)), paths.bronze_news):
-        log.info("empty news batch: bronze news left as they were")
+    with _judged_news(spark, payloads, instruments, paths, _stamp(ingested_at)) as (items, bad):
+        if not news_io.write_news_json(ingest.usable_news(items), paths.bronze_news):
+            log.info("empty news batch: bronze news left as they were")
     return bad
 
 
@@ -159,23 +175,14 @@ def price_rejects(spark: SparkSession, tables: str, lake_root: str | None = None
     """Vendor bar lines whose time cannot be parsed; written beside gold prices."""
     (vendor,) = _tables(spark, tables, "vendor_bars")
     paths = _paths(spark, lake_root)
-    keep_rejects(vendor, paths)
+    lake.replace_price_rejects(vendor, paths.price_rejects)
     return spark.read.schema(vendor.schema).parquet(paths.price_rejects).select(vendor.columns)
 
 
-def keep_rejects(bronze: DataFrame, paths: LakePaths) -> None:
-    """Store the lines without a readable bar time as the vendor sent them.
-
-    Each download run has its own folder, which a repeated load replaces.
-    """
-    (rejects_of(bronze).withColumn("downloaded_at", F.col("downloaded_at").cast("timestamp"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(paths.price_rejects))
-
-
 def load_gold_prices(spark: SparkSession, silver: DataFrame, paths: LakePaths, bronze: DataFrame) -> int:
     """Upsert parsed bars into gold prices; the ``bronze`` lines without a time go to the rejects."""
     touched = lake.upsert_prices(spark, silver, paths.gold_prices)["touched_dates"]
-    keep_rejects(bronze, paths)
+    lake.replace_price_rejects(bronze, paths.price_rejects)
     return touched
 
 
@@ -191,9 +198,11 @@ def refresh_gold_prices(spark: SparkSession, tables: str, lake_root: str | None
 def load_gold_news(spark: SparkSession, bronze_news: DataFrame, paths: LakePaths) -> int:
     """Add unseen (ticker, title) pairs of bronze news to gold news; return how many."""
     parsed = ingest.parse_news(bronze_news)
-    incomplete = parsed.where(F.col("ticker").isNull() | F.col("title").isNull()).count()
-    log.info("%d news rows lack a ticker or a title", incomplete)
-    return lake.insert_unique_news(spark, parsed, paths.gold_news)
+    counts = Observation("news rows")
+    parsed = parsed.observe(counts, F.count_if(F.col("ticker").isNull() | F.col("title").isNull()).alias("incomplete"))
+    added = lake.insert_unique_news(spark, parsed, paths.gold_news)
+    log.warning("%d news rows lack a ticker or a title", counts.get["incomplete"])
+    return added
 
 
 def refresh_gold_news(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
@@ -213,7 +222,8 @@ def rebuild_gold_prices(spark: SparkSession, tables: str, lake_root: str | None
     bars = price_io.parse_prices(ingest.filter_universe(vendor, ingest.watched(instruments, "watch_prices")))
     loaded = F.col("downloaded_at")
     replayed = bars.where((F.col("ts") <= loaded) & (F.col("ts") > loaded - F.make_dt_interval(F.lit(days))))
-    lake.write_gold_prices(stage(spark, lake.select_winners(replayed), "replayed-prices"), paths.gold_prices)
+    with staged(spark, lake.select_winners(replayed), "replayed-prices") as winners:
+        lake.write_gold_prices(winners, paths.gold_prices)
     return lake.read_gold_prices(spark, paths.gold_prices)
 
 
@@ -221,14 +231,12 @@ def rebuild_gold_news(spark: SparkSession, tables: str, lake_root: str | None =
     """Gold news written anew from all vendor fetches, each stamped with its own time; the first fetch of a headline holds."""
     payloads, instruments = _tables(spark, tables, "news_payloads", "instruments")
     paths = _paths(spark, lake_root)
-    watched = ingest.filter_universe(payloads, ingest.watched(instruments, "watch_news"))
-    log.warning("%d news payloads could not be parsed", ingest.count_unparseable(watched))
-    bronze = ingest.flatten_news(watched, F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"))
-    if news_io.write_news_json(bronze, paths.bronze_news):
-        bronze = news_io.read_news_json(spark, paths.bronze_news, multiline=False)
-    items = ingest.parse_news(bronze, "ingestion_date")
-    kept = lake.first_per_headline(ingest.drop_incomplete_news(items), "ingestion_date")
-    lake.write_gold_news(stage(spark, kept, "replayed-news"), paths.gold_news)
+    fetched = F.date_format("fetched_at", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    with _judged_news(spark, payloads, instruments, paths, fetched) as (items, _):
+        bronze = ingest.usable_news(items)
+        news_io.write_news_json(bronze, paths.bronze_news)
+        rows = ingest.drop_incomplete_news(ingest.parse_news(bronze, "ingestion_date"))
+        lake.write_gold_news(lake.first_per_headline(rows, "ingestion_date"), paths.gold_news)
     return lake.read_gold_news(spark, paths.gold_news)
 
 

@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from tidemark.session import stage, work_dir
+from tidemark.session import remove_own, staged, work_dir
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -79,12 +79,6 @@ def finish_pending(spark: SparkSession, table_path: str, write) -> None:
             _write_marker(spark, f"{base}/_published/{token}", "")
 
 
-def remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this run created, once nothing needs it."""
-    fs, jpath = _fs(spark, path)
-    fs.delete(jpath, True)
-
-
 def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[str], partition: str,
                  groups: DataFrame | None = None) -> int:
     """Merge ``updates`` into the table at ``path`` partitioned by ``partition``.
@@ -99,26 +93,24 @@ def replace_rows(spark: SparkSession, updates: DataFrame, path: str, keys: list[
 
     if path_exists(spark, path):
         finish_pending(spark, path, write)
-    staged_path = work_dir(spark, "merge-stage")
-    updates.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    clear = staged.select(*keys) if groups is None else groups
-    touched_src = staged.select(partition).unionByName(
-        clear.select(partition)) if partition in clear.columns else staged.select(partition)
-    parts = stage(spark, touched_src.distinct().withColumnRenamed(partition, "_touched"), "touched-partitions")
-    touched = parts.count()
-    if not touched:
-        return 0
-    if not path_exists(spark, path):
-        staged.write.mode("overwrite").partitionBy(partition).parquet(path)
-        return touched
-    stored = spark.read.schema(staged.schema).parquet(path).join(
-        parts, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
-    kept = stored.join(clear.select(*[c for c in clear.columns if c in keys]).distinct(),
-                       [c for c in clear.columns if c in keys], "left_anti")
-    merged_path = work_dir(spark, "merge-out")
-    kept.unionByName(staged).write.mode("overwrite").parquet(merged_path)
-    publish(spark, path, merged_path, write)
-    remove_own(spark, staged_path)
-    remove_own(spark, merged_path)
-    return touched
+    with staged(spark, updates, "merge-stage") as fresh:
+        clear = fresh.select(*keys) if groups is None else groups
+        changed = fresh.select(partition)
+        if partition in clear.columns:
+            changed = changed.unionByName(clear.select(partition))
+        with staged(spark, changed.distinct().withColumnRenamed(partition, "_touched"), "touched-partitions") as parts:
+            touched = parts.count()
+            if not touched:
+                return 0
+            if not path_exists(spark, path):
+                fresh.write.mode("overwrite").partitionBy(partition).parquet(path)
+                return touched
+            stored = spark.read.schema(fresh.schema).parquet(path).join(
+                parts, F.col(partition).eqNullSafe(F.col("_touched")), "left_semi")
+            kept = stored.join(clear.select(*[c for c in clear.columns if c in keys]).distinct(),
+                               [c for c in clear.columns if c in keys], "left_anti")
+            merged_path = work_dir(spark, "merge-out")
+            kept.unionByName(fresh).write.mode("overwrite").parquet(merged_path)
+            publish(spark, path, merged_path, write)
+            remove_own(spark, merged_path)
+            return touched

@@ -16,14 +16,17 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from tidemark.functions import utc_date
+from tidemark.functions import parse_iso_timestamp, utc_date
 from tidemark.schemas import GOLD_NEWS, GOLD_NEWS_KEY, GOLD_PRICES, GOLD_PRICES_KEY
-from tidemark.session import stage, work_dir
-from tidemark.sources.keyed import finish_pending, path_exists, publish, remove_own
+from tidemark.session import remove_own, staged, work_dir
+from tidemark.sources.keyed import finish_pending, path_exists, publish, replace_rows
 
 PRICE_COLUMNS = [f.name for f in GOLD_PRICES.fields]
 NEWS_COLUMNS = [f.name for f in GOLD_NEWS.fields]
 
+#: Up to this many new headlines are sent to the stored ones, which then need no shuffle.
+BROADCAST_HEADLINES = 200_000
+
 # Stored layout of gold prices: the declared columns, the delivery they came from
 # and the date partition.
 GOLD_PRICES_STORED = T.StructType(
@@ -66,19 +69,14 @@ def _clustered_prices(df: DataFrame) -> DataFrame:
             .sortWithinPartitions("date", "ticker", F.desc("ts")))
 
 
-def write_gold_prices(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False,
-                      cluster: bool = True) -> None:
-    """Write rows in the stored gold price layout (``cluster=False`` when they
-    already lie clustered)."""
+def write_gold_prices(df: DataFrame, path: str, mode: str = "overwrite", dynamic: bool = False) -> None:
+    """Write rows in the stored gold price layout."""
     out = df
     if "downloaded_at" not in out.columns:
         out = out.withColumn("downloaded_at", F.lit(None).cast("timestamp"))
     if "date" not in out.columns:
         out = out.withColumn("date", utc_date("ts"))
-    out = out.select(*[f.name for f in GOLD_PRICES_STORED.fields])
-    if cluster:
-        out = _clustered_prices(out)
-    (out.write.mode(mode)
+    (_clustered_prices(out.select(*[f.name for f in GOLD_PRICES_STORED.fields])).write.mode(mode)
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy("date").parquet(path))
 
@@ -124,42 +122,66 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
         incoming = incoming.withColumn("downloaded_at", loaded_at)
     else:
         incoming = incoming.withColumn("downloaded_at", F.coalesce(F.col("downloaded_at"), loaded_at))
-    # Read three times below, so parsed once.
-    incoming = stage(spark, incoming, "arriving-prices")
     keyed = F.col("ticker").isNotNull() & F.col("ts").isNotNull()
-    rejects = incoming.where(~keyed)
     cols = PRICE_COLUMNS + ["downloaded_at"]
-    arriving = incoming.where(keyed).select(*cols).withColumn("date", utc_date("ts"))
-
-    dates = stage(spark, arriving.select("date").distinct(), "touched-dates")
-    touched = dates.count()
-    if not touched:
-        return {"rejects": rejects, "touched_dates": 0}
-    if not path_exists(spark, path):
-        write_gold_prices(spark.createDataFrame([], GOLD_PRICES_STORED), path)
 
     def publish_into_gold(src: str) -> None:
         write_gold_prices(spark.read.schema(GOLD_PRICES_STORED).parquet(src), path,
                           mode="overwrite", dynamic=True)
 
-    finish_pending(spark, path, publish_into_gold)
-
-    # Stored rows of the touched dates compete with every delivery; one aggregate
-    # keeps the winner per key. A stored row without a download time ranks
-    # below any delivery that carries one.
-    stored = read_gold_prices(spark, path, with_load=True).join(dates, "date", "left_semi")
-    merged = (stored.unionByName(arriving)
-              .groupBy("ticker", "ts")
-              .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), winner_order()).alias("_w"))
-              .select(*[F.col("_w." + c).alias(c) for c in cols]))
-    # Staged as it comes out of the aggregate; clustering happens on publish,
-    # where the range partitioner samples the staged files rather than
-    # recomputing the merge.
-    merged_path = work_dir(spark, "gold-prices-merge")
-    merged.withColumn("date", utc_date("ts")).write.mode("overwrite").parquet(merged_path)
-    publish(spark, path, merged_path, publish_into_gold)
-    remove_own(spark, merged_path)
-    return {"rejects": rejects, "touched_dates": touched}
+    # Arriving rows are read twice below, so parsed once.
+    with (staged(spark, incoming.where(keyed).select(*cols).withColumn("date", utc_date("ts")), "arriving-prices") as arriving,
+          staged(spark, arriving.select("date").distinct(), "touched-dates") as dates):
+        touched = dates.count()
+        if touched:
+            if not path_exists(spark, path):
+                write_gold_prices(spark.createDataFrame([], GOLD_PRICES_STORED), path)
+            finish_pending(spark, path, publish_into_gold)
+
+            # Stored rows of the touched dates compete with every delivery; one aggregate
+            # keeps the winner per key. A stored row without a download time ranks
+            # below any delivery that carries one.
+            stored = read_gold_prices(spark, path, with_load=True).join(dates, "date", "left_semi")
+            merged = (stored.unionByName(arriving)
+                      .groupBy("ticker", "ts")
+                      .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), winner_order()).alias("_w"))
+                      .select(*[F.col("_w." + c).alias(c) for c in cols]))
+            # Staged as it comes out of the aggregate; clustering happens on publish,
+            # where the range partitioner samples the staged files rather than
+            # recomputing the merge.
+            merged_path = work_dir(spark, "gold-prices-merge")
+            merged.withColumn("date", utc_date("ts")).write.mode("overwrite").parquet(merged_path)
+            publish(spark, path, merged_path, publish_into_gold)
+            remove_own(spark, merged_path)
+    return {"rejects": incoming.where(~keyed), "touched_dates": touched}
+
+
+def _without_time(lines: DataFrame) -> DataFrame:
+    """Vendor bar lines whose time cannot be read, as they are stored."""
+    return lines.where(parse_iso_timestamp("timestamp").isNull()).withColumn("downloaded_at", F.col("downloaded_at").cast("timestamp"))
+
+
+def replace_price_rejects(bronze: DataFrame, path: str) -> None:
+    """Store the lines without a readable bar time as the vendor sent them.
+
+    Each download run has its own folder, which holds what this load of the whole
+    run found instead of anything kept for it before.
+    """
+    (_without_time(bronze).withColumn("slice", F.lit(None).cast("bigint"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+
+
+def add_price_rejects(spark: SparkSession, part: DataFrame, path: str, number: int) -> None:
+    """Store the unreadable lines of one part of download runs beside those of other parts.
+
+    The same part loaded again replaces itself. Runs of which a whole load was
+    stored already stay as they are.
+    """
+    found = _without_time(part).withColumn("slice", F.lit(number).cast("bigint"))
+    if path_exists(spark, path):
+        whole = spark.read.schema(found.schema).parquet(path).where("slice is null").select("batch_id").distinct()
+        found = found.join(whole, "batch_id", "left_anti")
+    replace_rows(spark, found, path, ["batch_id", "slice"], "batch_id")
 
 
 # ------------------------------------------------------------------- gold news
@@ -205,17 +227,19 @@ def insert_unique_news(spark: SparkSession, incoming: DataFrame, path: str, *lea
     finishes a load that stopped part-way.
     """
     from tidemark.operators.ingest import drop_incomplete_news
-    new = first_per_headline(drop_incomplete_news(incoming), *leading)
-    if path_exists(spark, path):
-        keys = read_gold_news(spark, path).select(*GOLD_NEWS_KEY)
-        new = new.join(keys, list(GOLD_NEWS_KEY), "left_anti")
-    staged_path = work_dir(spark, "gold-news-stage")
-    new.write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.schema(GOLD_NEWS).parquet(staged_path)
-    added = staged.count()
-    if added:
-        write_gold_news(staged, path, mode="append")
-    remove_own(spark, staged_path)
+    key = list(GOLD_NEWS_KEY)
+    with staged(spark, first_per_headline(drop_incomplete_news(incoming), *leading), "arriving-news") as new:
+        arrived = new.count()
+        if path_exists(spark, path) and arrived:
+            stored = read_gold_news(spark, path).select(*key)
+            if arrived <= BROADCAST_HEADLINES:
+                # The stored keys are filtered where they lie; at most one is left per new headline.
+                stored = F.broadcast(stored.join(F.broadcast(new.select(*key)), key, "left_semi").distinct())
+            new = new.join(stored, key, "left_anti")
+        with staged(spark, new, "added-news") as rows:
+            added = rows.count()
+            if added:
+                write_gold_news(rows, path, mode="append")
     return added
 
 
