@@ -247,3 +247,38 @@ def test_a_lake_fed_by_stream_and_loads_keeps_no_staged_copies(spark, odd):
     assert counts[0] == counts[1] and ("price_rejects", len(want)) in counts[0]
     left = {f for f in set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before if not f.startswith("lake-")}
     assert not [f for f in left if "-" in f and f.count("-") < 4], left
+
+
+def test_undone_run_leaves_gold_as_if_never_loaded(spark):
+    ddl = PRICE_DDL + ", downloaded_at timestamp, batch_id long"
+
+    def delivery(ticker, ts, close, run):
+        return (ticker, ts, None, None, None, close, 1, utc(2024, 2, run), run)
+
+    seed = bars(spark, [("AAA", T1, 1.0, 1), ("BBB", T1, 1.5, 1)])
+    runs = [delivery("AAA", T1, 2.0, 1), delivery("AAA", T1, 3.0, 2), delivery("AAA", T2, 3.0, 2), delivery("BBB", T1, 3.5, 2),
+            delivery("AAA", T3, 3.0, 2), delivery("BBB", T1, 4.5, 3)]  # T3 lies on a date that only run 2 brought
+    loads = spark.createDataFrame(runs, ddl)
+    path = fresh("undo") + "/gold"
+    lake.write_gold_prices(seed, path)
+
+    def closes():
+        return {(r["ticker"], r["ts"].replace(tzinfo=None)): r["close"] for r in lake.read_gold_prices(spark, path).collect()}
+
+    lake.upsert_prices(spark, loads, path)
+    loaded = closes()
+    others = loads.where("batch_id <> 2").unionByName(seed, allowMissingColumns=True)
+    for _ in range(2):
+        assert lake.undo_deliveries(spark, loads.where("batch_id = 2"), others, path) == 2
+        assert closes() == {("AAA", T1.replace(tzinfo=None)): 2.0, ("BBB", T1.replace(tzinfo=None)): 4.5}
+    lake.upsert_prices(spark, loads, path)
+    assert closes() == loaded and len(loaded) == 4
+
+
+def test_missing_bars_are_added_once_and_stored_ones_stay(spark):
+    path = fresh("backfill") + "/gold"
+    lake.write_gold_prices(bars(spark, [("AAA", T1, None, 1)]), path)
+    built = bars(spark, [("AAA", T1, 9.0, 9), ("AAA", T2, 2.0, 2), (" AAA", T1, 3.0, 3), ("AAA", T3, 4.0, 4)])
+    assert [lake.add_missing_prices(spark, built, path) for _ in range(2)] == [3, 0]
+    rows = {(r["ticker"], r["close"]) for r in lake.read_gold_prices(spark, path).collect()}
+    assert rows == {("AAA", None), ("AAA", 2.0), (" AAA", 3.0), ("AAA", 4.0)}

@@ -118,3 +118,35 @@ def value_area(profile: DataFrame, share: float = 0.7) -> DataFrame:
                     F.greatest(F.col("POC_Price"), F.coalesce("_high", "POC_Price")).alias("value_area_high"),
                     (F.col("poc_volume") + F.coalesce("_added", zero)).alias("value_area_volume"),
                     "total_volume"))
+
+
+def poc_retests(bars: DataFrame) -> DataFrame:
+    """When the price first came back to each day's point of control.
+
+    A bar tests a level when its low and high, as price levels, enclose it on a
+    later UTC date. ``retest_ts`` is the first such bar's time, null while the
+    level is untested; ``trading_days`` counts the ticker's dates up to then, or
+    up to its last one. Each bar is only compared with its ticker's own levels,
+    at most one per date, and the next test comes from one pass over the dates of
+    each level.
+    """
+    dated = bars.withColumn("date", utc_date("ts"))
+    ticker_days = Window.partitionBy("ticker")
+    poc = (point_of_control(volume_profile(bars)).select("ticker", "date", "POC_Price")
+           .withColumn("day", F.row_number().over(ticker_days.orderBy("date")))
+           .withColumn("last_day", F.count(F.lit(1)).over(ticker_days)))
+    levels = poc.groupBy("ticker").agg(F.collect_set("POC_Price").alias("levels"))
+    finite = [~F.abs(c).isin(float("inf"), float("nan")) for c in ("low", "high")]
+    tests = (dated.where(finite[0] & finite[1])
+             .select("ticker", "date", "ts", price_level("low").alias("low"), price_level("high").alias("high"))
+             .join(levels, "ticker")
+             .select("ticker", "date", "ts", F.explode(F.filter("levels", lambda x: (x >= F.col("low")) & (x <= F.col("high")))).alias("POC_Price"))
+             .groupBy("ticker", "POC_Price", "date").agg(F.min("ts").alias("tested")))
+    # Newest first, the last test seen is the next one in time.
+    later = Window.partitionBy("ticker", "POC_Price").orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, -1)
+    found = (poc.where("POC_Price is not null").select("ticker", "POC_Price", "date", "day", "last_day")
+             .join(tests, ["ticker", "POC_Price", "date"], "full")
+             .withColumn("retest_ts", F.last("tested", ignorenulls=True).over(later)).where("day is not null"))
+    reached = poc.select("ticker", F.col("date").alias("_date"), F.col("day").alias("_day"))
+    return (found.withColumn("_date", utc_date("retest_ts")).join(reached, ["ticker", "_date"], "left")
+            .select("ticker", "date", "POC_Price", "retest_ts", (F.coalesce("_day", "last_day") - F.col("day")).cast("bigint").alias("trading_days")))

@@ -128,6 +128,12 @@ def poc_all_dates(spark: SparkSession, tables: str) -> DataFrame:
     return profile.point_of_control(profile.volume_profile(bars))
 
 
+def poc_retests(spark: SparkSession, tables: str) -> DataFrame:
+    """The first return to every day's point of control, or none so far."""
+    (bars,) = _tables(spark, tables, "lake_bars")
+    return profile.poc_retests(bars)
+
+
 def poc_value_area(spark: SparkSession, tables: str) -> DataFrame:
     """The 70% value area around the POC per ticker and date, over all stored bars."""
     (bars,) = _tables(spark, tables, "lake_bars")

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession, functions
 from tidemark.functions.text import trim_ticker
 from tidemark.functions.time import iso_text
 from tidemark.operators import ingest
+from tidemark.operators.bars import resample_bars
 from tidemark.operators.news import refile_tickers
 from tidemark.operators.profile import daily_poc, poc_report, point_of_control, volume_profile
 from tidemark.operators.trend import label_bars, news_signals, signal_report, signal_summary
@@ -214,6 +215,32 @@ def refresh_gold_news(spark: SparkSession, tables: str, lake_root: str | None =
     return lake.read_gold_news(spark, paths.gold_news)
 
 
+def undo_price_run(spark: SparkSession, tables: str, lake_root: str | None = None, *, run: int | None = None) -> DataFrame:
+    """Gold prices refreshed, then one download run taken back out, by default the last but one."""
+    bars, vendor = _tables(spark, tables, "lake_bars", "vendor_bars")
+    paths = _paths(spark, lake_root)
+    refresh_gold_prices(spark, tables, paths.root)
+    if run is None:
+        newest = vendor.select("batch_id").distinct().orderBy(F.desc("batch_id")).limit(2).collect()
+        if not newest:
+            return lake.read_gold_prices(spark, paths.gold_prices)
+        run = newest[-1]["batch_id"]
+    parsed = price_io.parse_prices(vendor)
+    others = parsed.where(~F.col("batch_id").eqNullSafe(run)).unionByName(bars, allowMissingColumns=True)
+    lake.undo_deliveries(spark, parsed.where(F.col("batch_id") == run), others, paths.gold_prices)
+    return lake.read_gold_prices(spark, paths.gold_prices)
+
+
+def backfill_gold_from_ticks(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
+    """Gold prices with bars built from trade prints wherever no bar was stored."""
+    bars, ticks = _tables(spark, tables, "lake_bars", "trade_ticks")
+    paths = _paths(spark, lake_root)
+    lake.init_lake(spark, paths.root, prices_seed=bars)
+    added = lake.add_missing_prices(spark, resample_bars(ticks), paths.gold_prices)
+    log.info("%d missing bars added to gold prices", added)
+    return lake.read_gold_prices(spark, paths.gold_prices)
+
+
 def rebuild_gold_prices(spark: SparkSession, tables: str, lake_root: str | None = None, *,
                         days: int = LOOKBACK_DAYS) -> DataFrame:
     """Gold prices written anew from all landed downloads, each with the look-back of its own time."""
@@ -254,7 +281,11 @@ def repair_news_tickers(spark: SparkSession, tables: str, lake_root: str | None
 def daily_features(spark: SparkSession, tables: str, lake_root: str | None = None) -> DataFrame:
     """Per ticker and date: close, volume, trend, point of control and news verdicts, written to the lake."""
     bars, news = _tables(spark, tables, "lake_bars", "lake_news")
-    path = _paths(spark, lake_root).daily_features
+    return write_daily_features(spark, bars, news, _paths(spark, lake_root).daily_features)
+
+
+def write_daily_features(spark: SparkSession, bars: DataFrame, news: DataFrame, path: str) -> DataFrame:
+    """Replace the features table at ``path`` by the features of these bars and headlines."""
     labelled = stage(spark, label_bars(bars), "judged-bars")
     latest = F.struct("ts", "raw_ticker")
     usable = F.col("close").isNotNull() & ~F.isnan("close")
@@ -396,3 +427,18 @@ def downloads_to_poc(spark: SparkSession, tables: str, lake_root: str | None = N
     paths = _paths(spark, lake_root)
     downloads_to_gold_prices(spark, tables, paths.root, as_of=as_of, days=days)
     return daily_poc(lake.read_gold_prices(spark, paths.gold_prices, with_load=True))
+
+
+def downloads_to_features(spark: SparkSession, tables: str, lake_root: str | None = None, *,
+                          as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Load price downloads and news payloads into gold, then bring the features table up to date.
+
+    Features are computed from all of gold, since a revised bar also changes the
+    averages and verdicts of later days. A second run changes nothing.
+    """
+    bars, news = _tables(spark, tables, "lake_bars", "lake_news")
+    root = _paths(spark, lake_root).root
+    lake.init_lake(spark, root, prices_seed=bars, news_seed=news)
+    gold_bars = downloads_to_gold_prices(spark, tables, root, as_of=as_of, days=days)
+    gold_news = payloads_to_gold_news(spark, tables, root, ingested_at=as_of)
+    return write_daily_features(spark, gold_bars, gold_news, LakePaths(root).daily_features)

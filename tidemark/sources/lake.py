@@ -156,6 +156,60 @@ def upsert_prices(spark: SparkSession, incoming: DataFrame, path: str) -> dict:
     return {"rejects": incoming.where(~keyed), "touched_dates": touched}
 
 
+def add_missing_prices(spark: SparkSession, bars: DataFrame, path: str) -> int:
+    """Append the bars whose (ticker, ts) gold prices lack; return how many.
+
+    Stored bars always win, also those without a close. Only the dates of ``bars``
+    are read, and no stored file is rewritten, so a load that stopped part-way is
+    finished by running it again.
+    """
+    keyed = bars.where("ticker is not null and ts is not null").select(*PRICE_COLUMNS).withColumn("date", utc_date("ts"))
+    with staged(spark, keyed, "candidate-prices") as candidates:
+        stored = (read_gold_prices(spark, path, with_load=True).join(candidates.select("date").distinct(), "date", "left_semi")
+                  .select("date", "ticker", "ts"))
+        with staged(spark, candidates.join(stored, ["date", "ticker", "ts"], "left_anti"), "missing-prices") as missing:
+            added = missing.count()
+            if added:
+                write_gold_prices(missing, path, mode="append")
+    return added
+
+
+def undo_deliveries(spark: SparkSession, bad: DataFrame, others: DataFrame, path: str) -> int:
+    """Take deliveries back out of gold prices as if they had never been loaded; return the dates touched.
+
+    ``bad`` holds the parsed bars to undo, ``others`` all other deliveries of gold,
+    its first stock included (without ``downloaded_at``, where it had none). For
+    every key in ``bad`` the winner among ``others`` comes back, or none. Other
+    rows stay. A second undo changes nothing.
+    """
+    cols = PRICE_COLUMNS + ["downloaded_at"]
+    keys = bad.where("ticker is not null and ts is not null").select("ticker", "ts", utc_date("ts").alias("date")).distinct()
+
+    def publish_into_gold(src: str) -> None:
+        write_gold_prices(spark.read.schema(GOLD_PRICES_STORED).parquet(src), path, mode="overwrite", dynamic=True)
+
+    finish_pending(spark, path, publish_into_gold)
+    with staged(spark, keys, "undone-keys") as undone, staged(spark, undone.select("date").distinct(), "touched-dates") as dates:
+        touched = dates.count()
+        if not touched:
+            return 0
+        gold = read_gold_prices(spark, path, with_load=True)
+        stay = gold.join(dates, "date", "left_semi").join(undone, ["ticker", "ts"], "left_anti")
+        back = select_winners(others.join(undone, ["ticker", "ts"], "left_semi"))
+        merged = stay.select(*cols).unionByName(back).withColumn("date", utc_date("ts"))
+        merged_path = work_dir(spark, "gold-prices-undo")
+        merged.write.mode("overwrite").parquet(merged_path)
+        if dates.join(spark.read.parquet(merged_path), "date", "left_anti").isEmpty():
+            publish(spark, path, merged_path, publish_into_gold)
+        else:
+            # A date without any bar left: replacing dates cannot empty one, so the whole table is written anew.
+            rest = gold.join(dates, "date", "left_anti").select(*cols, "date")
+            rest.write.mode("append").parquet(merged_path)
+            write_gold_prices(spark.read.schema(GOLD_PRICES_STORED).parquet(merged_path), path)
+        remove_own(spark, merged_path)
+    return touched
+
+
 def _without_time(lines: DataFrame) -> DataFrame:
     """Vendor bar lines whose time cannot be read, as they are stored."""
     return lines.where(parse_iso_timestamp("timestamp").isNull()).withColumn("downloaded_at", F.col("downloaded_at").cast("timestamp"))
