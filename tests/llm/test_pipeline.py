@@ -2,6 +2,8 @@
 
 import numpy as np
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tidemark.session import stage
 
@@ -24,7 +26,7 @@ def test_decisions_go_by_row_not_by_id(spark, tmp_path):
     tables = str(tmp_path)
     spark.createDataFrame([(i, 0, int(i < 80)) for i in range(160)], "doc_id long, quality int, toxic int").write.parquet(f"{tables}/labels.parquet")
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tables}/benchmark.parquet")
-    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long")
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in rows], "doc_id long, text string, n_chars long").withColumn("score", F.lit("own"))
     for name, step in corpus_pipeline.STAGES[:4]:
         docs = stage(spark, step(spark, docs, tables), "pipeline-test")
     left = [(r.doc_id, r.text) for r in docs.collect() if r.doc_id is None or r.doc_id >= 160]

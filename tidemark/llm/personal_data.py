@@ -219,26 +219,31 @@ def find_personal_data(docs: DataFrame, *, id_column: str = "doc_id", text_colum
                     F.coalesce("spans", F.array().cast(span)).alias("spans")))
 
 
-def _mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        out = []
-        for text, spans in zip(batch["text"].to_pylist(), batch["spans"].to_pylist()):
-            if text and spans:
-                pieces, at = [], 0
-                for s in spans:
-                    if s["start"] >= at:
-                        pieces += [text[at:s["start"]], f"<{KINDS[s['kind']]}>"]
-                    at = max(at, s["end"])
-                text = "".join([*pieces, text[at:]])
-            out.append(text)
-        yield pa.RecordBatch.from_arrays([batch["id"], pa.array(out, pa.string())], ["id", "text"])
+def mask_texts(found: DataFrame, *, text_column: str = "text") -> DataFrame:
+    """``found`` without its ``spans``, with each of them replaced in the text by its kind, as in ``<email>``.
 
+    Of overlapping spans the first one names the kind. Null texts stay null, and
+    so do all other columns.
+    """
+    columns = [c for c in found.columns if c != "spans"]
 
-def sanitise(found: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(id, text)`` with every span of :func:`find_personal_data` replaced by its kind, as in ``<email>``.
+    def mask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for text, spans in zip(batch[text_column].to_pylist(), batch["spans"].to_pylist()):
+                if text and spans:
+                    pieces, at = [], 0
+                    for s in spans:
+                        if s["start"] >= at:
+                            pieces += [text[at:s["start"]], f"<{KINDS[s['kind']]}>"]
+                        at = max(at, s["end"])
+                    text = "".join([*pieces, text[at:]])
+                out.append(text)
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.string()) if c == text_column else batch[c] for c in columns], columns)
 
-    Of overlapping spans the first one names the kind. Null texts stay null.
-    """
-    kind = found.schema[id_column].dataType.simpleString()
-    return (found.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), "spans")
-            .mapInArrow(_mask, f"id {kind}, text string").withColumnsRenamed({"id": id_column, "text": text_column}))
+    return found.mapInArrow(mask, found.select(columns).schema)
+
+
+def sanitise(found: DataFrame, *, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``(id, text)`` with every span of :func:`find_personal_data` replaced by its kind."""
+    return mask_texts(found.select(id_column, text_column, "spans"), text_column=text_column)

@@ -42,7 +42,7 @@ def archive_pages(spark: SparkSession, tables: str) -> DataFrame:
 
 def judge_page_urls(spark: SparkSession, tables: str) -> DataFrame:
     """Decides for every page whether its address is allowed, by rule or by alias."""
-    pages = read_table(spark, tables, "pages")
+    pages = read_table(spark, tables, "pages").select("page_id", "url", "html")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     verdicts = url_rules.judge_urls(pages, rules, url_rules.link_edges(pages)).withColumnRenamed("url", "judged")
     return (pages.join(verdicts, F.col("url").eqNullSafe(F.col("judged")), "left")
