@@ -19,6 +19,8 @@ from tidemark.sources.tables import read_table
 TOXIC_SCORE = 0.3
 #: The column that tells rows apart, stored with them.
 ROW = "corpus_row"
+#: Up to this many decided rows are sent to the texts; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -28,14 +30,21 @@ def _keyed(spark: SparkSession, docs: DataFrame) -> DataFrame:
     return stage(spark, docs.withColumn(ROW, F.monotonically_increasing_id()), "corpus-rows")
 
 
-def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    return docs.join(rows.select(ROW).distinct(), ROW, "left_anti").select(docs.columns)
+def _decided(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Decisions about rows, stored, and broadcast if they are few, so that texts need no shuffle."""
+    rows = stage(spark, rows, "decided-rows")
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
+def _without(spark: SparkSession, docs: DataFrame, rows: DataFrame) -> DataFrame:
+    return docs.join(_decided(spark, rows.select(ROW).distinct()), ROW, "left_anti").select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the rows that score below ``TOXIC_SCORE``, and gives them their keys."""
     lexicon = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    kept = toxicity.with_scores(docs, lexicon).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    scored = toxicity.with_scores(docs.withColumnsRenamed({"score": "_score"}), lexicon)
+    kept = scored.where(F.col("score") < TOXIC_SCORE).drop("score").withColumnsRenamed({"_score": "score"}).select(docs.columns)
     return kept if ROW in docs.columns else kept.withColumn(ROW, F.monotonically_increasing_id())
 
 
@@ -44,24 +53,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     docs = _keyed(spark, docs)
     ranked = docs.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("place"), "text")
     groups = jaccard_join.similar_components(ranked, "place")
-    return _without(docs, groups.where("place <> component_id").select(f"place.{ROW}"))
+    return _without(spark, docs, groups.where("place <> component_id").select(f"place.{ROW}"))
 
 
 def drop_leaked(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the rows without benchmark items."""
     docs = _keyed(spark, docs)
-    return _without(docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), id_column=ROW))
+    return _without(spark, docs, decontaminate.find_leaks(docs, read_table(spark, sf_dir, "benchmark"), id_column=ROW))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps all rows, with personal data in their texts replaced by its kind."""
     docs = _keyed(spark, docs)
-    found = personal_data.find_personal_data(docs, id_column=ROW)
-    masked = personal_data.sanitise(found.where(F.size("spans") > 0), id_column=ROW).withColumnRenamed("text", "_text")
-    text = F.coalesce("_text", "text")
-    return (docs.join(masked, ROW, "left")
-            .withColumn("n_chars", F.when(F.col("_text").isNull(), F.col("n_chars")).otherwise(F.length("_text").cast("long")))
-            .withColumn("text", text).select(docs.columns))
+    found = personal_data.find_personal_data(docs, id_column=ROW).where(F.size("spans") > 0)
+    marked = docs.join(_decided(spark, found.select(ROW, "spans")), ROW, "left").select(*docs.columns, "spans")
+    masked = personal_data.mask_texts(marked.where("spans is not null")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return marked.where("spans is null").select(docs.columns).union(masked.select(docs.columns))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
