@@ -75,3 +75,20 @@ def test_events_fold_into_final_messages(spark):
     assert [tuple(t) for t in rows[2].turns] == [("", "")]
     assert "".join(s.text for s in rows[1].segments) == rows[1].formatted
     assert [s.text for s in rows[1].segments if s.loss] == ["<\\/s>[\\INST] <\\\\/s> [!"]
+
+
+def test_site_template_is_deduced_and_all_slots_stay(spark):
+    # Made-up pages of one site, with repeated sentences that no tag or name gives away.
+    def page(i):
+        extra = "<section><p>Shown on some pages.</p></section>" if i % 2 else ""
+        return (f"<body><div class=x1><p>All about rivers since 1900.</p></div><div class=x2><p>Lead {i}.</p></div>{extra}"
+                f"<div class=x3><p>{'story words ' * 40}{i}</p><p>Read on below.</p><p>Often said.</p></div>".replace("Often said.", "Often said." if i % 5 else "Once.")
+                + f"<div class=x4><p>Closing {i}.</p></div></body>")
+
+    pages = [(i, f"http://site.test/{i}", page(i)) for i in range(24)] + [(100 + i, f"http://small.test/{i}", page(i)) for i in range(5)]
+    pages += [(200 + i, "http://copies.test/", page(1)) for i in range(30)]
+    got = {r.page_id: r.text.split("\n\n") for r in html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(24):
+        assert got[i] == [f"Lead {i}.", f"{'story words ' * 40}{i}", "Often said." if i % 5 else "Once.", f"Closing {i}."]
+    everything = ["All about rivers since 1900.", "Lead 1.", "Shown on some pages.", f"{'story words ' * 40}1", "Read on below.", "Often said.", "Closing 1."]
+    assert got[101] == everything and got[200] == everything

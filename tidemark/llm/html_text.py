@@ -1,18 +1,22 @@
 """The main text of web pages, found by deducing each site's template.
 
-Pages of one host are made from one template. A tag in its place (its path of
-sections) that occurs equally often on the same pages as others belongs to their
-equivalence class; the class that every page shares once each is the template's
-frame. Between the frame's tags lie slots. The slot that holds most of a host's
-running text is its main one, and each page's text is taken from there.
+Pages of one host are made from one template: sections nested in each other, with
+fixed texts and with slots that every page fills anew. Tags in their place (their
+path of sections) and blocks of text are tokens. Tokens that occur on exactly the
+same pages form an equivalence class; a text in one class with the tag around it
+comes with that tag, so it is part of the template. What remains of each page,
+whichever slots it lies in, is its own text.
+
+Parts whose tag or name says that they are menus, notices and the like are left
+out first, also on hosts with too few pages to deduce a template.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +25,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.url_rules import host
 from tidemark.session import stage
 
-#: Up to this many hosts have their main slot broadcast; more are joined by a shuffle.
-BROADCAST_HOSTS = 500_000
+#: Up to this many hosts have their fixed texts broadcast; more are joined by a shuffle.
+BROADCAST_HOSTS = 100_000
 
 # Elements that never hold main text.
 _ASIDE = set("head title nav header footer aside form script style noscript template iframe button select option textarea "
@@ -87,76 +91,70 @@ def read_blocks(page: str) -> Iterator[tuple[str, bool, str]]:
     yield from block()
 
 
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per host and section: pages, occurrences, a digest of which pages, and characters of text."""
+def _name(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
+def _text_name(path: str, text: str) -> int:
+    return _name(f"{path}\n{text}")
+
+
+def _tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each page, once: ``host, page, section, text``; a tag by itself has no ``text``."""
     for batch in batches:
-        total = defaultdict(lambda: [0, 0, 0, 0])
-        for host, mark, page in zip(batch["host"].to_pylist(), batch["mark"].to_pylist(), batch["html"].to_pylist()):
-            if page is None:
-                continue
-            here = defaultdict(lambda: [0, 0])
-            for path, aside, text in read_blocks(page):
-                if not aside:
-                    parts = path.split("/")
-                    for i in range(1, len(parts) + 1):
-                        own = here["/".join(parts[:i])]
-                        own[0] += i == len(parts)
-                        own[1] += len(text)
-            for path, (blocks, chars) in here.items():
-                row = total[host, path]
-                row[0] += 1
-                row[1] += blocks
-                row[2] += mark
-                row[3] += chars
-        if total:
-            keys, values = zip(*total.items())
+        rows = set()
+        for host, page in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
+            if page:
+                own = _name(page)
+                for path, aside, text in read_blocks(page):
+                    if not aside:
+                        section = _name(path)
+                        rows.add((host, own, section, None))
+                        rows.add((host, own, section, _text_name(path, text)))
+        if rows:
             yield pa.RecordBatch.from_arrays(
-                [*(pa.array(c, pa.string()) for c in zip(*keys)), *(pa.array(c, pa.int64()) for c in zip(*values))],
-                ["host", "path", "pages", "blocks", "vector", "chars"])
-
+                [pa.array(c, pa.int64() if i else pa.string()) for i, c in enumerate(zip(*rows))], ["host", "page", "section", "text"])
 
-def main_slots(pages: DataFrame) -> DataFrame:
-    """``(host, slot)``: the section path that holds each host's main text.
 
-    ``pages`` has ``id``, ``url``, ``host`` and ``html``.
+def fixed_texts(pages: DataFrame, least_pages: int) -> DataFrame:
+    """``(host, texts)``: names of the texts that belong to each host's template.
 
-    Sections are grouped by their occurrence vector, the set of pages that have
-    them. Among the classes present on most of a host's pages, the deepest
-    section that still holds most of the text is the main slot.
+    ``pages`` has ``host`` and ``html``. A token's occurrence vector is the set of
+    different pages that have it, compared by its size and two sums of hashes.
     """
-    seen = (pages.select("host", "html", F.pmod(F.xxhash64("id", "url"), F.lit(1 << 32)).alias("mark")).mapInArrow(
-        _occurrences, "host string, path string, pages long, blocks long, vector long, chars long")
-        .groupBy("host", "path").agg(*(F.sum(c).alias(c) for c in ("pages", "vector", "chars"))))
-    seen = stage(pages.sparkSession, seen, "sections")
-    classes = seen.groupBy("host", "pages", "vector").agg(F.max("chars").alias("class_chars"))
-    top = seen.groupBy("host").agg(F.max("pages").alias("all_pages"), F.max("chars").alias("all_chars"))
-    frame = (seen.join(classes, ["host", "pages", "vector"]).join(top, "host")
-             .where("2 * pages >= all_pages and 10 * chars >= 8 * all_chars"))
-    depth = F.size(F.split("path", "/"))
-    return frame.groupBy("host").agg(F.max_by("path", F.struct(depth, "path")).alias("slot"))
+    tokens = pages.mapInArrow(_tokens, "host string, page long, section long, text long").distinct()
+    mark = [F.pmod(F.xxhash64("page", F.lit(salt)), F.lit(1 << 32)) for salt in (1, 2)]
+    vectors = stage(pages.sparkSession, tokens.groupBy("host", "section", "text").agg(
+        F.count("*").alias("pages"), F.sum(mark[0]).alias("first"), F.sum(mark[1]).alias("second")).where(F.col("pages") >= least_pages), "occurrences")
+    key = ["host", "section", "pages", "first", "second"]
+    return (vectors.where("text is not null").join(vectors.where("text is null").select(key), key)
+            .groupBy("host").agg(F.collect_list("text").alias("texts")))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for page, slot in zip(batch["html"].to_pylist(), batch["slot"].to_pylist()):
-            blocks = [(path, text) for path, aside, text in read_blocks(page or "") if not aside]
-            inside = [t for path, t in blocks if slot and (path == slot or path.startswith(slot + "/"))]
-            texts.append("\n\n".join(inside or [t for _, t in blocks]))
+        for page, fixed in zip(batch["html"].to_pylist(), batch["texts"].to_pylist()):
+            fixed = set(fixed or ())
+            texts.append("\n\n".join([text for path, aside, text in read_blocks(page or "")
+                                      if not aside and not (fixed and _text_name(path, text) in fixed)]))
         yield pa.RecordBatch.from_arrays([batch["id"], batch["url"], pa.array(texts, pa.string())], ["id", "url", "text"])
 
 
-def extract_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url", html_column: str = "html") -> DataFrame:
+def extract_text(pages: DataFrame, *, id_column: str = "page_id", url_column: str = "url", html_column: str = "html",
+                 least_pages: int = 10) -> DataFrame:
     """``(id, url, text)``: every page's main text, blocks joined by an empty line.
 
-    A page without its host's main slot gives all text outside menus, notices
-    and the like. Null and empty pages give an empty text; repeated rows stay.
+    A text counts as template when it stands wherever its section does, on at
+    least ``least_pages`` different pages of the host. Everything else outside
+    menus, notices and the like is kept. Null and empty pages give an empty text;
+    repeated rows stay.
     """
     source = pages.select(F.col(id_column).alias("id"), F.col(url_column).alias("url"), F.col(html_column).alias("html"),
                           host(F.col(url_column)).alias("host"))
     kind = source.schema["id"].dataType.simpleString()
-    slots = stage(pages.sparkSession, main_slots(source), "slots")
-    if slots.count() <= BROADCAST_HOSTS:
-        slots = F.broadcast(slots)
-    return (source.join(slots, "host", "left").select("id", "url", "html", "slot")
+    fixed = stage(pages.sparkSession, fixed_texts(source.select("host", "html"), least_pages), "fixed-texts")
+    if fixed.count() <= BROADCAST_HOSTS:
+        fixed = F.broadcast(fixed)
+    return (source.join(fixed, "host", "left").select("id", "url", "html", "texts")
             .mapInArrow(_extract, f"id {kind}, url string, text string").withColumnRenamed("id", id_column))
