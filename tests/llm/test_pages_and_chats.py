@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import time
 
 from pyspark.sql import functions as F
 
@@ -92,3 +93,13 @@ def test_site_template_is_deduced_and_all_slots_stay(spark):
         assert got[i] == [f"Lead {i}.", f"{'story words ' * 40}{i}", "Often said." if i % 5 else "Once.", f"Closing {i}."]
     everything = ["All about rivers since 1900.", "Lead 1.", "Shown on some pages.", f"{'story words ' * 40}1", "Read on below.", "Often said.", "Closing 1."]
     assert got[101] == everything and got[200] == everything
+
+
+def test_messages_of_many_pieces_fold_quickly(spark):
+    pieces = spark.range(40_000).select(
+        F.lit(1).alias("conversation"), F.lit(1).alias("message"), F.col("id").alias("seq"), F.lit("delta").alias("kind"),
+        F.when(F.col("id") == 0, "user").alias("role"), F.concat(F.col("id").cast("string"), F.lit(" ")).alias("text"))
+    began = time.monotonic()
+    row = chat.fold_events(pieces.union(pieces)).first()
+    assert row.text == "".join(f"{i} " for i in range(40_000)) and row.role == "user"
+    assert time.monotonic() - began < 40

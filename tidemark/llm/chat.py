@@ -36,8 +36,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     own text; any other kind, null included, appends. An event delivered twice
     counts once, null text is empty, and the first role that is not null holds.
     """
-    steps = F.array_sort(F.array_distinct(F.collect_list(F.struct("seq", "kind", "text", "role"))))
-    folded = events.groupBy("conversation", "message").agg(steps.alias("steps"))
+    steps = F.array_sort(F.collect_list(F.struct("seq", "kind", "text", "role")))
+    folded = events.groupBy("conversation", "message").agg(steps.alias("sorted"))
+    # Sorted, copies of an event stand next to each other.
+    first = F.filter("sorted", lambda e, i: (i == 0) | ~e.eqNullSafe(F.get(F.col("sorted"), i - 1)))
+    folded = folded.withColumn("steps", first)
     restart = F.array_max(F.transform("steps", lambda e, i: F.when(e["kind"].isin("edit", "regenerate"), i).otherwise(0)))
     folded = folded.withColumn("restart", restart)
     live = F.slice("steps", F.col("restart") + 1, F.size("steps"))
