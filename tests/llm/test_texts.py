@@ -191,7 +191,7 @@ def test_bitmaps_never_hide_a_possible_partner():
     # Made-up bitmaps that differ in the first and last bit of one long, a negative number.
     bits = np.zeros((2, jaccard_join._BITMAP_LONGS), np.int64)
     bits[1, 0] = np.iinfo(np.int64).min + 1
-    cell = pa.RecordBatch.from_pydict({"cell": [1, 1], "block": [0, 0], "node": [7, 8], "component": [7, 8], "size": [100, 100],
+    cell = pa.RecordBatch.from_pydict({"cell": [1, 1], "tile": [5, 5], "block": [0, 0], "node": [7, 8], "component": [7, 8], "size": [100, 100],
                                        "bits": bits.tolist()})
     found = [row for batch in jaccard_join._meetings(80, 100, 2)(iter([cell])) for row in batch.to_pylist()]
     assert {(r["a"], r["b"]) for r in found} == {(7, 8)}

@@ -17,9 +17,10 @@ equal members are one tile. Within a tile every node is compared with one pivot,
 which joins most groups of near copies at a cost in proportion to their size.
 Where this leaves a tile's nodes in different components, each node proposes the
 few nodes of other components that are nearest by bitmap. Links found among
-these merge components, and the search repeats until no node has left out a
-possible partner, so no link between components is missed while a large group
-needs far fewer exact intersections than it has pairs.
+these merge components, and the search repeats in the tiles where some node has
+left out a possible partner, until there are none. So no link between components
+is missed, while a large group needs far fewer exact intersections than it has
+pairs. Only the shingle arrays of nodes that some pair names are ever shuffled.
 """
 
 from __future__ import annotations
@@ -175,10 +176,10 @@ def _meetings(similar: int, of: int, nearest: int):
     """A task function that compares all nodes of a cell by bitmap.
 
     It gives each node's ``nearest`` partners among those of other components
-    that could link, and whether there were more. Rows come sorted by cell; a
+    that could link, and the tile if there were more. Rows come sorted by cell; a
     cell has one block of nodes or two.
     """
-    def compare(block: np.ndarray, node: np.ndarray, component: np.ndarray, size: np.ndarray, bits: np.ndarray):
+    def compare(tile: np.ndarray, block: np.ndarray, node: np.ndarray, component: np.ndarray, size: np.ndarray, bits: np.ndarray):
         left = np.flatnonzero(block == block.min())
         right = np.flatnonzero(block == block.max())
         for k in range(0, len(left), 256):
@@ -195,7 +196,7 @@ def _meetings(similar: int, of: int, nearest: int):
                 room[more] = False
                 room[np.flatnonzero(more)[:, None], near] = True
             i, j = np.nonzero(room)
-            yield node[some[i]], node[right[j]], more[i]
+            yield node[some[i]], node[right[j]], tile[some[i]], more[i]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] | None = None
@@ -203,13 +204,13 @@ def _meetings(similar: int, of: int, nearest: int):
         def cells(columns: list[np.ndarray], cuts: list[int]) -> Iterator[pa.RecordBatch]:
             found = [pair for x, y in zip(cuts[:-1], cuts[1:]) if y - x > 1 for pair in compare(*(c[x:y] for c in columns[1:]))]
             if found:
-                a, b, more = (np.concatenate(side) for side in zip(*found))
+                a, b, tile, more = (np.concatenate(side) for side in zip(*found))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(more)], ["a", "b", "more"])
+                    [pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(tile, mask=~more)], ["a", "b", "unfinished"])
 
         for batch in batches:
             # Bits are counted on unsigned numbers: numpy counts those of a negative number's absolute value.
-            rows = [batch[c].to_numpy() for c in ("cell", "block", "node", "component", "size")]
+            rows = [batch[c].to_numpy() for c in ("cell", "tile", "block", "node", "component", "size")]
             rows.append(batch["bits"].flatten().to_numpy().view(np.uint64).reshape(-1, _BITMAP_LONGS))
             if held is not None:
                 rows = [np.concatenate(pair) for pair in zip(held, rows)]
@@ -226,7 +227,10 @@ def _links(overlap, similar: int, of: int):
 
 
 def _meet(members: DataFrame, facts: DataFrame, found: DataFrame, similar: int, of: int, nearest: int) -> DataFrame:
-    """Pairs (a, b) that share a tile, lie in different components and could link, with ``more`` as above."""
+    """Pairs (a, b) that share a tile, lie in different components and could link.
+
+    ``unfinished`` names the tile where a node has more such partners than these.
+    """
     placed = (members.select("tile", "node").join(found, "node", "left")
               .select("tile", "node", F.coalesce("component", "node").alias("component")))
     open_tiles = placed.groupBy("tile").agg(
@@ -237,9 +241,9 @@ def _meet(members: DataFrame, facts: DataFrame, found: DataFrame, similar: int,
              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("cell", F.xxhash64("tile", F.least("block", "other"), F.greatest("block", "other")))
-             .join(facts, "node").select("cell", "block", "node", "component", "size", "bits"))
+             .join(facts, "node").select("cell", "tile", "block", "node", "component", "size", "bits"))
     return (cells.repartition("cell").sortWithinPartitions("cell")
-            .mapInArrow(_meetings(similar, of, nearest), "a long, b long, more boolean"))
+            .mapInArrow(_meetings(similar, of, nearest), "a long, b long, unfinished long"))
 
 
 def _merged(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -297,14 +301,20 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     members = stage(spark, rows.join(kept, "tile").distinct(), "tiles")
     nodes = stage(spark, distinct.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
     arrays = stage(spark, texts_of(nodes).mapInArrow(
-        _shingles(shingle_words), "node long, size long, bits array<long>, shingles array<long>").dropDuplicates(["node"]), "shingles")
+        _shingles(shingle_words), "node long, size long, bits array<long>, shingles array<long>"), "shingles")
+    if arrays.count() > nodes.count():  # ids were repeated, so some texts were read for several nodes
+        arrays = stage(spark, arrays.dropDuplicates(["node"]), "shingles")
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*(F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in table.columns))
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that link, by exact intersection."""
-        sized = arrays.drop("bits")
+        pairs = stage(spark, pairs, "candidates")
+        named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        if pairs.count() <= BROADCAST_IDS // 2:
+            named = F.broadcast(named)
+        sized = arrays.drop("bits").join(named, "node", "left_semi")
         both = pairs.join(side(sized, "a"), "a").join(side(sized, "b"), "b")
         overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
         return both.where(_links(overlap, similar, of)).select("a", "b")
@@ -324,8 +334,10 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         joined = not more.isEmpty()
         if joined:
             found = stage(spark, _merged(found, more), "linked")
-        if met.where("more").isEmpty():
+        unfinished = met.select(F.col("unfinished").alias("tile")).dropna().distinct()
+        if unfinished.isEmpty():
             break
+        members = stage(spark, members.join(unfinished, "tile", "left_semi"), "tiles")
         if not joined:
             nearest *= 64
 
