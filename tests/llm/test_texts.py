@@ -57,6 +57,14 @@ def test_components_equal_those_of_all_pairs(spark, texts, size, similar):
     assert sorted(map(tuple, got)) == [(i, len(s), r) for i, (s, r) in enumerate(zip(sets, root))]
 
 
+def test_long_texts_link_across_bitmap_lengths(spark):
+    # Made-up texts of 4,080 and 4,110 words, whose wide bitmaps hold 128 and 256 longs, and an unlike one.
+    base = [f"w{i}" for i in range(4110)]
+    texts = [" ".join(base[:4080]), " ".join(base), " ".join(base[:2000] + [f"v{i}" for i in range(2100)])]
+    rows = jaccard_join.similar_components(frame(spark, texts)).orderBy("doc_id").collect()
+    assert [r.component_id for r in rows] == [0, 0, 2]
+
+
 def test_a_large_tile_is_compared_in_blocks(spark, texts, monkeypatch):
     whole = sorted(map(tuple, jaccard_join.similar_components(frame(spark, texts)).collect()))
     monkeypatch.setattr(jaccard_join, "CELL_NODES", 2)

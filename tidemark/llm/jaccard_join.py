@@ -9,7 +9,9 @@ How a pair is found without comparing all pairs, and without losing one:
    document joins one tile per segment, named by the segment's content.
 2. **Bitmaps.** Every set has a bitmap of hashed shingles. A bit that only one
    of two sets has proves a shingle that the other lacks, which bounds the
-   overlap from above and drops most false candidates cheaply.
+   overlap from above and drops most false candidates cheaply. All nodes of a
+   tile meet by short bitmaps of one length; the pairs left over are tried once
+   more by bitmaps that grow with the set, which tell long texts apart.
 3. **Exact intersection** of the remaining pairs' shingle arrays.
 
 Copies collapse first: documents with equal sets are one node, and tiles with
@@ -30,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.components import connected_components
@@ -50,6 +52,10 @@ NEAREST = 2
 BROADCAST_IDS = 1_000_000
 
 
+#: What is known of a tile's members besides the smallest.
+_PART = pa.struct([(name, pa.int64()) for name in ("last", "nodes", "digest", "total")])
+
+
 class Bands:
     """Set-size bands and, per band, how far apart similar sets can be."""
 
@@ -118,6 +124,21 @@ def _bitmaps(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
+def _wide_bitmaps(sets: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bitmaps with two to four bits per shingle, a power of two of longs each, and where each begins."""
+    size = np.diff(at)
+    power = np.ceil(np.log2(np.maximum(size / 32, 1))).astype(np.uint64)
+    begin = np.concatenate(([0], np.cumsum(1 << power.astype(np.int64))))
+    out = np.zeros(begin[-1], np.uint64)
+    if len(sets):
+        # A shingle's highest bits choose its long, so neighbouring longs merge into those of a bitmap half as long.
+        column = (sets >> np.uint64(1)) >> (np.uint64(63) - np.repeat(power, size))
+        cell = np.repeat(begin[:-1], size) + column.astype(np.int64)
+        cut = np.flatnonzero(np.concatenate(([True], cell[1:] != cell[:-1])))
+        out[cell[cut]] = np.bitwise_or.reduceat(np.uint64(1) << (sets & np.uint64(63)), cut)
+    return out, begin
+
+
 def _nodes(sets: np.ndarray, at: np.ndarray) -> np.ndarray:
     """A digest of each whole set; documents with equal sets share it."""
     total = np.concatenate(([np.uint64(0)], np.cumsum(mix(sets ^ np.uint64(0xC0FFEE)))))[at]
@@ -151,6 +172,31 @@ def _tile_rows(size: int, bands: Bands):
     return run
 
 
+def _tile_parts(size: int, bands: Bands):
+    """Tile rows with the members of each run of texts combined, so that a tile shared by many takes few rows.
+
+    A tile with one member in the run, as most have, is only named with its node.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _tile_rows(size, bands)(batches):
+            node, tile = rows["node"].to_numpy(), rows["tile"].to_numpy()
+            if not len(tile):
+                continue
+            order = np.argsort(tile, kind="stable")
+            cut = np.flatnonzero(np.concatenate(([True], np.diff(tile[order]) != 0)))
+            count = np.diff(np.append(cut, len(tile)))
+            lone = np.sort(order[cut[count == 1]])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tile[lone]), pa.array(node[lone]), pa.nulls(len(lone), _PART)], ["tile", "node", "part"])
+            ordered, several = node[order], count > 1
+            part = [np.maximum.reduceat(ordered, cut), count, np.bitwise_xor.reduceat(ordered, cut),
+                    np.add.reduceat((ordered.view(np.uint64) >> np.uint64(32)).view(np.int64), cut)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(tile[order[cut]][several]), pa.array(np.minimum.reduceat(ordered, cut)[several]),
+                 pa.StructArray.from_arrays([pa.array(c[several]) for c in part], fields=list(_PART))], ["tile", "node", "part"])
+    return run
+
+
 def _shingles(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -158,16 +204,30 @@ def _shingles(size: int):
                 words = split_words(data, offsets)
                 sets, at = shingle_sets(words, words.hashes(lower=True), size)
                 bits = _bitmaps(sets, at)
+                wide, begin = _wide_bitmaps(sets, at)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_nodes(sets, at)), pa.array(np.diff(at)),
-                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS), _lists(sets, at)],
-                    ["node", "size", "bits", "shingles"])
+                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS),
+                     _lists(wide, begin), _lists(sets, at)],
+                    ["node", "size", "bits", "wide_bits", "shingles"])
     return run
 
 
-def _could_link(similar: int, of: int):
+def _halved(bits: Column) -> Column:
+    """A wide bitmap with neighbouring longs merged."""
+    return F.zip_with(F.filter(bits, lambda x, i: i % 2 == 0), F.filter(bits, lambda x, i: i % 2 == 1), lambda x, y: x.bitwiseOR(y))
+
+
+def _could_link_wide(similar: int, of: int) -> Column:
+    """The same by wide bitmaps; sides whose lengths differ by more than one halving are left to the exact test."""
+    a, b = F.col("a_wide_bits"), F.col("b_wide_bits")
+    return F.coalesce(_could_link(similar, of, F.when(F.size(a) > F.size(b), _halved(a)).otherwise(a),
+                                  F.when(F.size(b) > F.size(a), _halved(b)).otherwise(b)), F.lit(True))
+
+
+def _could_link(similar: int, of: int, a_bits: Column | str = "a_bits", b_bits: Column | str = "b_bits") -> Column:
     """Whether bitmaps leave room for a link between sides a and b."""
-    apart = F.zip_with("a_bits", "b_bits", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    apart = F.zip_with(a_bits, b_bits, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
     differ = F.aggregate(apart, F.lit(0), lambda total, n: total + n)
     return (of + similar) * differ <= (of - similar) * (F.col("a_size") + F.col("b_size"))
 
@@ -289,11 +349,15 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     # Tiles are computed anew for each of their two uses: they take more room than the texts.
     # Repeated texts do no harm there, so texts are never shuffled to be rid of them.
     few = distinct.count() <= BROADCAST_IDS
-    rows = (texts_of(distinct) if few else source.select("text")).mapInArrow(_tile_rows(shingle_words, bands), "node long, tile long")
-    hashed = F.xxhash64("node")
-    shared = rows.groupBy("tile").agg(
-        F.min("node").alias("pivot"), F.max("node").alias("last"), F.count("*").alias("nodes"),
-        F.bit_xor(hashed).alias("digest"), F.sum(F.shiftrightunsigned(hashed, 32)).alias("total")).where("pivot < last")
+    texts = texts_of(distinct) if few else source.select("text")
+    rows = texts.mapInArrow(_tile_rows(shingle_words, bands), "node long, tile long")
+    # Parts are combined by run already, so an aggregate before the shuffle would find little and spill.
+    parts = texts.mapInArrow(_tile_parts(shingle_words, bands),
+                             "tile long, node long, part struct<last: long, nodes: long, digest: long, total: long>").repartition("tile")
+    shared = parts.groupBy("tile").agg(
+        F.min("node").alias("pivot"), F.max(F.coalesce("part.last", "node")).alias("last"),
+        F.sum(F.coalesce("part.nodes", F.lit(1))).alias("nodes"), F.bit_xor(F.coalesce("part.digest", "node")).alias("digest"),
+        F.sum(F.coalesce("part.total", F.shiftrightunsigned("node", 32))).alias("total")).where("pivot < last")
     kept = stage(spark, shared.groupBy("pivot", "last", "nodes", "digest", "total").agg(F.min("tile").alias("tile"))
                  .select("tile", "pivot"), "kept-tiles")
     # Most tiles have one member. Where the others are few, their rows are picked without a shuffle of all rows.
@@ -301,25 +365,28 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     members = stage(spark, rows.join(kept, "tile").distinct(), "tiles")
     nodes = stage(spark, distinct.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
     arrays = stage(spark, texts_of(nodes).mapInArrow(
-        _shingles(shingle_words), "node long, size long, bits array<long>, shingles array<long>"), "shingles")
+        _shingles(shingle_words), "node long, size long, bits array<long>, wide_bits array<long>, shingles array<long>"), "shingles")
     if arrays.count() > nodes.count():  # ids were repeated, so some texts were read for several nodes
         arrays = stage(spark, arrays.dropDuplicates(["node"]), "shingles")
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*(F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in table.columns))
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        """The pairs (a, b) that link, by exact intersection."""
+    def compared(pairs: DataFrame, column: str, holds: Column) -> DataFrame:
+        """The pairs (a, b) for which ``holds``, given both sides' ``column``; only nodes of pairs are shuffled."""
         pairs = stage(spark, pairs, "candidates")
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         if pairs.count() <= BROADCAST_IDS // 2:
             named = F.broadcast(named)
-        sized = arrays.drop("bits").join(named, "node", "left_semi")
-        both = pairs.join(side(sized, "a"), "a").join(side(sized, "b"), "b")
+        needed = arrays.select("node", "size", column).join(named, "node", "left_semi")
+        return pairs.join(side(needed, "a"), "a").join(side(needed, "b"), "b").where(holds).select("a", "b")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) that link, by exact intersection of those that wide bitmaps leave."""
         overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        return both.where(_links(overlap, similar, of)).select("a", "b")
+        return compared(compared(pairs, "wide_bits", _could_link_wide(similar, of)), "shingles", _links(overlap, similar, of))
 
-    facts = arrays.drop("shingles")
+    facts = arrays.select("node", "size", "bits")
     near = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     near = (near.join(side(facts, "a"), "a").join(side(facts, "b"), "b")
             .where(_could_link(similar, of)).select("a", "b"))
