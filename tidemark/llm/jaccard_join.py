@@ -197,19 +197,28 @@ def _tile_parts(size: int, bands: Bands):
     return run
 
 
-def _shingles(size: int):
+def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in text_runs(batch["text"]):
                 words = split_words(data, offsets)
                 sets, at = shingle_sets(words, words.hashes(lower=True), size)
                 bits = _bitmaps(sets, at)
-                wide, begin = _wide_bitmaps(sets, at)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(_nodes(sets, at)), pa.array(np.diff(at)),
-                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS),
-                     _lists(wide, begin), _lists(sets, at)],
-                    ["node", "size", "bits", "wide_bits", "shingles"])
+                     _lists(bits.reshape(-1), np.arange(len(bits) + 1) * _BITMAP_LONGS), _lists(*_wide_bitmaps(sets, at))],
+                    ["node", "size", "bits", "wide_bits"])
+    return run
+
+
+def _shingles(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, _, data, offsets in text_runs(batch["text"]):
+                words = split_words(data, offsets)
+                sets, at = shingle_sets(words, words.hashes(lower=True), size)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(_nodes(sets, at)), pa.array(np.diff(at)), _lists(sets, at)], ["node", "size", "shingles"])
     return run
 
 
@@ -364,29 +373,38 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     kept = F.broadcast(kept) if kept.count() <= BROADCAST_IDS else kept.hint("shuffle_hash")
     members = stage(spark, rows.join(kept, "tile").distinct(), "tiles")
     nodes = stage(spark, distinct.join(members.select("node").distinct(), "node", "left_semi"), "nodes")
-    arrays = stage(spark, texts_of(nodes).mapInArrow(
-        _shingles(shingle_words), "node long, size long, bits array<long>, wide_bits array<long>, shingles array<long>"), "shingles")
-    if arrays.count() > nodes.count():  # ids were repeated, so some texts were read for several nodes
-        arrays = stage(spark, arrays.dropDuplicates(["node"]), "shingles")
+    signatures = stage(spark, texts_of(nodes).mapInArrow(
+        _signatures(shingle_words), "node long, size long, bits array<long>, wide_bits array<long>"), "signatures")
+    # Where ids are repeated, some texts were read for several nodes.
+    repeated = signatures.count() > nodes.count()
+    if repeated:
+        signatures = stage(spark, signatures.dropDuplicates(["node"]), "signatures")
+
+    def arrays_of(named: DataFrame) -> DataFrame:
+        """Shingle arrays of some nodes, made from their texts: stored for all nodes they would take more room than the texts."""
+        arrays = texts_of(nodes.join(named, "node", "left_semi")).mapInArrow(
+            _shingles(shingle_words), "node long, size long, shingles array<long>")
+        return arrays.dropDuplicates(["node"]) if repeated else arrays
 
     def side(table: DataFrame, name: str) -> DataFrame:
         return table.select(*(F.col(c).alias(name if c == "node" else f"{name}_{c}") for c in table.columns))
 
-    def compared(pairs: DataFrame, column: str, holds: Column) -> DataFrame:
-        """The pairs (a, b) for which ``holds``, given both sides' ``column``; only nodes of pairs are shuffled."""
+    def compared(pairs: DataFrame, facts_of, holds: Column) -> DataFrame:
+        """The pairs (a, b) for which ``holds``, given facts of both sides; only those of nodes in pairs are shuffled."""
         pairs = stage(spark, pairs, "candidates")
         named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         if pairs.count() <= BROADCAST_IDS // 2:
             named = F.broadcast(named)
-        needed = arrays.select("node", "size", column).join(named, "node", "left_semi")
-        return pairs.join(side(needed, "a"), "a").join(side(needed, "b"), "b").where(holds).select("a", "b")
+        facts = facts_of(named)
+        return pairs.join(side(facts, "a"), "a").join(side(facts, "b"), "b").where(holds).select("a", "b")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """The pairs (a, b) that link, by exact intersection of those that wide bitmaps leave."""
-        overlap = F.size(F.array_intersect("a_shingles", "b_shingles"))
-        return compared(compared(pairs, "wide_bits", _could_link_wide(similar, of)), "shingles", _links(overlap, similar, of))
+        possible = compared(pairs, lambda named: signatures.select("node", "size", "wide_bits").join(named, "node", "left_semi"),
+                            _could_link_wide(similar, of))
+        return compared(possible, arrays_of, _links(F.size(F.array_intersect("a_shingles", "b_shingles")), similar, of))
 
-    facts = arrays.select("node", "size", "bits")
+    facts = signatures.select("node", "size", "bits")
     near = members.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
     near = (near.join(side(facts, "a"), "a").join(side(facts, "b"), "b")
             .where(_could_link(similar, of)).select("a", "b"))
