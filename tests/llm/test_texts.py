@@ -2,6 +2,7 @@
 
 import os
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -203,3 +204,13 @@ def test_bitmaps_never_hide_a_possible_partner():
                                        "bits": bits.tolist()})
     found = [row for batch in jaccard_join._meetings(80, 100, 2)(iter([cell])) for row in batch.to_pylist()]
     assert {(r["a"], r["b"]) for r in found} == {(7, 8)}
+
+
+def test_learning_takes_little_memory_beside_its_texts():
+    # Made up for the test: long texts of a few hundred words that repeat.
+    texts = [" ".join(f"word{(i * 31 + j * j) % 700}" for j in range(20_000)) + f" you idiot{i % 50}" for i in range(50)]
+    tracemalloc.start()
+    toxicity.learn(texts[:25], [t.rsplit(" ", 2)[0] for t in texts[25:]])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 25 * sum(map(len, texts))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tidemark.llm.words import Words, split_words, text_runs
+from tidemark.llm.words import Words, mix, split_words, text_runs
 
 #: Labelled texts that the stems are learned from, at most, per label.
 TRAINING_ROWS = 2_000
@@ -143,44 +143,58 @@ def _clauses(words: Words, lexicon: Lexicon) -> Iterator[tuple[int, str, float]]
             yield text, state, 1.0
 
 
+def _insults(texts: list[str], toxic: int) -> tuple[dict[int, dict[int, float]], np.ndarray]:
+    """The stems that tell the first ``toxic`` texts from the others, and the heads of their words."""
+    stems: dict[int, dict[int, float]] = {}
+    heads = np.zeros(1 << 16, bool)
+    words = split_words(*_joined(texts)).trimmed()
+    if not toxic or not len(words.start):
+        return stems, heads
+    bad = np.repeat(np.arange(len(texts)) < toxic, np.diff(words.first))
+    share = min(max(bad.mean(), 1e-3), 1 - 1e-3)
+    name = words.hashes(lower=True)
+    before = np.concatenate(([np.uint64(0)], name[:-1]))
+    # A word counts once after each other word, so the rest of its places can go.
+    keep = np.sort(np.unique(mix(name) ^ before, return_index=True)[1])
+    bad, before = bad[keep], before[keep]
+    words = Words(words.data, words.start[keep], words.end[keep], np.array([0, len(keep)]))
+    del name, keep
+    head = _heads(words)
+    single = None
+    for length in reversed(_STEM_BYTES):
+        name = _stems(words, length)
+        value, group = np.unique(name, return_inverse=True)
+        _, pair = np.unique(group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ before, return_index=True)
+        t = np.bincount(group[pair][bad[pair]], minlength=len(value))
+        f = np.bincount(group[pair][~bad[pair]], minlength=len(value))
+        # Evidence against chance, given how many stems are tried.
+        part = np.clip(t / (t + f), 1e-9, 1 - 1e-9)
+        evidence = t * np.log(part / share) + f * np.log((1 - part) / (1 - share))
+        sure = np.flatnonzero((part >= 0.9) & (evidence >= np.log(len(value)) + 3) & (value != 0))
+        # A stem that one word accounts for says nothing about other words.
+        if single is None:
+            single = t[group]
+        else:
+            most = np.zeros(len(value), t.dtype)
+            np.maximum.at(most, group, single)
+            sure = sure[most[sure] < 0.8 * t[sure]]
+        stems[length] = dict(zip(value[sure].tolist(), ((t[sure] + 1) / (t[sure] + f[sure] + 2)).tolist()))
+        heads[head[np.isin(group, sure)]] = True
+    return stems, heads
+
+
 def learn(toxic: list[str], clean: list[str]) -> Lexicon:
     """Finds the stems that tell toxic texts from clean ones.
 
     A stem's support is the number of different words it follows, so that a rare
     word in many copies of one text counts once.
     """
-    stems: dict[int, dict[int, float]] = {}
-    heads = np.zeros(1 << 16, bool)
-    data, offsets = _joined(toxic + clean)
-    words = split_words(data, offsets).trimmed()
-    states = dict(STATE_WEIGHTS)
-    if toxic and len(words.start):
-        bad = np.repeat(np.arange(len(toxic) + len(clean)) < len(toxic), np.diff(words.first))
-        before = np.concatenate(([np.uint64(0)], words.hashes(lower=True)[:-1]))
-        head = _heads(words)
-        share = min(max(bad.mean(), 1e-3), 1 - 1e-3)
-        single = None
-        for length in reversed(_STEM_BYTES):
-            name = _stems(words, length)
-            value, first, group = np.unique(name, return_index=True, return_inverse=True)
-            _, pair = np.unique(group.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) ^ before, return_index=True)
-            t = np.bincount(group[pair][bad[pair]], minlength=len(value))
-            f = np.bincount(group[pair][~bad[pair]], minlength=len(value))
-            # Evidence against chance, given how many stems are tried.
-            part = np.clip(t / (t + f), 1e-9, 1 - 1e-9)
-            evidence = t * np.log(part / share) + f * np.log((1 - part) / (1 - share))
-            sure = np.flatnonzero((part >= 0.9) & (evidence >= np.log(len(value)) + 3) & (value != 0))
-            # A stem that one word accounts for says nothing about other words.
-            if single is None:
-                single = t[group]
-            else:
-                most = np.zeros(len(value), t.dtype)
-                np.maximum.at(most, group, single)
-                sure = sure[most[sure] < 0.8 * t[sure]]
-            stems[length] = dict(zip(value[sure].tolist(), ((t[sure] + 1) / (t[sure] + f[sure] + 2)).tolist()))
-            heads[head[np.isin(group, sure)]] = True
+    texts, states = toxic + clean, dict(STATE_WEIGHTS)
+    stems, heads = _insults(texts, len(toxic))
+    if stems:
         lexicon = Lexicon(stems, heads, states)
-        seen = {(text, state) for text, state, _ in _clauses(words, lexicon)}
+        seen = {(a + text, state) for a, _, data, offsets in text_runs(pa.array(texts, pa.large_string()))
+                for text, state, _ in _clauses(split_words(data, offsets).trimmed(), lexicon)}
         for state, weight in STATE_WEIGHTS.items():
             hit = [text < len(toxic) for text, s in seen if s == state]
             states[state] = (sum(hit) + weight * _PRIOR_TEXTS) / (len(hit) + _PRIOR_TEXTS)

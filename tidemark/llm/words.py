@@ -21,6 +21,8 @@ _SEED = 0x5EED
 
 #: Texts are worked on in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 4_000_000
+#: Words are hashed in parts of about this many bytes, as each byte takes some 40 more while that is done.
+HASH_BYTES = 500_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -70,7 +72,7 @@ class Words:
         if not len(self.start):
             return np.zeros(0, np.uint64)
         size = self.end - self.start
-        if len(size) > 1 and size.sum() > 2 * RUN_BYTES:
+        if len(size) > 1 and size.sum() > HASH_BYTES:
             half = len(size) // 2
             return np.concatenate([Words(self.data, self.start[part], self.end[part], self.first).hashes(lower=lower)
                                    for part in (slice(half), slice(half, None))])
