@@ -12,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from tidemark.llm import decontaminate, jaccard_join, packing, personal_data, quality, toxicity
+from tidemark.llm.words import split_words
 
 WORDS = "river stone cloud paper green lamp window table song bread north quiet seven metal garden".split()
 SCHEMA = "doc_id long, text string, a long, node string"
@@ -214,3 +215,13 @@ def test_learning_takes_little_memory_beside_its_texts():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert peak < 25 * sum(map(len, texts))
+
+
+def test_hashing_words_takes_little_memory_beside_the_text():
+    data = np.frombuffer(b"word " * 400_000, np.uint8)
+    found = split_words(data, np.array([0, len(data)]))
+    tracemalloc.start()
+    hashes = found.hashes()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(set(hashes.tolist())) == 1 and peak < 15 * len(data)

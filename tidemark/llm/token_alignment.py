@@ -249,6 +249,8 @@ def _encode(byte_level: str, pieces: str):
             yield pa.RecordBatch.from_arrays(
                 [pa.nulls(1, pa.int64()), pa.nulls(1, pa.list_(id_kind)), pa.nulls(1, pa.binary()), pa.nulls(1, pa.list_(_PAIR)),
                  pa.ListArray.from_arrays(pa.array([0, len(vector)], pa.int32()), pa.array(vector))], _COLUMNS)
+        # The process goes on to other tasks, which would find this memory still taken.
+        pa.default_memory_pool().release_unused()
     return run
 
 

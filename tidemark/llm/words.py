@@ -22,7 +22,7 @@ _SEED = 0x5EED
 #: Texts are worked on in runs of about this many bytes, which bounds a task's memory.
 RUN_BYTES = 4_000_000
 #: Words are hashed in parts of about this many bytes, as each byte takes some 40 more while that is done.
-HASH_BYTES = 500_000
+HASH_BYTES = 125_000
 
 
 def mix(x: np.ndarray) -> np.ndarray:
