@@ -197,6 +197,14 @@ def test_likeness_keeps_all_ngrams_apart(spark, texts, monkeypatch, frequent):
     assert [r.ratio for r in rows] == pytest.approx(want)
 
 
+def test_only_repeated_ngrams_are_looked_up(spark):
+    docs = frame(spark, ["a b c", "a b d", None])
+    weights, *once = quality.likelihood_ratios(docs, docs.where("doc_id = 0"), id_column="doc_id", text_column="text")
+    # Repeated are a, b and both in a row; 10 n-grams of 7 kinds in all, 5 of them in the trusted text.
+    assert [r.weight for r in weights.collect()] == pytest.approx([np.log(2 / 12) - np.log(3 / 17)] * 3)
+    assert once == pytest.approx([np.log(1 / 12) - np.log(2 / 17), np.log(2 / 12) - np.log(2 / 17)])
+
+
 def test_bitmaps_never_hide_a_possible_partner():
     # Made-up bitmaps that differ in the first and last bit of one long, a negative number.
     bits = np.zeros((2, jaccard_join._BITMAP_LONGS), np.int64)

@@ -9,6 +9,9 @@ own functions are used.
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +22,7 @@ _WINDOW = 5
 
 #: Up to this many trusted ids are broadcast to mark their texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
-#: N-grams with at least this part of all occurrences, so this many at most, are broadcast; the others are joined by a shuffle.
+#: Up to this many of the most frequent n-grams are broadcast; the others are joined by a shuffle.
 FREQUENT = 1 << 20
 
 
@@ -79,37 +82,62 @@ def _grams(text: Column) -> Column:
     return _let(F.transform(tokens, lambda t: F.xxhash64(t)), with_pairs)
 
 
-def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, id_column: str, text_column: str) -> DataFrame:
-    """``(gram, weight, frequent)``: log-odds of each n-gram in trusted against all text.
+def _each_gram(docs: DataFrame, text_column: str, *beside: Column) -> DataFrame:
+    """``beside`` and ``gram``, one row per n-gram of a text."""
+    # All columns are computed before texts are taken apart, or they would be computed for each n-gram.
+    # Unlike explode, explode_outer has no filter put before it that would compute all n-grams once more.
+    texts = docs.select(*beside, _grams(F.col(text_column)).alias("_grams"))
+    return texts.select(*texts.columns[:-1], F.explode_outer("_grams").alias("gram")).where("gram is not null")
 
-    ``trusted`` holds the ids of trusted documents. Counts start at one, so an
-    n-gram they lack, or an empty ``trusted``, has a finite weight.
-    """
+
+def _mark_trusted(rows: DataFrame, trusted: DataFrame, id_column: str) -> DataFrame:
+    """``rows`` with ``_trusted``, which is 1 for ids in ``trusted`` and null for others."""
     ids = trusted.select(F.col(id_column).alias("_id"), F.lit(1).alias("_trusted")).distinct()
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
-    texts = docs.select(id_column, text_column).join(ids, F.col(id_column) == F.col("_id"), "left")
-    # Unlike explode, explode_outer has no filter put before it that would compute all n-grams once more.
-    counts = (texts.select("_trusted", F.explode_outer(_grams(F.col(text_column))).alias("gram")).where("gram is not null")
+    return rows.join(ids, F.col(id_column) == F.col("_id"), "left").drop("_id")
+
+
+def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, id_column: str, text_column: str) -> tuple[DataFrame, float, float]:
+    """Log-odds of n-grams in trusted against all text.
+
+    Returns ``(gram, weight, frequent)`` for n-grams that occur twice or more, and
+    the weight of any that occurs once, in other and in trusted text. ``trusted``
+    holds the ids of trusted documents. Counts start at one, so an n-gram they
+    lack, or an empty ``trusted``, has a finite weight.
+    """
+    texts = _mark_trusted(docs.select(id_column, text_column), trusted, id_column)
+    counts = (_each_gram(texts, text_column, F.col("_trusted"))
               .groupBy("gram").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good")))
-    counts = stage(docs.sparkSession, counts, "ngram-counts")
-    kinds, raw, good = counts.agg(F.count("*"), F.coalesce(F.sum("raw"), F.lit(0)), F.coalesce(F.sum("good"), F.lit(0))).first()
-    weight = F.log((F.col("good") + 1) / F.lit(float(good + kinds))) - F.log((F.col("raw") + 1) / F.lit(float(raw + kinds)))
-    return counts.select("gram", weight.alias("weight"), (F.col("raw") >= raw / FREQUENT).alias("frequent"))
+    # Most n-grams occur once and need no hash any more, as their weight is known without it.
+    counts = stage(docs.sparkSession, counts.withColumn("gram", F.when(F.col("raw") > 1, F.col("gram"))), "ngram-counts")
+    by_count = counts.groupBy("raw").agg(F.count("*").alias("kinds"), F.sum("good").alias("good")).orderBy(F.desc("raw")).collect()
+    kinds, good = sum(r["kinds"] for r in by_count), sum(r["good"] for r in by_count)
+    in_all, in_good = max(1.0, sum(r["raw"] * r["kinds"] for r in by_count) + kinds), max(1.0, good + kinds)
+    ranked = accumulate(r["kinds"] for r in by_count)
+    least = min((r["raw"] for r, n in zip(by_count, ranked) if n <= FREQUENT), default=math.inf)
+    weight = F.log((F.col("good") + 1) / F.lit(in_good)) - F.log((F.col("raw") + 1) / F.lit(in_all))
+    weights = counts.where("gram is not null").select("gram", weight.alias("weight"), (F.col("raw") >= F.lit(least)).alias("frequent"))
+    return weights, *(math.log((n + 1) / in_good) - math.log(2 / in_all) for n in (0, 1))
 
 
 def likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text") -> DataFrame:
-    """``(digest, ratio)``: the mean weight of the n-grams of each distinct text that has any."""
-    spread = docs.select(F.xxhash64(text_column).alias("digest"), F.explode_outer(_grams(F.col(text_column))).alias("gram"))
+    """``(digest, weight, grams, weighed)`` of each distinct text that has n-grams.
+
+    ``weight`` sums those of its ``weighed`` n-grams in ``weights``, out of ``grams``.
+    """
+    spread = _each_gram(docs, text_column, F.xxhash64(text_column).alias("digest"))
     frequent = F.broadcast(weights.where("frequent").select("gram", "weight"))
     rare = weights.where("not frequent").select("gram", "weight")
 
-    def summed(part: DataFrame) -> DataFrame:
-        return part.groupBy("digest").agg(F.sum("weight").alias("weight"), F.count("*").alias("grams"))
+    def summed(part: DataFrame, grams: Column) -> DataFrame:
+        return part.groupBy("digest").agg(F.sum("weight").alias("weight"), grams.alias("grams"), F.count("weight").alias("weighed"))
 
-    # Repeated texts add to both sums alike.
-    both = summed(spread.join(frequent, "gram")).union(summed(spread.join(frequent, "gram", "left_anti").join(rare, "gram")))
-    return both.groupBy("digest").agg((F.sum("weight") / F.sum("grams")).alias("ratio"))
+    # Repeated texts add to all sums alike.
+    both = (summed(spread.join(frequent, "gram", "left"), F.count("*"))
+            .union(summed(spread.join(frequent, "gram", "left_anti").join(rare, "gram"), F.lit(0).cast("long"))))
+    return both.groupBy("digest").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"), F.sum("grams").alias("grams"),
+                                      F.sum("weighed").alias("weighed"))
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, *, id_column: str = "doc_id", text_column: str = "text",
@@ -120,12 +148,14 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, *, id_column: str = "do
     words. ``kept`` is true when that does not hold and ``ratio`` is at least
     ``least_ratio``. Null texts are empty and fail; repeated rows stay.
     """
-    weights = likelihood_ratios(docs, trusted, id_column=id_column, text_column=text_column)
+    weights, once, once_trusted = likelihood_ratios(docs, trusted, id_column=id_column, text_column=text_column)
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     counted = (with_counts(docs.select(id_column, text_column), text_column)
                .select(id_column, *measures, F.xxhash64(text_column).alias("digest")))
-    scored = (counted.join(likeness(docs, weights, text_column), "digest", "left")
-              .select(id_column, *measures, F.coalesce("ratio", F.lit(0.0)).alias("ratio")))
+    # N-grams without a weight occur once, so they stand in this document only.
+    single = (F.col("grams") - F.col("weighed")) * F.when(F.col("_trusted") == 1, once_trusted).otherwise(once)
+    scored = (_mark_trusted(counted, trusted, id_column).join(likeness(docs, weights, text_column), "digest", "left")
+              .select(id_column, *measures, F.coalesce((F.col("weight") + single) / F.col("grams"), F.lit(0.0)).alias("ratio")))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (scored.withColumn("base_failed", failed)
             .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio)))
