@@ -13,6 +13,7 @@ import pytest
 
 from tidemark.llm import decontaminate, jaccard_join, packing, personal_data, quality, toxicity
 from tidemark.llm.words import split_words
+from tidemark.session import stage
 
 WORDS = "river stone cloud paper green lamp window table song bread north quiet seven metal garden".split()
 SCHEMA = "doc_id long, text string, a long, node string"
@@ -233,3 +234,12 @@ def test_hashing_words_takes_little_memory_beside_the_text():
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(set(hashes.tolist())) == 1 and peak < 15 * len(data)
+
+
+def test_ngrams_are_counted_in_parts(spark, texts, monkeypatch):
+    parts = []
+    monkeypatch.setattr(quality, "stage", lambda *of: parts.append(stage(*of)) or parts[-1])
+    docs = frame(spark, texts)
+    quality.likelihood_ratios(docs, docs.where("doc_id = 0"), id_column="doc_id", text_column="text")
+    kinds = [part.count() for part in parts]
+    assert max(kinds) < 0.6 * sum(kinds)

@@ -10,12 +10,13 @@ own functions are used.
 from __future__ import annotations
 
 import math
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.session import stage
+from tidemark.session import stage, without_old_shuffles
 
 _SPACES = r"[\x20\x09-\x0D]+"
 _WINDOW = 5
@@ -24,6 +25,8 @@ _WINDOW = 5
 BROADCAST_IDS = 1_000_000
 #: Up to this many of the most frequent n-grams are broadcast; the others are joined by a shuffle.
 FREQUENT = 1 << 20
+#: N-grams are counted and looked up in this many parts, one after the other, so that only a part is on disk at a time.
+PARTS = 2
 
 
 def _let(value: Column, body) -> Column:
@@ -90,6 +93,14 @@ def _each_gram(docs: DataFrame, text_column: str, *beside: Column) -> DataFrame:
     return texts.select(*texts.columns[:-1], F.explode_outer("_grams").alias("gram")).where("gram is not null")
 
 
+def _in_parts(grams: DataFrame, result, name: str) -> DataFrame:
+    """``result`` of each part of ``grams``, stored part by part; all rows of an n-gram are in one part."""
+    spark = grams.sparkSession
+    with without_old_shuffles(spark):
+        return reduce(DataFrame.union, [stage(spark, result(grams.where(F.pmod("gram", F.lit(PARTS)) == part)), name)
+                                        for part in range(PARTS)])
+
+
 def _mark_trusted(rows: DataFrame, trusted: DataFrame, id_column: str) -> DataFrame:
     """``rows`` with ``_trusted``, which is 1 for ids in ``trusted`` and null for others."""
     ids = trusted.select(F.col(id_column).alias("_id"), F.lit(1).alias("_trusted")).distinct()
@@ -107,10 +118,13 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, *, id_column: str, te
     lack, or an empty ``trusted``, has a finite weight.
     """
     texts = _mark_trusted(docs.select(id_column, text_column), trusted, id_column)
-    counts = (_each_gram(texts, text_column, F.col("_trusted"))
-              .groupBy("gram").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good")))
-    # Most n-grams occur once and need no hash any more, as their weight is known without it.
-    counts = stage(docs.sparkSession, counts.withColumn("gram", F.when(F.col("raw") > 1, F.col("gram"))), "ngram-counts")
+
+    def counted(part: DataFrame) -> DataFrame:
+        # Most n-grams occur once and need no hash any more, as their weight is known without it.
+        return (part.groupBy("gram").agg(F.count("*").alias("raw"), F.count("_trusted").alias("good"))
+                .withColumn("gram", F.when(F.col("raw") > 1, F.col("gram"))))
+
+    counts = _in_parts(_each_gram(texts, text_column, F.col("_trusted")), counted, "ngram-counts")
     by_count = counts.groupBy("raw").agg(F.count("*").alias("kinds"), F.sum("good").alias("good")).orderBy(F.desc("raw")).collect()
     kinds, good = sum(r["kinds"] for r in by_count), sum(r["good"] for r in by_count)
     in_all, in_good = max(1.0, sum(r["raw"] * r["kinds"] for r in by_count) + kinds), max(1.0, good + kinds)
@@ -134,8 +148,9 @@ def likeness(docs: DataFrame, weights: DataFrame, text_column: str = "text") ->
         return part.groupBy("digest").agg(F.sum("weight").alias("weight"), grams.alias("grams"), F.count("weight").alias("weighed"))
 
     # Repeated texts add to all sums alike.
-    both = (summed(spread.join(frequent, "gram", "left"), F.count("*"))
-            .union(summed(spread.join(frequent, "gram", "left_anti").join(rare, "gram"), F.lit(0).cast("long"))))
+    both = summed(spread.join(frequent, "gram", "left"), F.count("*")).union(
+        _in_parts(spread, lambda part: summed(part.join(frequent, "gram", "left_anti").join(rare, "gram"), F.lit(0).cast("long")),
+                  "ngram-sums"))
     return both.groupBy("digest").agg(F.coalesce(F.sum("weight"), F.lit(0.0)).alias("weight"), F.sum("grams").alias("grams"),
                                       F.sum("weighed").alias("weighed"))
 
